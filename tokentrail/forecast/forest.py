@@ -42,6 +42,8 @@ def fit_forest(
     training: TrainingSet, trees: int = 50, seed: int = 42, max_depth: int = 7, max_bins: int = 64
 ) -> ForestForecast:
     """Fit a regression forest that treats both features as numbers."""
+    if training.rows.isEmpty():
+        raise ValueError("there are no labelled rows to train on")
     cell = F.pmod(F.xxhash64(training.key), F.lit(CELLS_PER_PAIR)).alias("cell")
     cells = training.rows.groupBy(*FEATURES, cell).agg(
         F.count("*").alias("weight"), F.avg(LABEL).alias("label")

@@ -32,15 +32,16 @@ DENIED_WORDS = (
 )
 
 _QUOTED_OR_COMMENT = re.compile(
-    r"""(?P<quoted>\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`)"""
-    r"|--[^\n]*|/\*.*?\*/",
-    re.DOTALL,
+    r"""
+    `(?P<word>\w+)`
+    | (?P<quoted> \br'[^']*' | \br"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*` )
+    | --[^\r\n]* | /\*.*?\*/
+    """,
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
 # Ways for a Spark SELECT to run arbitrary JVM methods or shell commands.
-_RUNS_CODE = re.compile(
-    r"\b(reflect|try_reflect|java_method)\s*\(|\busing\s*''", re.IGNORECASE
-)
+_RUNS_CODE = re.compile(r"(?i)\b(reflect|try_reflect|java_method)\s*\(|\busing\s*''")
 
 
 class QueryRefused(ValueError):
@@ -69,7 +70,7 @@ def select_sql(
 
 def refusal_reason(text: str) -> str | None:
     """Why the text is not a single read-only SELECT, or None if it is one."""
-    code = _QUOTED_OR_COMMENT.sub(lambda match: "''" if match["quoted"] else " ", text).strip()
+    code = _QUOTED_OR_COMMENT.sub(_without_content, text).strip()
     if not code:
         return "the query is empty"
     if ";" in code.removesuffix(";"):
@@ -81,3 +82,8 @@ def refusal_reason(text: str) -> str | None:
     if _RUNS_CODE.search(code):
         return "the query calls code outside SQL"
     return None
+
+
+def _without_content(match: re.Match) -> str:
+    """Empty a literal, drop a comment, and unquote a name that needs no quotes."""
+    return "''" if match["quoted"] else f" {match['word'] or ''} "

@@ -15,6 +15,7 @@ large there are no cuts, and all that remains is a plain window.
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -30,6 +31,9 @@ from tokentrail.sources.scratch import materialize
 # MAX_SLICES bounds all that is collected (the sample) or broadcast (one row per slice).
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
+MIN_SAMPLES = 1000
+
+# Slices reach their shuffle partitions by hash, so several per partition even the load.
 SLICES_PER_PARTITION = 3
 
 # Session setting: the size below which a slice is not worth cutting further.
@@ -81,7 +85,13 @@ class Ordering:
     heavy_ties: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, within: Sequence[str], by: Sequence[str]) -> Ordering:
+    def of(
+        cls,
+        rows: DataFrame,
+        within: Sequence[str],
+        by: Sequence[str],
+        slices_per_partition: int = SLICES_PER_PARTITION,
+    ) -> Ordering:
         """Choose the cuts. This scans the rows' key columns twice, without a shuffle.
 
         The ordering can be applied to any rows with these columns, so plan it before steps
@@ -90,11 +100,11 @@ class Ordering:
         within, by = tuple(within), tuple(by)
         keys = rows.select(*within, *by)
         total = keys.count()
-        slices = _slice_count(keys, total)
+        slices = _slice_count(keys, total, slices_per_partition)
         if slices < 2:
             return cls(within, by)
-        sample = _sorted_sample(keys, slices * SAMPLES_PER_SLICE, total)
-        step = max(1, len(sample) // slices)
+        sample = _sorted_sample(keys, max(MIN_SAMPLES, slices * SAMPLES_PER_SLICE), total)
+        step = max(1, math.ceil(len(sample) / slices))
         groups = [json.dumps([key.get(name) for name in within]) for key in map(json.loads, sample)]
         group_sizes = Counter(groups)
         cuts = [sample[i] for i in range(step, len(sample), step) if group_sizes[groups[i]] > step]
@@ -158,6 +168,12 @@ class Ordering:
         joined = join_summary(sliced.withColumns(lags), F.broadcast(carries), slice_key, "left")
         return joined.withColumns(completed).drop(_SLICE, "_row", "_tail")
 
+    def partition(self, rows: DataFrame) -> DataFrame:
+        """Give each slice a partition of its own."""
+        if self.cuts is None:
+            return rows
+        return self._with_slice(rows).repartitionById(self.cut_count + 1, _SLICE).drop(_SLICE)
+
     def _fold_within(self, group: Sequence[str], folds: dict[str, Fold]) -> dict[str, Column]:
         return {
             name: fold.aggregate(fold.value).over(_frame(group, self.by, fold.scope, last_row=0))
@@ -200,6 +216,17 @@ def number_rows(rows: DataFrame, within: Sequence[str], by: Sequence[str], name:
     return ordering.running(rows, **{name: sum_so_far(F.lit(1))}).drop("_origin")
 
 
+def partition_by_range(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each task one range of ``by``, all of about the same size.
+
+    Unlike ``repartitionByRange``, this samples only the key columns instead of computing whole
+    rows twice, and it spreads rows with equal keys by the partition they came from.
+    """
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    ordering = Ordering.of(tagged, [], [*by, "_origin"], slices_per_partition=1)
+    return ordering.partition(tagged).drop("_origin")
+
+
 def _frame(group: Sequence[str], by: Sequence[str], scope: str, last_row: int) -> WindowSpec:
     # Spark computes a frame that grows incrementally but rescans one that shrinks, so
     # "from here on" is expressed as "so far" in descending order.
@@ -209,11 +236,11 @@ def _frame(group: Sequence[str], by: Sequence[str], scope: str, last_row: int) -
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
-def _slice_count(keys: DataFrame, total: int) -> int:
+def _slice_count(keys: DataFrame, total: int, per_partition: int) -> int:
     settings = keys.sparkSession.conf
     smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    return min(total // smallest, partitions * SLICES_PER_PARTITION, MAX_SLICES)
+    return min(total // smallest, partitions * per_partition, MAX_SLICES)
 
 
 def _sorted_sample(keys: DataFrame, size: int, total: int) -> list[str]:

@@ -37,6 +37,11 @@ def without_copies(events: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return events.select("id", *columns).distinct()
 
 
+def whole_rows_once(events: DataFrame) -> DataFrame:
+    """:func:`without_copies` for whole rows, whose bags cannot be compared."""
+    return events.groupBy("id").agg(F.first(F.struct("*")).alias("row")).select("row.*")
+
+
 def with_model_norm(events: DataFrame) -> DataFrame:
     """The rows that name a model anywhere, with its canonical spelling as ``model_norm``."""
     candidates: list[ColumnOrName] = [name for name in MODEL_COLUMNS if name in events.columns]

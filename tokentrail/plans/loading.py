@@ -11,6 +11,7 @@ from tokentrail.functions.columns import column, source_name
 from tokentrail.jobs import event_table, ingest
 from tokentrail.jobs.directory import load_employees
 from tokentrail.operators import directory, flatten, widen, workforce
+from tokentrail.operators.selections import whole_rows_once
 from tokentrail.plans import inputs
 from tokentrail.plans.sql_parts import LOADED_FROM_BATCHES, LOADED_FROM_LINES, total
 from tokentrail.sources.align import align
@@ -163,7 +164,7 @@ SELECT id, ts, event_name, user_email, total_tokens, record_logstream, record_da
 def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events, once each, after the waiting envelopes were merged into them."""
     path = new_folder(spark, "events")
-    stored = inputs.events(spark, data_dir).dropDuplicates(["id"])
+    stored = whole_rows_once(inputs.events(spark, data_dir))
     replace_table(stored.withColumn("origin", F.lit("stored")), path)
     batches = inputs.log_batches(spark, data_dir)
     event_table.merge_batches(batches, path, new_folder(spark, "set-aside"))

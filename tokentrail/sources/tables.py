@@ -52,11 +52,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, path)
 
 
-def replace_table(rows: DataFrame, path: str, layout: Layout = Layout()) -> int:
-    """Make the rows the table's whole content, and return their number."""
+def replace_table(
+    rows: DataFrame, path: str, layout: Layout = Layout(), clustered: bool = False
+) -> int:
+    """Make the rows the table's whole content, and return their number.
+
+    Set ``clustered`` if the rows are already partitioned the way their files should be.
+    """
     description = _description(rows.schema, layout)
     with generations.replacing(rows.sparkSession, path, description) as folder:
-        return _write(cluster(rows, layout), folder, layout)
+        return _write(rows if clustered else _gather(rows, layout), folder, layout)
 
 
 def append_rows(rows: DataFrame, path: str, layout: Layout = Layout(), evolve: bool = False) -> int:
@@ -73,23 +78,7 @@ def append_rows(rows: DataFrame, path: str, layout: Layout = Layout(), evolve: b
     if evolve and (grown := grow_schema(schema, rows.schema)) != schema:
         schema = grown
         generations.describe(spark, generation.folder, _description(schema, layout))
-    rows = align(rows, schema)
-    if layout.partition_by:
-        # Gathers each folder's rows and splits large folders, without a sampling pass.
-        rows = rows.hint("rebalance", *layout.partition_by)
-    return _write(rows, generation.folder, layout)
-
-
-def cluster(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Give each task one range of the layout's order, so that lookups skip most files.
-
-    Ranges hold equal numbers of rows. The input partition breaks ties, which spreads even
-    rows that are equal in every ordered column.
-    """
-    if not layout.order:
-        return rows
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*layout.order, "_origin").drop("_origin")
+    return _write(_gather(align(rows, schema), layout), generation.folder, layout)
 
 
 def _description(schema: StructType, layout: Layout) -> dict:
@@ -106,6 +95,11 @@ def _create(
         return generations.Generation(folder, description)
 
 
+def _gather(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Bring each folder's rows together, to avoid tiny files. Spark splits large folders again."""
+    return rows.hint("rebalance", *layout.partition_by) if layout.partition_by else rows
+
+
 def _write(rows: DataFrame, folder: str, layout: Layout) -> int:
     written = Observation()
     rows = rows.observe(written, F.count("*").alias("rows"))
