@@ -47,14 +47,18 @@ def test_train_and_score(run, tiny_dir, tmp_path):
     model = ("--model", tmp_path / "model")
     table = f"{tiny_dir}/realtime_events.parquet"
     run("train", "--table", table, "--kind", "linear", "--key", "arrival_no", *model)
-    scores = run("--show", 5, "score", "--requests", f"{tiny_dir}/prediction_requests.parquet", *model)
+    scores = run(
+        "--show", 5, "score", "--requests", f"{tiny_dir}/prediction_requests.parquet", *model
+    )
     assert len(scores) == 5
     assert all((row["prediction"] is None) != (row["error"] is None) for row in scores)
 
 
 def test_stream_drains_and_stops(run, tmp_path):
     write_lines(tmp_path / "inbox" / "0.jsonl", [json.dumps({"user_id": "u", "ts": ms()})] * 2)
-    paths = ("--source", tmp_path / "inbox", "--to", tmp_path / "out", "--checkpoint", tmp_path / "state")
+    paths = (
+        "--source", tmp_path / "inbox", "--to", tmp_path / "out", "--checkpoint", tmp_path / "state"
+    )
     assert run("stream", "jsonl", *paths) == [{"rows_per_flush": [2]}]
 
 

@@ -28,7 +28,9 @@ def test_files_bind_by_their_own_headers_and_types_are_inferred(warehouse, tmp_p
 
     assert load_employees(str(tmp_path / "csv"), warehouse) == DirectoryReport(3, 2, True)
     employees = warehouse.employees().drop("file_name").orderBy("email")
-    filled = [{k: v for k, v in row.asDict().items() if v is not None} for row in employees.collect()]
+    filled = [
+        {k: v for k, v in row.asDict().items() if v is not None} for row in employees.collect()
+    ]
     assert filled == [
         {"email": " a@x ", "level": "01", "hired": 2014, "badge": "007"},
         {"email": "b@x"},

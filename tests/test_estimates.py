@@ -76,9 +76,17 @@ def test_heavy_users_are_found_among_many_light_ones(visits, visit_frame):
 def test_percentiles_are_real_durations_of_nearly_the_right_rank(make):
     rng = random.Random(7)
     subjects = [("api_request", " M ", "x"), ("api_request", "m", None), ("tool_result", "m", " ")]
-    rows = [(START, *rng.choice(subjects), int(rng.lognormvariate(8, 3)) - 9) for _ in range(60_000)]
-    odd = [(START, "tool_result", None, "once", 2**40), (None, *subjects[0], 1), (START, *subjects[0], None)]
-    columns = "ts timestamp_ntz, event_name string, model string, tool_name string, duration_ms bigint"
+    rows = [
+        (START, *rng.choice(subjects), int(rng.lognormvariate(8, 3)) - 9) for _ in range(60_000)
+    ]
+    odd = [
+        (START, "tool_result", None, "once", 2**40),
+        (None, *subjects[0], 1),
+        (START, *subjects[0], None),
+    ]
+    columns = (
+        "ts timestamp_ntz, event_name string, model string, tool_name string, duration_ms bigint"
+    )
     expected = {
         ("api_request", "m"): sorted(row[4] for row in rows if row[1] == "api_request"),
         ("tool_result", None): sorted(row[4] for row in rows if row[1] == "tool_result"),
@@ -100,7 +108,8 @@ def test_approximate_runs_account_for_every_dated_event(spark, tiny_dir):
     overall = summaries.approx_active_users(spark, tiny_dir).where("grain = 'all'").first()
     assert overall.events == dated.count()
     weeks = summaries.approx_heavy_users(spark, tiny_dir).select("week", "week_events").distinct()
-    assert weeks.agg(F.sum("week_events")).first()[0] == dated.where("user_email IS NOT NULL").count()
+    identified = dated.where("user_email IS NOT NULL")
+    assert weeks.agg(F.sum("week_events")).first()[0] == identified.count()
     timed = dated.where("duration_ms IS NOT NULL AND event_name IN ('api_request', 'tool_result')")
     groups = summaries.approx_latency_percentiles(spark, tiny_dir)
     assert groups.agg(F.sum("events")).first()[0] == timed.count()
@@ -136,6 +145,8 @@ def test_segments_are_tight_and_repeatable(spark, small_dir):
 
 
 def test_users_who_are_all_alike_share_a_segment(make):
-    events = make.events(*[{"user_email": user, "total_tokens": -5} for user in ("a", "b", "", None)])
+    events = make.events(
+        *[{"user_email": user, "total_tokens": -5} for user in ("a", "b", "", None)]
+    )
     found = segments.user_usage_segments(events).collect()
     assert len(found) == 3 and len({user.segment for user in found}) == 1

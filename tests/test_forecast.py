@@ -35,7 +35,9 @@ def line(exact_rows):
 
 
 @pytest.mark.parametrize("most_listed", [100, 2])
-def test_codes_follow_code_points_however_many_models_there_are(make, monkeypatch, tiny_slices, most_listed):
+def test_codes_follow_code_points_however_many_models_there_are(
+    make, monkeypatch, tiny_slices, most_listed
+):
     monkeypatch.setattr(features, "MAX_LISTED_MODELS", most_listed)
     codes = {"b": 4, "a": 3, None: -1, "": 0, " a": 1, "B": 2, "\U0001f600": 6, "ａ": 5}
     events = make.frame(ROWS, [("id", None, model, 1) for model in codes] * 2)
@@ -47,7 +49,9 @@ def test_training_rows_can_be_limited_and_lengths_derived(make):
     rows = [("b", "é\U0001f600 ", "m", 1), ("a", None, "m", 1), ("c", "x", "a", 1)]
     events = make.frame("id string, prompt string, model string, total_tokens bigint", rows)
     limited = features.training_set(events, limit=2).rows
-    assert_same_rows(limited.select("id", "prompt_length", "model_code"), [("a", 0, 0), ("b", 3, 0)])
+    assert_same_rows(
+        limited.select("id", "prompt_length", "model_code"), [("a", 0, 0), ("b", 3, 0)]
+    )
 
 
 def test_the_line_recovers_exact_coefficients(line):
@@ -97,7 +101,9 @@ def test_requests_are_validated_and_resolved(make, line):
     columns = "n int, prompt_length string, model string, model_code bigint"
     requests = make.frame(columns, [(n, *request) for n, request in enumerate(cases)])
     assert_same_rows(
-        scoring.score_requests(line, requests).select("n", *features.FEATURES, "prediction", "error"),
+        scoring.score_requests(line, requests).select(
+            "n", *features.FEATURES, "prediction", "error"
+        ),
         [(n, *result) for n, result in enumerate(cases.values())],
     )
 
@@ -111,7 +117,8 @@ def test_a_prediction_that_overflows_is_rejected(make, line):
 def test_a_given_length_is_preferred_to_the_text(make, line):
     prompts = make.frame("prompt string, prompt_length int", [("abc", 100)])
     assert scoring.score_texts(line, prompts).first().prediction == pytest.approx(307)
-    assert scoring.score_texts(line, prompts.select("prompt")).first().prediction == pytest.approx(16)
+    only_text = prompts.select("prompt")
+    assert scoring.score_texts(line, only_text).first().prediction == pytest.approx(16)
 
 
 def test_saving_replaces_the_model_and_changes_no_prediction(spark, exact_rows, line, tmp_path):

@@ -30,7 +30,11 @@ def test_text_is_an_integer_only_if_it_is_digits(check):
 def test_json_numbers_are_truncated_and_booleans_counted(check):
     cases = {"5": 5, "1.9": 1, "-1.9": -1, "true": 1, "false": 0, '" 7 "': 7}
     invalid = ['"1.9"', "[1]", "null", "1e30"]
-    check(lambda text: numbers.lenient_long(F.parse_json(text)), "string", cases | dict.fromkeys(invalid))
+    check(
+        lambda text: numbers.lenient_long(F.parse_json(text)),
+        "string",
+        cases | dict.fromkeys(invalid),
+    )
 
 
 def test_lenient_double(check):
@@ -55,19 +59,27 @@ def test_first_of_colliding_keys_wins(make):
 
 
 def test_canonical_name_takes_the_first_that_is_not_blank(make):
-    rows = make.frame("a string, b string", [(" Model-A ", "x"), ("", "B"), ("  ", None), ("\t", "x")])
-    assert_same_rows(rows.select(canonical_name("a", "b")), [("model-a",), ("b",), (None,), ("\t",)])
+    rows = make.frame(
+        "a string, b string", [(" Model-A ", "x"), ("", "B"), ("  ", None), ("\t", "x")]
+    )
+    assert_same_rows(
+        rows.select(canonical_name("a", "b")), [("model-a",), ("b",), (None,), ("\t",)]
+    )
 
 
 def test_epoch_times_out_of_range_are_null(check):
     latest = dt.datetime(2262, 4, 11, 23, 47, 16, 854_000)
-    valid = {ms(): START, -1: dt.datetime(1969, 12, 31, 23, 59, 59, 999_000), times.MAX_EPOCH_MS: latest}
+    valid = {
+        ms(): START, -1: dt.datetime(1969, 12, 31, 23, 59, 59, 999_000), times.MAX_EPOCH_MS: latest
+    }
     invalid = [times.MAX_EPOCH_MS + 1, 2**63 - 1, -(2**63), None]
     check(times.from_epoch_ms, "bigint", valid | dict.fromkeys(invalid))
 
 
 def test_hour_start_in_a_clock_change_and_before_the_epoch(check):
-    cases = {START: at(minutes=-30), dt.datetime(1969, 12, 31, 23, 59): dt.datetime(1969, 12, 31, 23)}
+    cases = {
+        START: at(minutes=-30), dt.datetime(1969, 12, 31, 23, 59): dt.datetime(1969, 12, 31, 23)
+    }
     check(times.hour_start, "timestamp_ntz", cases)
 
 

@@ -15,7 +15,7 @@ COLUMNS = "team string, step int, amount bigint"
 
 
 def brute_force(rows):
-    """Each row with its running sum and maximum, later minimum, group sum and two previous values."""
+    """Each row with the columns that :func:`scan` adds."""
     in_order = sorted(rows, key=lambda row: (repr(row[0]), row[1]))
     for _, group in itertools.groupby(in_order, key=lambda row: row[0]):
         group = list(group)
@@ -47,9 +47,12 @@ def skewed_rows(count):
     return [(rng.choice(teams), step, rng.choice([None, *range(-5, 50)])) for step in steps]
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None,
-          suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.sampled_from(["a", "é", "", None]), st.none() | st.integers(-9, 9)), min_size=8))
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "é", "", None]), st.none() | st.integers(-9, 9)), min_size=8
+    )
+)
 def test_slices_of_a_few_rows_give_exact_results(make, tiny_slices, pairs):
     rows = [(team, step, amount) for step, (team, amount) in enumerate(pairs)]
     frame = make.frame(COLUMNS, rows)
@@ -88,7 +91,9 @@ def test_numbering_has_no_gaps_when_a_third_of_the_rows_are_copies(spark, tiny_s
 
 def test_ranges_are_even_although_a_third_of_the_keys_are_equal(spark):
     key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
-    ranges = ordered.partition_by_range(spark.range(0, 24_000, 1, 16).select(key.alias("key")), ["key"])
+    ranges = ordered.partition_by_range(
+        spark.range(0, 24_000, 1, 16).select(key.alias("key")), ["key"]
+    )
     placed = sorted(rows_of(ranges.select(F.spark_partition_id(), "key")))
     assert [key for _, key in placed] == sorted(key for _, key in placed)
     assert max(Counter(partition for partition, _ in placed).values()) < 24_000 / 5

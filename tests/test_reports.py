@@ -13,7 +13,11 @@ def test_reports_deliver_their_rows_in_order(make):
     events = make.events(
         {"total_tokens": 5, "model": "b", "body": "y"},
         {"ts": at(days=1, hours=1), "model": " A ", "body": "z"},
-        {"ts": at(days=1, hours=1), "raw_attributes": {"model.name": " ", "model_name": "a"}, "body": "z"},
+        {
+            "ts": at(days=1, hours=1),
+            "raw_attributes": {"model.name": " ", "model_name": "a"},
+            "body": "z",
+        },
         {"ts": START, "total_tokens": 1},
     )
     days = reports.run_report("Token consumption trends", events, make.employees())
@@ -22,7 +26,8 @@ def test_reports_deliver_their_rows_in_order(make):
     assert rows_of(hours) == [(3, 2, 1), (2, 1, 2), (None, 1, 3)]
     assert rows_of(timeline.hourly_profile(events)) == [(2, 1), (3, 2), (None, 1)]
     assert rows_of(timeline.events_per_day(events), "count") == [(1,), (2,)]
-    assert rows_of(reports.run_report("model_usage", events, make.employees())) == [("a", 2), ("b", 1)]
+    models = reports.run_report("model_usage", events, make.employees())
+    assert rows_of(models) == [("a", 2), ("b", 1)]
     assert rows_of(usage.event_type_counts(events)) == [("z", 2), ("y", 1), (None, 1)]
 
 
@@ -39,7 +44,11 @@ def test_model_usage_uses_whichever_columns_exist(make):
 
 @pytest.mark.parametrize(
     ("listing", "most"),
-    [(usage.recent_events, 5000), (usage.top_users_by_tokens, 1000), (usage.preview_events, 10_000)],
+    [
+        (usage.recent_events, 5000),
+        (usage.top_users_by_tokens, 1000),
+        (usage.preview_events, 10_000),
+    ],
 )
 def test_limits_are_checked(make, listing, most):
     events = make.events({"user_email": "a"}, {"user_email": "b"})
@@ -59,7 +68,12 @@ def test_preview_returns_stored_rows(spark, tiny_dir):
 
 @pytest.mark.parametrize(
     ("costs", "total"),
-    [([1.005], 1.01), ([-0.002, -0.003], -0.01), ([math.nan, math.inf, None, 1.5], 1.5), ([1e15, 1], 1e15 + 1)],
+    [
+        ([1.005], 1.01),
+        ([-0.002, -0.003], -0.01),
+        ([math.nan, math.inf, None, 1.5], 1.5),
+        ([1e15, 1], 1e15 + 1),
+    ],
 )
 def test_total_cost_is_rounded_once_and_ignores_what_is_not_finite(make, costs, total):
     requests = [{"body": "any.api_request", "cost_usd": cost} for cost in costs]
@@ -68,7 +82,10 @@ def test_total_cost_is_rounded_once_and_ignores_what_is_not_finite(make, costs,
 
 
 def test_spikes_by_another_dimension(make):
-    rows = [{"tool_name": "Read ", "ts": at(hours=h), "total_tokens": n} for h, n in enumerate([1, 7, 7])]
+    rows = [
+        {"tool_name": "Read ", "ts": at(hours=h), "total_tokens": n}
+        for h, n in enumerate([1, 7, 7])
+    ]
     spikes = timeline.token_spikes(make.events(*rows), by="tool_name", hours=1)
     assert rows_of(spikes) == [("read", 1, at(minutes=30), 7, 1)]
 
@@ -95,7 +112,9 @@ def test_the_directory_decides_the_role_when_it_has_one(make, three_users):
 
 
 @pytest.mark.parametrize("only_column", ["email", "role"])
-def test_events_keep_their_own_practice_when_the_directory_cannot_tell(make, three_users, only_column):
+def test_events_keep_their_own_practice_when_the_directory_cannot_tell(
+    make, three_users, only_column
+):
     directory = make.frame(f"{only_column} string", [("a",)])
     assert rows_of(workforce.enrich_with_role(three_users, directory), "role") == [("own",)] * 3
     assert rows_of(workforce.tokens_by_role(three_users, directory)) == [("own", 13)]
@@ -103,8 +122,16 @@ def test_events_keep_their_own_practice_when_the_directory_cannot_tell(make, thr
 
 
 def test_a_request_is_no_longer_in_flight_at_its_end(make):
-    flights = [(at(days=-1), 2**63 - 1), (START, 1000), (at(seconds=1), 1001), (at(seconds=2), 5), (START, 0)]
-    events = make.events(*[{"event_name": "api_request", "ts": t, "duration_ms": d} for t, d in flights])
+    flights = [
+        (at(days=-1), 2**63 - 1),
+        (START, 1000),
+        (at(seconds=1), 1001),
+        (at(seconds=2), 5),
+        (START, 0),
+    ]
+    events = make.events(
+        *[{"event_name": "api_request", "ts": t, "duration_ms": d} for t, d in flights]
+    )
     assert_same_rows(
         model_calls.peak_concurrent_requests(events),
         [(at(days=-1).date(), 1, 1, at(days=-1)), (START.date(), 3, 3, at(seconds=2))],

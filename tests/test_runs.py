@@ -56,7 +56,11 @@ def awkward_events(rng):
             {},
             {"status_code": "429", "source": "config", "success": "true"},
             {"status_code": "undefined", "model.name": " ", "model_name": "Other"},
-            {"status_code": None, "Source": "config", "event.timestamp": "2024-02-30T00:00:00.000Z"},
+            {
+                "status_code": None,
+                "Source": "config",
+                "event.timestamp": "2024-02-30T00:00:00.000Z",
+            },
             {"success": "TRUE", "event.timestamp": "2024-03-10T02:30:00.010Z"},
         ],
     }
@@ -89,7 +93,9 @@ def awkward_dir(make, tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("awkward"),
         telemetry_events=make.events(*awkward_events(rng)),
-        employees=make.employees(*[{k: rng.choice(v) for k, v in listings.items()} for _ in range(25)]),
+        employees=make.employees(
+            *[{k: rng.choice(v) for k, v in listings.items()} for _ in range(25)]
+        ),
         realtime_events=make.feed(*[{"ts": rng.choice(stamps)} for _ in range(80)]),
     )
 

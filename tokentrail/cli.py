@@ -87,7 +87,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Count log lines by status, and quarantine the bad ones."""
-    return ingest.validate_logs(read_lines(spark, args.logs), args.quarantine).groupBy("status").count()
+    verdicts = ingest.validate_logs(read_lines(spark, args.logs), args.quarantine)
+    return verdicts.groupBy("status").count()
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -100,7 +101,9 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Compute the dashboard's panels, or one of its named reports."""
     warehouse = Warehouse(spark, args.warehouse)
     tables = warehouse.events(), warehouse.employees()
-    return reports.run_report(args.report, *tables) if args.report else reports.dashboard_panels(*tables)
+    if args.report is None:
+        return reports.dashboard_panels(*tables)
+    return reports.run_report(args.report, *tables)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -115,9 +118,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Run one read-only SELECT over telemetry_events and employees."""
-    warehouse = Warehouse(spark, args.warehouse)
-    tables = {schemas.EVENTS_TABLE: warehouse.events(), schemas.EMPLOYEES_TABLE: warehouse.employees()}
-    return select_sql(args.text, tables, args.parameters)
+    return select_sql(args.text, Warehouse(spark, args.warehouse).main_tables(), args.parameters)
 
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -151,10 +152,12 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Run a streaming job over a folder that receives JSONL files."""
     if args.job == "logs":
-        lines, quarantine = feeds.read_log_stream(spark, args.source), f"{args.to.rstrip('/')}-quarantine"
+        lines = feeds.read_log_stream(spark, args.source)
+        quarantine = f"{args.to.rstrip('/')}-quarantine"
         job = stream_ingest.ingest_logs(lines, args.to, quarantine, args.checkpoint)
     else:
-        job = FEED_JOBS[args.job](feeds.read_feed_stream(spark, args.source), args.to, args.checkpoint)
+        feed = feeds.read_feed_stream(spark, args.source)
+        job = FEED_JOBS[args.job](feed, args.to, args.checkpoint)
     if args.every is None:
         return {"rows_per_flush": job.drain()}
     job.start(args.every)
@@ -197,7 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("text")
     sql.add_argument("--parameters", type=json.loads, default=[], help="JSON list of values for ?")
     add(_summarize, "--warehouse")
-    add(_export, "--warehouse", "--to").add_argument("what", choices=["events", "logs", "employees"])
+    export = add(_export, "--warehouse", "--to")
+    export.add_argument("what", choices=["events", "logs", "employees"])
     train = add(_train, "--table", "--model")
     train.add_argument("--kind", choices=list(TRAINERS), default="forest")
     train.add_argument("--key", default="id", help="the column that identifies a row")

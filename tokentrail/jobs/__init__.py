@@ -1 +1,4 @@
-"""Batch jobs that write tables. Each says what it did, and is safe to run again after a stop."""
+"""Batch jobs that write tables and report what they did.
+
+A table takes one writer at a time. Every job but a plain append can be run again after a stop.
+"""

@@ -71,7 +71,7 @@ def with_role(employees: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Each line's ``fields``, which are null if a quote is left open, and whether it is ``blank``."""
+    """Each line's ``fields`` (null if a quote is left open), and whether it is ``blank``."""
     return lines.select(
         "file_name", "line_id", csv_fields("line").alias("fields"), is_blank("line").alias("blank")
     )
@@ -93,7 +93,7 @@ def summarize_files(split: DataFrame) -> DataFrame:
 
 
 def detect_directory_columns(lines: DataFrame) -> DataFrame:
-    """Each readable record's email and role, with the columns its file was found to keep them in."""
+    """Each readable record's email and role, with the columns that its file keeps them in."""
     split = split_lines(lines)
     header = F.col("header")
     files = summarize_files(split).withColumns(

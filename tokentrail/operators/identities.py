@@ -26,7 +26,7 @@ def linked_identities(events: DataFrame) -> DataFrame:
 
     shared = sightings.where(F.col("value") != "")
     anchors = shared.groupBy("kind", "value").agg(F.min("user_email").alias("b"))
-    edges = join_summary(shared, anchors, ["kind", "value"]).select(F.col("user_email").alias("a"), "b")
+    edges = join_summary(shared, anchors, ["kind", "value"]).withColumnRenamed("user_email", "a")
     emails = sightings.select("user_email").distinct().withColumn("component", F.col("user_email"))
     members = _relabel(emails, "component", connected_components(edges))
     groups = members.groupBy("component").agg(
@@ -38,10 +38,10 @@ def linked_identities(events: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the edges ``(a, b)`` to a ``label`` shared by exactly its component.
 
-    A node that is absent is its own label. The method is randomised contraction (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020): every node moves to the
-    neighbour, or itself, with the lowest hash. Whatever the graph's shape, a pass removes a
-    constant share of the nodes in expectation, so long chains take logarithmically many passes.
+    A node that is absent is its own label. The method is local contraction (Łącki, Mirrokni and
+    Włodarczyk, "Connected Components at Scale via Local Contractions", 2018): every node merges
+    into the one with the lowest hash within two steps. Whatever the graph's shape, a pass removes
+    a constant share of the nodes in expectation, so long chains take logarithmically many passes.
     """
     edges = materialize(_simplified(edges))
     labels = edges.toDF("node", "label").limit(0)
@@ -64,9 +64,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("label")) for end in "ab")
-    choices = edges.select(F.least(a, b).alias("choice"), F.explode(F.array("a", "b")).alias("node"))
-    return choices.groupBy("node").agg(F.min("choice")["label"].alias("label"))
+    """Each ``node`` with the ``label`` of the lowest-ranked node at most two steps away."""
+    steps = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
+    ranks = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
+    nearest = steps.groupBy("b").agg(F.min(F.least(*ranks)).alias("lowest"))
+    nodes = join_summary(steps, nearest, ["b"]).groupBy(F.col("a").alias("node"))
+    return nodes.agg(F.min("lowest")["node"].alias("label"))
 
 
 def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:

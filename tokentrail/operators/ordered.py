@@ -41,6 +41,7 @@ MIN_SLICE_ROWS_SETTING = "spark.tokentrail.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 1000
 
 _SLICE = "_slice"
+_TIE_BREAK = "_tie_break"
 _KEY_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -204,27 +205,33 @@ class Ordering:
 
 
 def number_rows(rows: DataFrame, within: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1, without gaps, as a 64-bit column.
-
-    Rows equal in ``by`` take adjacent numbers in any order. If they are too many for one slice
-    they are told apart by the partition they came from, which is fixed by writing them out.
-    """
-    ordering = Ordering.of(rows, within, by)
-    if ordering.heavy_ties:
-        rows = materialize(rows.withColumn("_origin", F.spark_partition_id()))
-        ordering = Ordering.of(rows, within, [*by, "_origin"])
-    return ordering.running(rows, **{name: sum_so_far(F.lit(1))}).drop("_origin")
+    """Number each group's rows from 1 without gaps. Rows equal in ``by`` take adjacent numbers."""
+    rows, ordering = _untied(rows, within, by, SLICES_PER_PARTITION)
+    return ordering.running(rows, **{name: sum_so_far(F.lit(1))}).drop(_TIE_BREAK)
 
 
 def partition_by_range(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each task one range of ``by``, all of about the same size.
 
     Unlike ``repartitionByRange``, this samples only the key columns instead of computing whole
-    rows twice, and it spreads rows with equal keys by the partition they came from.
+    rows twice, and it also spreads rows whose keys are equal.
+    """
+    rows, ordering = _untied(rows, [], by, slices_per_partition=1)
+    return ordering.partition(rows).drop(_TIE_BREAK)
+
+
+def _untied(
+    rows: DataFrame, within: Sequence[str], by: Sequence[str], slices_per_partition: int
+) -> tuple[DataFrame, Ordering]:
+    """The rows and their ordering, with a tie-breaker if equal keys would overfill a slice.
+
+    The tie-breaker is arbitrary, so it is written out: a retried task must see the same one.
     """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    ordering = Ordering.of(tagged, [], [*by, "_origin"], slices_per_partition=1)
-    return ordering.partition(tagged).drop("_origin")
+    ordering = Ordering.of(rows, within, by, slices_per_partition)
+    if not ordering.heavy_ties:
+        return rows, ordering
+    rows = materialize(rows.withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
+    return rows, Ordering.of(rows, within, [*by, _TIE_BREAK], slices_per_partition)
 
 
 def _frame(group: Sequence[str], by: Sequence[str], scope: str, last_row: int) -> WindowSpec:

@@ -29,8 +29,6 @@ def to_log_batches(events: DataFrame, batch_size: int = 10) -> DataFrame:
     """
     if batch_size < 1:
         raise ValueError(f"batch_size must be at least 1, not {batch_size}")
-    hourly = events.withColumn("_hour", hour_start("ts"))
-    numbered = number_rows(hourly, ["_hour"], ["ts", "id"], "_position")
     message = F.struct(
         "body", F.col("raw_attributes").alias("attributes"), F.col("raw_resource").alias("resource")
     )
@@ -41,13 +39,19 @@ def to_log_batches(events: DataFrame, batch_size: int = 10) -> DataFrame:
         F.col("record_logstream").alias("logStream"),
         F.col("record_subscriptionfilters").alias("subscriptionFilters"),
     )
-    member = F.struct(
-        "_position",
-        F.struct("id", "timestamp", F.to_json(message).alias("message")).alias("event"),
+    hourly = events.select(
+        hour_start("ts").alias("hour"),
+        "ts",
+        "id",
+        "timestamp",
+        message.alias("message"),
         origin.alias("origin"),
     )
-    batch_no = F.call_function("div", F.col("_position") - 1, F.lit(batch_size))
-    batches = numbered.groupBy("_hour", batch_no.alias("batchNo")).agg(
+    numbered = number_rows(hourly, ["hour"], ["ts", "id"], "position")
+    event = F.struct("id", "timestamp", F.to_json("message").alias("message"))
+    member = F.struct("position", event.alias("event"), "origin")
+    batch_no = F.call_function("div", F.col("position") - 1, F.lit(batch_size))
+    batches = numbered.groupBy("hour", batch_no.alias("batchNo")).agg(
         F.sort_array(F.collect_list(member)).alias("members")
     )
     dated = batches.select(

@@ -18,7 +18,7 @@ LATENESS_BUCKETS = {"on_time": 0, "minute": 60_000, "hour": 3_600_000, "day": 86
 
 
 def event_quality_report(events: DataFrame) -> DataFrame:
-    """Per client version: rows that are repeated, anonymous, undated, bare or filed on another day."""
+    """Per client version: rows that are repeated, anonymous, undated, bare or misfiled."""
     filed = [F.col("record_year"), F.col("record_month"), F.col("record_day")]
     actual = [F.year("ts"), F.month("ts"), F.day("ts")]
     # Null, and so not counted, unless all of both dates is known.
@@ -38,7 +38,7 @@ def event_quality_report(events: DataFrame) -> DataFrame:
 
 
 def recover_event_times(events: DataFrame) -> DataFrame:
-    """For each undated event: the time in its own ``event.timestamp`` attribute, if that is valid."""
+    """For each undated event: the time in its ``event.timestamp`` attribute, if that is valid."""
     undated = without_copies(
         events.where(F.col("ts").isNull()),
         "timestamp",

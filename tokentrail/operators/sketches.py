@@ -54,14 +54,14 @@ def latency_percentiles(events: DataFrame) -> DataFrame:
     """Per week and model or tool: durations near the 50th, 90th and 99th percentile."""
     timed = having(events, "ts", "duration_ms").where(is_kind(schemas.REQUEST, schemas.TOOL_RESULT))
     subject = F.when(is_kind(schemas.REQUEST), F.col("model")).otherwise(F.col("tool_name"))
-    percents = (50, 90, 99)
-    durations = F.percentile_approx("duration_ms", [p / 100 for p in percents], _PERCENTILE_ACCURACY)
+    shares = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
+    durations = F.percentile_approx("duration_ms", list(shares.values()), _PERCENTILE_ACCURACY)
     groups = timed.groupBy(
         week_of("ts").alias("week"), "event_name", canonical_name(subject).alias("subject")
     )
     return groups.agg(
         F.count("*").alias("events"),
-        *[durations[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)],
+        *[durations[index].alias(name) for index, name in enumerate(shares)],
     )
 
 

@@ -53,7 +53,8 @@ def peak_hours(events: DataFrame, busiest_first: bool = True) -> DataFrame:
     """Events per hour of the day, with ``place`` 1 for the busiest. Undated events rank too."""
     hours = events.groupBy(hour_of("ts").alias("hour")).agg(F.count("*").alias("events"))
     placed = ranked(hours, "-events", "hour", limit=HOURS_PER_DAY + 1)
-    return order_result(placed.select("hour", "events", "place"), "place" if busiest_first else "hour")
+    in_order = order_result(placed, "place" if busiest_first else "hour")
+    return in_order.select("hour", "events", "place")
 
 
 def token_spikes(events: DataFrame, by: str = "model", hours: int = 3) -> DataFrame:

@@ -41,7 +41,8 @@ def enrich_with_role(events: DataFrame, employees: DataFrame) -> DataFrame:
     """
     listed = with_role(with_email_key(employees)).select("email_key", "role")
     joined = events.join(listed, _first_of(events, _USER_COLUMNS) == listed["email_key"], "left")
-    role = F.col("role") if _lists_roles(events, employees) else _first_of(events, _OWN_ROLE_COLUMNS)
+    own_role = _first_of(events, _OWN_ROLE_COLUMNS)
+    role = listed["role"] if _lists_roles(events, employees) else own_role
     return joined.select(
         events["*"], F.col("email_key").isNotNull().alias("matched"), role.alias("role")
     )

@@ -72,7 +72,8 @@ SELECT tool_name,
     count(*) FILTER (event_name = 'tool_decision' AND decision = 'accept'
         AND raw_attributes['source'] = 'config') AS auto_accepted,
     count(*) FILTER (event_name = 'tool_result') AS results,
-    count(*) FILTER (event_name = 'tool_result' AND raw_attributes['success'] = 'true') AS succeeded,
+    count(*) FILTER (event_name = 'tool_result'
+        AND raw_attributes['success'] = 'true') AS succeeded,
     accepted / nullif(decisions, 0) AS accept_rate,
     succeeded / nullif(results, 0) AS success_rate,
     avg(duration_ms) FILTER (event_name = 'tool_result') AS mean_duration_ms

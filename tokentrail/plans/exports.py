@@ -41,13 +41,14 @@ GROUP BY hour_start, batch_no
 
 
 def export_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every event as a strict JSON record, and return the records with a few of their values."""
+    """Write every event as strict JSON, and return the records with a few of their values."""
     folder = export_json(inputs.events(spark, data_dir), new_folder(spark, "json-export"))
     shown = (
         "id string, ts string, user_email string, cost_usd double, total_tokens bigint, "
         "raw_attributes map<string, string>"
     )
-    records = read_lines(spark, folder).select("line", F.inline(F.array(F.from_json("line", shown))))
+    values = F.inline(F.array(F.from_json("line", shown)))
+    records = read_lines(spark, folder).select("line", values)
     return records.select(
         "id",
         F.col("ts").alias("ts_text"),

@@ -210,7 +210,8 @@ def score_requests_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_prompt_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast for every chat turn that a user wrote, from the length of its text."""
     prompts = inputs.conversations(spark, data_dir).where(F.col("role") == "user")
-    scored = scoring.score_texts(linear.fit_linear(_feed_training(spark, data_dir)), prompts, "text")
+    model = linear.fit_linear(_feed_training(spark, data_dir))
+    scored = scoring.score_texts(model, prompts, "text")
     return scored.select("conv_id", "turn", "prompt_length", "prediction")
 
 

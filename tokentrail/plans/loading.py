@@ -329,7 +329,8 @@ SELECT line_id, file_name,
     coalesce(
         [n FOR n IN {list(directory.ROLE_COLUMN.names)} IF list_contains(header, n)][1],
         [n FOR n IN header IF n ILIKE '%role%' OR n ILIKE '%title%'][1]) AS role_column,
-    CASE WHEN email_column IS NOT NULL THEN fields[list_position(header, email_column)] END AS email,
+    CASE WHEN email_column IS NOT NULL THEN fields[list_position(header, email_column)] END
+        AS email,
     CASE WHEN role_column IS NOT NULL THEN fields[list_position(header, role_column)] END AS role
 FROM records
 """

@@ -67,7 +67,8 @@ def cost_by_practice_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
 COST_BY_PRACTICE_AND_LEVEL_SQL = f"""
 WITH {UNIQUE_EVENTS},
 payers AS (
-    SELECT DISTINCT ON (email) * FROM employees ORDER BY email, practice NULLS LAST, level NULLS LAST
+    SELECT DISTINCT ON (email) * FROM employees
+    ORDER BY email, practice NULLS LAST, level NULLS LAST
 ),
 billed AS (
     SELECT date_trunc('month', ts)::DATE AS month, practice, level, total_tokens, cost_usd

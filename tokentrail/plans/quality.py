@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokentrail import schemas
 from tokentrail.operators import quality, widen
 from tokentrail.plans import inputs
 from tokentrail.plans.sql_parts import event_time
@@ -13,9 +12,7 @@ from tokentrail.sources.warehouse import Warehouse
 
 def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the event and employee tables, with their row and null counts."""
-    warehouse = Warehouse(spark, data_dir)
-    names = (schemas.EVENTS_TABLE, schemas.EMPLOYEES_TABLE)
-    return quality.table_catalog({name: warehouse.table_or_empty(name) for name in names})
+    return quality.table_catalog(Warehouse(spark, data_dir).main_tables())
 
 
 def bag_key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +62,8 @@ RECOVER_EVENT_TIMES_SQL = """
 WITH undated AS (
     SELECT DISTINCT id, "timestamp", raw_attributes['event.timestamp'] AS iso_text,
         try_strptime(iso_text, '%Y-%m-%dT%H:%M:%S.%gZ') AS parsed,
-        CASE WHEN strftime(parsed, '%Y-%m-%dT%H:%M:%S.%gZ') = iso_text THEN parsed END AS recovered_ts
+        CASE WHEN strftime(parsed, '%Y-%m-%dT%H:%M:%S.%gZ') = iso_text THEN parsed END
+            AS recovered_ts
     FROM telemetry_events WHERE ts IS NULL
 )
 SELECT id, "timestamp", iso_text, epoch_ms(recovered_ts) AS recovered_ms, recovered_ts FROM undated

@@ -20,7 +20,8 @@ def event_time(milliseconds: str) -> str:
 
 def digits(text: str) -> str:
     """Signed digits, with or without outer spaces, as an integer; anything else is null."""
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *') THEN try_cast({text} AS BIGINT) END"
+    is_digits = rf"regexp_full_match({text}, ' *[+-]?\d+ *')"
+    return f"CASE WHEN {is_digits} THEN try_cast({text} AS BIGINT) END"
 
 
 def _text(bag: str, key: str) -> str:

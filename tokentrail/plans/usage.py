@@ -9,6 +9,7 @@ from tokentrail.operators import timeline, usage
 from tokentrail.operators.adhoc import select_sql
 from tokentrail.plans import inputs
 from tokentrail.plans.sql_parts import FINITE_COST, MODEL_NAME, total
+from tokentrail.sources.warehouse import Warehouse
 
 
 def usage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,11 +275,7 @@ GROUP BY location, terminal_type;
 
 def adhoc_sql_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """An analyst's SQL over both tables: each location's terminals, ranked by tokens."""
-    tables = {
-        schemas.EVENTS_TABLE: inputs.events(spark, data_dir),
-        schemas.EMPLOYEES_TABLE: inputs.employees(spark, data_dir),
-    }
-    return select_sql(_TERMINALS_BY_LOCATION, tables)
+    return select_sql(_TERMINALS_BY_LOCATION, Warehouse(spark, data_dir).main_tables())
 
 
 ADHOC_SQL_SELECT_SQL = f"""
@@ -300,7 +297,8 @@ GROUP BY organization_id
 def adhoc_sql_with_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large requests per organisation, leaving out a user whose name looks like SQL."""
     tables = {schemas.EVENTS_TABLE: inputs.events(spark, data_dir)}
-    return select_sql(_LARGE_EVENTS_BY_ORGANIZATION, tables, [schemas.REQUEST, 1000, "x' OR '1'='1"])
+    values = [schemas.REQUEST, 1000, "x' OR '1'='1"]
+    return select_sql(_LARGE_EVENTS_BY_ORGANIZATION, tables, values)
 
 
 ADHOC_SQL_WITH_PARAMETERS_SQL = f"""

@@ -8,6 +8,8 @@ lets a stopped job simply be run again.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +34,14 @@ class KeyedTable:
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession, if_missing: StructType | None = None) -> DataFrame:
-        """The current row of every key."""
-        return self._read_versioned(spark, if_missing).drop(VERSION)
+    def read(
+        self,
+        spark: SparkSession,
+        if_missing: StructType | None = None,
+        dates: Collection[dt.date | None] | None = None,
+    ) -> DataFrame:
+        """The current row of every key. The options are those of ``read_table``."""
+        return self._newest(self._history(spark, if_missing, dates)).drop(VERSION)
 
     def read_with_status(self, spark: SparkSession, version: int) -> DataFrame:
         """The current rows, each ``kept``, ``updated`` or ``inserted`` from this version on.
@@ -46,7 +53,7 @@ class KeyedTable:
             .when(F.min(VERSION) < version, "updated")
             .otherwise("inserted")
         )
-        return self._newest(read_table(spark, self.path), status=status).drop(VERSION)
+        return self._newest(self._history(spark), status=status).drop(VERSION)
 
     def upsert(self, rows: DataFrame, version: int) -> int:
         """Insert the rows, or update those whose key is stored; return how many were written."""
@@ -60,7 +67,7 @@ class KeyedTable:
         later one is left alone, so repeating a call, finished or not, counts nothing twice.
         """
         amounts = [name for name in increments.columns if name not in self.keys]
-        stored = self._read_versioned(increments.sparkSession, increments.schema)
+        stored = self._newest(self._history(increments.sparkSession, increments.schema))
         both = stored.unionByName(increments, allowMissingColumns=True)
         is_due = F.bool_or(F.col(VERSION).isNull()) & (F.count_if(F.col(VERSION) >= version) == 0)
         totals = both.groupBy(*self.keys).agg(
@@ -70,18 +77,21 @@ class KeyedTable:
 
     def compact(self, spark: SparkSession) -> int:
         """Replace the table by its current rows, so that reading stays fast."""
-        return replace_table(self._read_versioned(spark), self.path, self._layout)
+        return replace_table(self._newest(self._history(spark)), self.path, self._layout)
 
     @property
     def _layout(self) -> Layout:
         return Layout(self.partition_by, tuple(k for k in self.keys if k not in self.partition_by))
 
-    def _read_versioned(
-        self, spark: SparkSession, if_missing: StructType | None = None
+    def _history(
+        self,
+        spark: SparkSession,
+        if_missing: StructType | None = None,
+        dates: Collection[dt.date | None] | None = None,
     ) -> DataFrame:
         if if_missing is not None:
             if_missing = StructType(list(if_missing)).add(VERSION, LongType())
-        return self._newest(read_table(spark, self.path, if_missing))
+        return read_table(spark, self.path, if_missing, dates)
 
     def _newest(self, history: DataFrame, **extras: Column) -> DataFrame:
         values = F.struct(*[name for name in history.columns if name not in self.keys])

@@ -6,6 +6,9 @@ never merge file footers, even after the schema has grown, and an empty table ke
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +19,9 @@ from tokentrail.functions.columns import quoted
 from tokentrail.sources import files, generations
 from tokentrail.sources.align import align, grow_schema
 
+# What Spark calls the folder of the rows whose partition column is null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -29,20 +35,35 @@ class Layout:
         return (*self.partition_by, *self.sort_by)
 
 
-def read_table(spark: SparkSession, path: str, if_missing: StructType | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    path: str,
+    if_missing: StructType | None = None,
+    dates: Collection[dt.date | None] | None = None,
+) -> DataFrame:
     """Read a table written here, or any plain Parquet file or folder.
 
     A table that does not exist is an error, unless ``if_missing`` gives the schema of the empty
     table to return in its place. Every other read error is raised.
+
+    For a table written here and divided by a date, ``dates`` picks the folders to read. Unlike a
+    filter, it spares listing the files of all the others, which matters once per delivery.
     """
     generation = generations.current(spark, path)
-    if generation is not None:
-        schema = StructType.fromJson(generation.description["schema"])
-        rows = spark.read.schema(schema).parquet(generation.folder)
-        return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
-    if if_missing is not None and not table_exists(spark, path):
-        return align(spark.range(0).drop("id"), if_missing)
-    return spark.read.parquet(path)
+    if generation is None:
+        is_missing = if_missing is not None and not table_exists(spark, path)
+        return _no_rows(spark, if_missing) if is_missing else spark.read.parquet(path)
+    schema = StructType.fromJson(generation.description["schema"])
+    folders = [generation.folder] if dates is None else _date_folders(spark, generation, dates)
+    if not folders:
+        return _no_rows(spark, schema)
+    rows = spark.read.schema(schema).option("basePath", generation.folder).parquet(*folders)
+    return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
+
+
+def dates_in(rows: DataFrame, name: str) -> list[dt.date | None]:
+    """The distinct values of a date column. The calendar bounds how many are collected."""
+    return [row[0] for row in rows.select(name).distinct().collect()]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -81,6 +102,20 @@ def append_rows(rows: DataFrame, path: str, layout: Layout = Layout(), evolve: b
     return _write(_gather(align(rows, schema), layout), generation.folder, layout)
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return align(spark.range(0).drop("id").limit(0), schema)
+
+
+def _date_folders(
+    spark: SparkSession, generation: generations.Generation, dates: Collection[dt.date | None]
+) -> list[str]:
+    (column,) = generation.description["layout"]["partition_by"]
+    if not dates:
+        return []
+    names = ",".join(_NULL_FOLDER if date is None else date.isoformat() for date in dates)
+    return files.find(spark, generation.folder, f"{column}={{{names}}}")
+
+
 def _description(schema: StructType, layout: Layout) -> dict:
     return {"schema": schema.toNullable().jsonValue(), "layout": asdict(layout)}
 
@@ -105,5 +140,8 @@ def _write(rows: DataFrame, folder: str, layout: Layout) -> int:
     rows = rows.observe(written, F.count("*").alias("rows"))
     if layout.order:
         rows = rows.sortWithinPartitions(*layout.order)
-    rows.write.mode("append").partitionBy(*layout.partition_by).parquet(folder)
+    # Hadoop publishes all task output pending under a job's attempt number, which is 0 for every
+    # job. With a number of its own, this one cannot publish what a killed job left behind.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.mode("append").partitionBy(*layout.partition_by).parquet(folder)
     return written.get["rows"]

@@ -42,6 +42,10 @@ class Warehouse:
         """The employee directory, empty if none has been loaded."""
         return self.table_or_empty(schemas.EMPLOYEES_TABLE)
 
+    def main_tables(self) -> dict[str, DataFrame]:
+        """The event table and the employee directory, by name."""
+        return {name: self.table_or_empty(name) for name in _KNOWN_SCHEMAS}
+
     def list_tables(self) -> list[str]:
         """The names of the stored tables, sorted."""
         paths = files.find(self.spark, self.folder, f"*{_SUFFIX}")

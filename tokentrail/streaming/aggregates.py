@@ -93,7 +93,7 @@ def tokens_by_level(feed: DataFrame, employees: DataFrame, path: str, checkpoint
         users = delivery.groupBy(
             F.col("user_id").alias("user_email"), day_of(from_epoch_ms("ts")).alias("day")
         ).agg(*usage_totals())
-        amounts = [F.sum(F.col(name) * F.col("listings")).alias(name) for name in ("events", "tokens")]
+        amounts = [F.sum(F.col(n) * F.col("listings")).alias(n) for n in ("events", "tokens")]
         table.add(users.join(levels, "user_email").groupBy(*table.keys).agg(*amounts), delivery_no)
 
     return maintain(feed, table, checkpoint, add)

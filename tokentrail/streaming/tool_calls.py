@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail import schemas
-from tokentrail.functions.times import floor_time, week_of
+from tokentrail.functions.times import day_of, floor_time
 from tokentrail.operators.joins import join_summary
 from tokentrail.operators.selections import having, is_kind
 from tokentrail.sources.keyed import KeyedTable
-from tokentrail.sources.tables import Layout, append_rows, read_table
-from tokentrail.streaming.ingest import among_values
+from tokentrail.sources.tables import Layout, append_rows, dates_in, read_table
 from tokentrail.streaming.job import StreamJob, maintain
 
-_PERIOD_KEY = ("session_id", "tool_name", "period")
+_PERIOD_KEY = ("day", "session_id", "tool_name", "period")
 _CALL = ("id", "session_id", "tool_name", "ts")
 
 
@@ -32,37 +31,45 @@ def unanswered_tool_calls(
 ) -> StreamJob:
     """Keep the list of accepted calls that have no result so far.
 
-    The folder ``path`` gets two tables, both divided by week so that a delivery reads only its
-    own weeks: the result times, and the calls that are or once were open.
+    The folder ``path`` gets two tables: the result times, and the calls that are or once were
+    open. Both are divided by day, and a delivery reads only the days that it touches.
     """
     if wait_seconds < 1:
         raise ValueError(f"wait_seconds must be at least 1, not {wait_seconds}")
-    open_calls = KeyedTable(f"{path}/open_calls", ("week", "id"), partition_by=("week",))
+    open_calls = KeyedTable(f"{path}/open_calls", ("day", "id"), partition_by=("day",))
     results_path = f"{path}/result_times"
-    wait = F.expr(f"INTERVAL {int(wait_seconds)} SECOND")
-    is_answered = (F.col("last_result") >= F.col("ts")) | (F.col("next_result") <= F.col("ts") + wait)
 
     def update(delivery: DataFrame, delivery_no: int) -> None:
         spark = delivery.sparkSession
         signals = _in_periods(delivery, wait_seconds)
-        touched = among_values(signals, "week")
+        days = dates_in(signals, "day")
         # Only minima and maxima are taken from this table, so a repeated append does no harm.
-        append_rows(_result_times(signals.where("NOT is_call")), results_path, Layout(("week",)))
-        results = _result_times(read_table(spark, results_path).where(touched)).drop("week")
-
-        arrived = signals.where("is_call").select("week", *_CALL, "period", F.lit(False).alias("open"))
-        waiting = open_calls.read(spark, if_missing=arrived.schema).where(touched & F.col("open"))
-        calls = arrived.unionByName(waiting).groupBy("week", *_CALL, "period")
-        checked = join_summary(
-            calls.agg(F.bool_or("open").alias("was_open")), results, _PERIOD_KEY, "left"
-        ).withColumn("open", ~is_answered.eqNullSafe(True))
-        changed = checked.where(F.col("open") != F.col("was_open"))
-        open_calls.upsert(changed.select(*arrived.columns), delivery_no)
+        append_rows(_result_times(signals.where("NOT is_call")), results_path, Layout(("day",)))
+
+        arrived = signals.where("is_call").select(*_CALL, "day", "period")
+        arrived = arrived.withColumn("open", F.lit(False))
+        calls = arrived.unionByName(open_calls.read(spark, arrived.schema, days).where("open"))
+        results = read_table(spark, results_path, dates=days)
+        open_calls.upsert(_changed_calls(calls, results, wait_seconds), delivery_no)
 
     job = maintain(_calls_and_results(events), open_calls, checkpoint, update)
     return replace(job, result=lambda: job.result().where("open").select(*_CALL))
 
 
+def _changed_calls(calls: DataFrame, results: DataFrame, wait_seconds: int) -> DataFrame:
+    """The calls that are unanswered but not yet listed as ``open``, or the other way about."""
+    unique = calls.groupBy(*_CALL, "day", "period").agg(F.bool_or("open").alias("was_open"))
+    deadline = F.timestamp_add("SECOND", F.lit(wait_seconds), "ts")
+    answered = (F.col("last_result") >= F.col("ts")) | (F.col("next_result") <= deadline)
+    relevant = results.join(calls.select(*_PERIOD_KEY).distinct(), list(_PERIOD_KEY), "left_semi")
+    return (
+        join_summary(unique, _result_times(relevant), _PERIOD_KEY, "left")
+        .withColumn("open", ~answered.eqNullSafe(True))
+        .where(F.col("open") != F.col("was_open"))
+        .select(*calls.columns)
+    )
+
+
 def _calls_and_results(events: DataFrame) -> DataFrame:
     is_call = is_kind(schemas.TOOL_DECISION) & (F.col("decision") == "accept")
     relevant = having(events, "session_id", "tool_name", "ts").where(
@@ -78,7 +85,7 @@ def _in_periods(signals: DataFrame, wait_seconds: int) -> DataFrame:
     period = floor_time(F.timestamp_add("SECOND", -back * wait_seconds, ts), wait_seconds)
     columns = {
         "period": period,
-        "week": week_of(period),
+        "day": day_of(period),
         "last_result": F.when(back == 0, ts),
         "next_result": F.when(back == 1, ts),
     }
@@ -86,6 +93,6 @@ def _in_periods(signals: DataFrame, wait_seconds: int) -> DataFrame:
 
 
 def _result_times(results: DataFrame) -> DataFrame:
-    return results.groupBy("week", *_PERIOD_KEY).agg(
+    return results.groupBy(*_PERIOD_KEY).agg(
         F.max("last_result").alias("last_result"), F.min("next_result").alias("next_result")
     )
