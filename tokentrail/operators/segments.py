@@ -30,10 +30,8 @@ def user_profiles(events: DataFrame) -> DataFrame:
     )
 
 
-def user_usage_segments(
-    events: DataFrame, segments: int = 4, seed: int = 42, starts: int = 2
-) -> DataFrame:
-    """Each user's profile with a ``segment`` from k-means, the best of ``starts`` attempts.
+def user_usage_segments(events: DataFrame, segments: int = 4, seed: int = 42) -> DataFrame:
+    """Each user's profile with a ``segment`` from k-means.
 
     Usage is heavy-tailed, so each figure is taken as ln(1 + value) and then standardised.
     """
@@ -55,9 +53,5 @@ def user_usage_segments(
         .sortWithinPartitions("user_email")
         .withColumn("features", array_to_vector(F.array(*point)))
     )
-    attempts = [
-        KMeans(k=segments, seed=seed + start, maxIter=100, tol=0.01, predictionCol="segment")
-        for start in range(starts)
-    ]
-    best = min((kmeans.fit(points) for kmeans in attempts), key=lambda m: m.summary.trainingCost)
-    return best.transform(points).drop("features")
+    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return kmeans.fit(points).transform(points).drop("features")

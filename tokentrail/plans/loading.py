@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tokentrail import schemas
-from tokentrail.functions.columns import column, source_name
 from tokentrail.jobs import event_table, ingest
 from tokentrail.jobs.directory import load_employees
-from tokentrail.operators import directory, flatten, widen, workforce
+from tokentrail.operators import directory, flatten, measures, widen, workforce
 from tokentrail.operators.selections import whole_rows_once
 from tokentrail.plans import inputs
 from tokentrail.plans.sql_parts import LOADED_FROM_BATCHES, LOADED_FROM_LINES, total
 from tokentrail.sources.align import align
 from tokentrail.sources.lines import read_lines
-from tokentrail.sources.scratch import new_folder, small_frame, staged
+from tokentrail.sources.scratch import new_folder, staged
 from tokentrail.sources.tables import append_rows, read_table, replace_table
 
 _NESTED_COLUMNS = ("raw_attributes", "raw_resource", "record_subscriptionfilters")
@@ -39,7 +38,8 @@ SELECT {", ".join(f'"{name}"' for name in _FLAT_COLUMNS)}, ts::DATE AS event_dat
 
 def seniority_tokens_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens per seniority level straight from the log files, without loading a table."""
-    events = flatten.events_from_lines(read_lines(spark, inputs.log_files(spark, data_dir)))
+    lines = read_lines(spark, inputs.log_files(spark, data_dir))
+    events = flatten.usage_events(flatten.envelopes(flatten.parse_lines(lines)))
     return workforce.tokens_by_level(events, inputs.employees(spark, data_dir))
 
 
@@ -124,7 +124,7 @@ FROM loaded
 
 def extract_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every waiting event's numeric measures, and how many of them could not be read."""
-    return flatten.extract_measures(_decoded_batches(spark, data_dir)).select(
+    return measures.extract_measures(_decoded_batches(spark, data_dir)).select(
         "batch_id", "position", *schemas.MEASURES, "total_tokens", "invalid_measures"
     )
 
@@ -231,26 +231,8 @@ def append_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     with staged(_decoded_batches(spark, data_dir).select("id", "raw_attributes")) as load:
         new = attribute_columns(load, appended=True)
         append_rows(new, path, evolve=True)
-
     table = read_table(spark, path)
-    fields = [field for field in table.schema if field.name.startswith("attr_")]
-    old_names, new_names = ({source_name(field) for field in side.schema} for side in (old, new))
-    origins = [
-        (index, name, "new" if name not in old_names else "both" if name in new_names else "old")
-        for index, name in enumerate(map(source_name, fields))
-    ]
-    filled = F.array(*[F.count(column(field.name)) for field in fields]).cast("array<bigint>")
-    counts = table.groupBy("appended").agg(F.posexplode(filled).alias("index", "filled"))
-    appended = F.col("appended")
-    return (
-        small_frame(spark, origins, "index int, column_name string, origin string")
-        .join(counts, "index")
-        .groupBy("column_name", "origin")
-        .agg(
-            F.sum(F.when(appended, 0).otherwise(F.col("filled"))).alias("old_filled"),
-            F.sum(F.when(appended, F.col("filled")).otherwise(0)).alias("new_filled"),
-        )
-    )
+    return widen.schema_growth_report(table, F.col("appended"), old.schema, new.schema)
 
 
 APPEND_WITH_NEW_COLUMNS_SQL = f"""

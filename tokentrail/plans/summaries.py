@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokentrail.jobs import summaries
 from tokentrail.operators import sketches
-from tokentrail.operators.flatten import normalize_events
+from tokentrail.operators.flatten import usage_events
 from tokentrail.plans import inputs
 from tokentrail.plans.sql_parts import LOADED_FROM_BATCHES, MODEL_NAME, total
 
@@ -31,7 +31,7 @@ def usage_rollups_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stored events, fold in the waiting envelopes, and show what that changed."""
     warehouse = inputs.new_warehouse(spark)
     summaries.fold_load(inputs.events(spark, data_dir), warehouse, load_no=1)
-    summaries.fold_load(normalize_events(inputs.log_batches(spark, data_dir)), warehouse, load_no=2)
+    summaries.fold_load(usage_events(inputs.log_batches(spark, data_dir)), warehouse, load_no=2)
     return summaries.daily_totals(warehouse).read_with_status(spark, version=2)
 
 

@@ -86,6 +86,10 @@ ENVELOPE = _struct(
 
 MESSAGE = _struct(body=_TEXT, attributes=_BAG, resource=_BAG)
 
+# The part of a message that token reports need.
+_USAGE_KEYS = ("user.email", "model", "input_tokens", "output_tokens")
+USAGE_MESSAGE = _struct(attributes=_struct(**dict.fromkeys(_USAGE_KEYS, _TEXT)))
+
 EVENTS = _struct(
     id=_TEXT,
     body=_TEXT,

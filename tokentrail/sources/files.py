@@ -17,10 +17,10 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder that is not empty."""
     system, location = resolve(spark, path)
-    return system.exists(location)
+    return system.exists(location) and len(system.listStatus(location)) > 0
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -67,10 +67,10 @@ def dates_in(rows: DataFrame, name: str) -> list[dt.date | None]:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a table at the path. A first write that never finished makes none."""
+    """Whether there is a table at the path. An unfinished first write makes none."""
     if generations.started(spark, path):
         return generations.current(spark, path) is not None
-    return files.exists(spark, path)
+    return files.has_content(spark, path)
 
 
 def replace_table(
