@@ -17,7 +17,7 @@ from tokentrail.plans.catalog import runs
     [
         ("tokens_per_day", {"ts", "total_tokens"}),
         ("tokens_by_level", {"user_email", "total_tokens", "email", "level"}),
-        ("peak_concurrent_requests", {"id", "event_name", "duration_ms", "ts"}),
+        ("tool_sequence_patterns", {"id", "event_name", "session_id", "tool_name", "ts"}),
         ("enrich_events_with_role", {"id", "user_email", "output_tokens", "email", "practice"}),
     ],
 )

@@ -52,7 +52,7 @@ def once(expensive: Column) -> Column:
     """Select an expression so that it is computed once per row.
 
     Spark pushes a later filter below a projection by copying the projected expression into
-    it, which would parse the same JSON again. It cannot push one below a generator.
+    it, so that it runs twice. It cannot push one below a generator.
     """
     return F.explode_outer(F.array(expensive))
 

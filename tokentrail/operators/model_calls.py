@@ -13,6 +13,7 @@ from tokentrail.functions.times import day_of, elapsed, epoch_us, from_epoch_us
 from tokentrail.operators.ordered import Ordering, group_sum, min_from_here, sum_so_far
 from tokentrail.operators.selections import having, is_kind, without_copies
 from tokentrail.operators.sessions import in_session_order
+from tokentrail.sources.scratch import materialize
 
 RATE_LIMITED_STATUS = "429"
 
@@ -75,7 +76,7 @@ def model_efficiency(events: DataFrame) -> DataFrame:
         {"model": canonical_name("model"), "cost_usd": finite("cost_usd")}
         | {name: F.col(name).cast("double") for name in inputs}
     )
-    durations = (
+    durations = materialize(
         without_copies(requests, "model", "duration_ms", *amounts)
         .groupBy("model", "duration_ms")
         .agg(
@@ -84,7 +85,7 @@ def model_efficiency(events: DataFrame) -> DataFrame:
             *[sum_or_zero(name).alias(name) for name in amounts],
         )
     )
-    ranks = Ordering.of(requests, within=["model"], by=["duration_ms"]).running(
+    ranks = Ordering.of(durations, within=["model"], by=["duration_ms"]).running(
         durations, rank=sum_so_far(F.col("timed")), ranks=group_sum(F.col("timed"))
     )
 
@@ -111,12 +112,12 @@ def peak_concurrent_requests(events: DataFrame) -> DataFrame:
     number in flight is a running sum of starts and ends, so requests are never paired up.
     """
     requests = having(events, "ts").where(is_kind(schemas.REQUEST) & (F.col("duration_ms") > 0))
-    instants = (
+    instants = materialize(
         _starts_and_ends(without_copies(requests, "ts", "duration_ms"))
         .groupBy("instant")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
     )
-    ordering = Ordering.of(_starts_and_ends(requests), within=[], by=["instant"])
+    ordering = Ordering.of(instants, within=[], by=["instant"])
     starts = (
         ordering.running(instants, in_flight=sum_so_far(F.col("change")))
         .where(F.col("starts") > 0)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tokentrail.functions.columns import once
 from tokentrail.operators.joins import join_summary
 from tokentrail.sources.scratch import materialize
 
@@ -183,13 +184,13 @@ class Ordering:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice: how many cuts are at or below its key, by binary search."""
-        key = F.struct(*self.within, *self.by)
-        steps = F.lit([1 << power for power in reversed(range(self.cut_count.bit_length()))])
-
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(self.cuts, found + step - 1) <= key, found + step).otherwise(found)
-
-        return rows.withColumn(_SLICE, F.aggregate(steps, F.lit(0), advance))
+        key, found = F.struct(*self.within, *self.by), F.col(_SLICE)
+        rows = rows.withColumns({"_key": key, _SLICE: F.lit(0)})
+        for power in reversed(range(self.cut_count.bit_length())):
+            further = found + 2**power
+            is_reached = F.get(self.cuts, further - 1) <= F.col("_key")
+            rows = rows.withColumn(_SLICE, F.when(is_reached, further).otherwise(found))
+        return rows.withColumn(_SLICE, once(found)).drop("_key")
 
     def _in_cut_group(self) -> Column:
         """Whether a cut at either end of the row's slice lies in the row's own group."""
