@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.builders import envelope, log_event, ms, write_lines
+from tests.builders import envelope, log_event, write_lines
 from tokentrail import cli
 
 
@@ -33,7 +33,7 @@ def test_from_files_to_answers(run, tmp_path):
     assert run("merge", "--logs", more, *there)[0]["inserted"] == 1
     assert run("dashboard", "--report", "tokens_by_level", *there) == [{"level": "L2", "tokens": 7}]
 
-    run("export", "logs", "--to", tmp_path / "exported", *there)
+    run("export", "logs", "--to", tmp_path / "exported", "--compression", "gzip", *there)
     assert run("append", "--logs", tmp_path / "exported", *there)[0]["appended"] == 2
     assert run("run", "usage_metrics", *there) == [{"events": 4, "users": 1, "total_tokens": 14}]
     text = "SELECT DISTINCT id FROM telemetry_events WHERE attr_output_tokens = ?"
@@ -52,14 +52,21 @@ def test_train_and_score(run, tiny_dir, tmp_path):
     )
     assert len(scores) == 5
     assert all((row["prediction"] is None) != (row["error"] is None) for row in scores)
+    assert run("predict", 120, "--model-code", 0, *model)[0]["prediction"] > 0
+    assert run("predict", 120, "--model-name", "unheard of", *model)[0]["error"] == "unknown_model"
 
 
-def test_stream_drains_and_stops(run, tmp_path):
-    write_lines(tmp_path / "inbox" / "0.jsonl", [json.dumps({"user_id": "u", "ts": ms()})] * 2)
-    paths = (
-        "--source", tmp_path / "inbox", "--to", tmp_path / "out", "--checkpoint", tmp_path / "state"
-    )
-    assert run("stream", "jsonl", *paths) == [{"rows_per_flush": [2]}]
+def test_one_stream_feeds_the_next(run, tmp_path):
+    def stream(job, source, *options):
+        output = ("--to", tmp_path / job, "--checkpoint", tmp_path / "state" / job)
+        return run("stream", job, "--source", tmp_path / source, *output, *options)
+
+    for number, ids in enumerate(["aab", "bc"]):
+        events = [request(event_id, 1) for event_id in ids]
+        write_lines(tmp_path / "inbox" / f"{number}.jsonl", [envelope(*events)])
+        stream("logs", "inbox", "--quarantine-path", tmp_path / "bad")
+        assert stream("dedupe", "logs") == [{"rows_per_flush": [len(ids)]}]
+    assert sorted(row["id"] for row in stream("dedupe", "logs", "--result")) == ["a", "b", "c"]
 
 
 def test_a_refusal_is_reported_without_a_traceback(spark, capsys, tmp_path):

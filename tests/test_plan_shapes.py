@@ -35,6 +35,11 @@ def test_filters_do_not_repeat_the_json_parse(spark, tiny_dir):
     assert plan.count("from_json(StructField(items") == len(["line", "message"])
 
 
+def test_turns_take_one_shuffle_when_no_session_is_large(spark, small_dir):
+    plan = executed_plan(runs()["prompt_turn_usage"].function(spark, small_dir))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
 def test_the_newest_events_are_found_without_a_sort(spark, tiny_dir):
     plan = executed_plan(usage.recent_events(inputs.events(spark, tiny_dir)))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

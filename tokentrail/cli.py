@@ -22,22 +22,35 @@ from tokentrail.plans.catalog import runs
 from tokentrail.session import build_session
 from tokentrail.sources import exports
 from tokentrail.sources.lines import read_lines
+from tokentrail.sources.scratch import small_frame
 from tokentrail.sources.tables import read_table
 from tokentrail.sources.warehouse import Warehouse
-from tokentrail.streaming import aggregates, feeds, sessions
+from tokentrail.streaming import aggregates, feeds, sessions, tool_calls
 from tokentrail.streaming import ingest as stream_ingest
 
 SET_ASIDE_TABLE = "events_without_id"
 
-# The streaming jobs that need nothing but the flat live feed.
-FEED_JOBS = {
-    "jsonl": stream_ingest.append_jsonl,
-    "events": stream_ingest.ingest_feed,
-    "hourly-usage": aggregates.hourly_usage,
-    "user-totals": aggregates.user_totals,
-    "rate-limit-alerts": aggregates.rate_limit_alerts,
-    "regression": aggregates.online_regression,
-    "sessions": sessions.user_sessions,
+# Each streaming job, the source it reads, and the option that gives its further input, if any.
+STREAM_JOBS = {
+    "logs": (stream_ingest.ingest_logs, feeds.read_log_stream, "quarantine_path"),
+    "dedupe": (stream_ingest.dedupe_events, feeds.read_event_stream, None),
+    "unanswered-calls": (tool_calls.unanswered_tool_calls, feeds.read_event_stream, None),
+    "jsonl": (stream_ingest.append_jsonl, feeds.read_feed_stream, None),
+    "events": (stream_ingest.ingest_feed, feeds.read_feed_stream, None),
+    "scores": (stream_ingest.score_feed, feeds.read_feed_stream, "model"),
+    "hourly-usage": (aggregates.hourly_usage, feeds.read_feed_stream, None),
+    "user-totals": (aggregates.user_totals, feeds.read_feed_stream, None),
+    "tokens-by-level": (aggregates.tokens_by_level, feeds.read_feed_stream, "employees"),
+    "rate-limit-alerts": (aggregates.rate_limit_alerts, feeds.read_feed_stream, None),
+    "regression": (aggregates.online_regression, feeds.read_feed_stream, None),
+    "sessions": (sessions.user_sessions, feeds.read_feed_stream, None),
+}
+
+# How the path given with each of those options becomes the job's argument.
+_STREAM_INPUTS = {
+    "quarantine_path": lambda _, path: path,
+    "model": load_model,
+    "employees": read_table,
 }
 
 Outcome = DataFrame | dict
@@ -133,9 +146,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Export events as JSON records or as log files, or employees as CSV."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.what == "employees":
-        return {"folder": exports.export_csv(warehouse.employees(), args.to)}
+        return {"folder": exports.export_csv(warehouse.employees(), args.to, args.compression)}
     render = to_log_batches if args.what == "logs" else exports.to_json_records
-    return {"folder": exports.export_lines(render(warehouse.events()), args.to)}
+    return {"folder": exports.export_lines(render(warehouse.events()), args.to, args.compression)}
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -149,15 +162,24 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return score_texts(load_model(spark, args.model), read_table(spark, args.requests))
 
 
+def _predict(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Score one request with a saved forecast."""
+    request = (args.prompt_length, args.model_name, args.model_code)
+    columns = "prompt_length string, model string, model_code bigint"
+    return score_texts(load_model(spark, args.model), small_frame(spark, [request], columns))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    """Run a streaming job over a folder that receives JSONL files."""
-    if args.job == "logs":
-        lines = feeds.read_log_stream(spark, args.source)
-        quarantine = f"{args.to.rstrip('/')}-quarantine"
-        job = stream_ingest.ingest_logs(lines, args.to, quarantine, args.checkpoint)
-    else:
-        feed = feeds.read_feed_stream(spark, args.source)
-        job = FEED_JOBS[args.job](feed, args.to, args.checkpoint)
+    """Run a streaming job over a folder that receives files."""
+    build, read_source, option = STREAM_JOBS[args.job]
+    arguments = {"path": args.to, "checkpoint": args.checkpoint}
+    if option is not None:
+        if getattr(args, option) is None:
+            raise ValueError(f"the {args.job} job needs {_flag(option)}")
+        arguments[option] = _STREAM_INPUTS[option](spark, getattr(args, option))
+    job = build(read_source(spark, args.source), **arguments)
+    if args.result:
+        return job.result()
     if args.every is None:
         return {"rows_per_flush": job.drain()}
     job.start(args.every)
@@ -165,6 +187,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return {}
 
 
+def _flag(option: str) -> str:
+    return "--" + option.replace("_", "-")
+
+
 def _batches(spark: SparkSession, path: str) -> DataFrame:
     """The envelopes in log files, delivered in the order of file names and lines."""
     lines = read_lines(spark, path).withColumn("batch_id", F.struct("file_name", "line_id"))
@@ -202,11 +228,19 @@ def _parser() -> argparse.ArgumentParser:
     add(_summarize, "--warehouse")
     export = add(_export, "--warehouse", "--to")
     export.add_argument("what", choices=["events", "logs", "employees"])
+    export.add_argument("--compression", help="a Spark codec, such as gzip")
     train = add(_train, "--table", "--model")
     train.add_argument("--kind", choices=list(TRAINERS), default="forest")
     train.add_argument("--key", default="id", help="the column that identifies a row")
     add(_score, "--model", "--requests")
+    predict = add(_predict, "--model")
+    predict.add_argument("prompt_length")
+    predict.add_argument("--model-name")
+    predict.add_argument("--model-code", type=int)
     stream = add(_stream, "--source", "--to", "--checkpoint")
-    stream.add_argument("job", choices=["logs", *FEED_JOBS])
+    stream.add_argument("job", choices=list(STREAM_JOBS))
+    for option in _STREAM_INPUTS:
+        stream.add_argument(_flag(option), metavar="PATH")
+    stream.add_argument("--result", action="store_true", help="only read the output so far")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser

@@ -115,6 +115,18 @@ class Ordering:
         literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema), _KEY_JSON)
         return cls(within, by, literal, len(cuts), max(Counter(sample).values()) > step)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows, given that rows with the same keys are equal throughout.
+
+        Without a large group there is no large set of copies either. They are then dropped as
+        neighbours in the sort that a window needs anyway, which saves a shuffle.
+        """
+        if self.cuts is not None:
+            return rows.distinct()
+        key, window = F.struct(*self.by), Window.partitionBy(*self.within).orderBy(*self.by)
+        is_copy = key.eqNullSafe(F.lag(key).over(window))
+        return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+
     def running(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column for each fold."""
         if self.cuts is None:

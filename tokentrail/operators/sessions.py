@@ -22,7 +22,7 @@ def in_session_order(events: DataFrame, *columns: ColumnOrName) -> tuple[DataFra
     """The events that have a session and a time, once each, and their ordering by session."""
     placed = having(events, "session_id", "ts")
     ordering = Ordering.of(placed, within=["session_id"], by=["ts", "id"])
-    return without_copies(placed, "session_id", "ts", *columns), ordering
+    return ordering.distinct(placed.select("session_id", "ts", "id", *columns)), ordering
 
 
 def session_summary(events: DataFrame) -> DataFrame:

@@ -26,25 +26,25 @@ def to_json_records(rows: DataFrame) -> DataFrame:
     return rows.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"))
 
 
-def export_lines(lines: DataFrame, path: str) -> str:
+def export_lines(lines: DataFrame, path: str, compression: str | None = None) -> str:
     """Write a single text column as UTF-8 lines, and return the folder that holds the files."""
     with generations.replacing(lines.sparkSession, path, {"format": "jsonl"}) as folder:
-        lines.write.text(folder)
+        lines.write.text(folder, compression)
     return folder
 
 
-def export_json(rows: DataFrame, path: str) -> str:
+def export_json(rows: DataFrame, path: str, compression: str | None = None) -> str:
     """Write any result as strict JSON lines, and return the folder that holds the files."""
-    return export_lines(to_json_records(rows), path)
+    return export_lines(to_json_records(rows), path, compression)
 
 
-def export_csv(rows: DataFrame, path: str) -> str:
+def export_csv(rows: DataFrame, path: str, compression: str | None = None) -> str:
     """Write flat rows as headed CSV, and return the folder that holds the files.
 
     Null and the empty string are both written as an empty field.
     """
     with generations.replacing(rows.sparkSession, path, {"format": "csv"}) as folder:
-        rows.write.csv(folder, emptyValue="", **_CSV_OPTIONS)
+        rows.write.csv(folder, compression=compression, emptyValue="", **_CSV_OPTIONS)
     return folder
 
 

@@ -20,7 +20,7 @@ from tokentrail.operators.joins import join_summary
 from tokentrail.operators.selections import having, is_kind
 from tokentrail.sources.keyed import KeyedTable
 from tokentrail.sources.tables import Layout, append_rows, dates_in, read_table
-from tokentrail.streaming.job import StreamJob, maintain
+from tokentrail.streaming.job import StreamJob, maintain, read_once
 
 _PERIOD_KEY = ("day", "session_id", "tool_name", "period")
 _CALL = ("id", "session_id", "tool_name", "ts")
@@ -41,16 +41,16 @@ def unanswered_tool_calls(
 
     def update(delivery: DataFrame, delivery_no: int) -> None:
         spark = delivery.sparkSession
-        signals = _in_periods(delivery, wait_seconds)
-        days = dates_in(signals, "day")
-        # Only minima and maxima are taken from this table, so a repeated append does no harm.
-        append_rows(_result_times(signals.where("NOT is_call")), results_path, Layout(("day",)))
-
-        arrived = signals.where("is_call").select(*_CALL, "day", "period")
-        arrived = arrived.withColumn("open", F.lit(False))
-        calls = arrived.unionByName(open_calls.read(spark, arrived.schema, days).where("open"))
-        results = read_table(spark, results_path, dates=days)
-        open_calls.upsert(_changed_calls(calls, results, wait_seconds), delivery_no)
+        with read_once(delivery):
+            signals = _in_periods(delivery, wait_seconds)
+            days = dates_in(signals, "day")
+            # Only minima and maxima are taken from this table, so a repeated append does no harm.
+            append_rows(_result_times(signals.where("NOT is_call")), results_path, Layout(("day",)))
+            results = read_table(spark, results_path, dates=days)
+
+            arrived = signals.where("is_call").selectExpr(*_CALL, "day", "period", "false AS open")
+            calls = arrived.unionByName(open_calls.read(spark, arrived.schema, days).where("open"))
+            open_calls.upsert(_changed_calls(calls, results, wait_seconds), delivery_no)
 
     job = maintain(_calls_and_results(events), open_calls, checkpoint, update)
     return replace(job, result=lambda: job.result().where("open").select(*_CALL))
