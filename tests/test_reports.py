@@ -99,6 +99,12 @@ def three_users(make):
     )
 
 
+def test_directory_columns_never_shadow_event_columns(make, three_users):
+    directory = make.frame("email string, user_email string", [("a", "old address")])
+    joined = workforce.join_employees(three_users, directory)
+    assert rows_of(joined, "user_email", "employee_user_email") == [("a", "old address")]
+
+
 def test_the_directory_decides_the_role_when_it_has_one(make, three_users):
     listed = [("a", "dev"), ("a", "dev"), ("b", "ops"), (None, "ghost")]
     directory = make.frame("`Work EMail` string, `Job Title` string", listed)

@@ -28,8 +28,13 @@ _OWN_ROLE_COLUMNS = ("user_practice", "res_user_practice")
 
 
 def join_employees(events: DataFrame, employees: DataFrame) -> DataFrame:
-    """Each event beside every directory row of its user; unmatched events are dropped."""
-    return events.join(employees, events["user_email"] == employees["email"])
+    """Each event beside every directory row of its user; unmatched events are dropped.
+
+    A directory column that is named like an event column gets the prefix ``employee_``.
+    """
+    taken = {name.lower() for name in events.columns}
+    clashes = {name: f"employee_{name}" for name in employees.columns if name.lower() in taken}
+    return events.join(employees.withColumnsRenamed(clashes), F.col("user_email") == F.col("email"))
 
 
 def enrich_with_role(events: DataFrame, employees: DataFrame) -> DataFrame:

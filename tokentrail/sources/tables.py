@@ -7,6 +7,7 @@ never merge file footers, even after the schema has grown, and an empty table ke
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import secrets
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
@@ -22,6 +23,8 @@ from tokentrail.sources.align import align, grow_schema
 # What Spark calls the folder of the rows whose partition column is null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -144,4 +147,6 @@ def _write(rows: DataFrame, folder: str, layout: Layout) -> int:
     # job. With a number of its own, this one cannot publish what a killed job left behind.
     writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     writer.mode("append").partitionBy(*layout.partition_by).parquet(folder)
-    return written.get["rows"]
+    count = written.get["rows"]
+    logger.info("wrote %d rows to %s", count, folder)
+    return count
