@@ -133,12 +133,14 @@ def test_saving_replaces_the_model_and_changes_no_prediction(spark, exact_rows,
         assert rows_of(reloaded.where("prediction IS NULL"), "id") == [("unlabelled",)]
 
 
-def test_a_seed_gives_the_same_forest_whatever_the_layout(exact_rows):
+def test_a_seed_gives_the_same_forest_whatever_the_layout(exact_rows, setting):
     def predictions(events):
         training = features.training_set(events)
         return rows_of(fit_forest(training, trees=3).predict(training.rows))
 
-    assert_same_rows(predictions(exact_rows.repartition(5)), predictions(exact_rows))
+    first = predictions(exact_rows)
+    setting("spark.sql.shuffle.partitions", 3)
+    assert_same_rows(predictions(exact_rows.repartition(5)), first)
 
 
 def test_the_split_is_even_repeatable_and_keeps_copies_together(spark, small_dir):

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tokentrail.forecast.features import FEATURES, LABEL, TrainingSet
 from tokentrail.functions.numbers import or_zero
+from tokentrail.operators.arrange import fixed_arrangement
+from tokentrail.sources.scratch import materialize
 
 # Each tree resamples cells, not rows. A pair's rows are dealt at random into this many cells,
 # so that no tree can lose a common pair altogether.
@@ -42,15 +44,13 @@ def fit_forest(
     training: TrainingSet, trees: int = 50, seed: int = 42, max_depth: int = 7, max_bins: int = 64
 ) -> ForestForecast:
     """Fit a regression forest that treats both features as numbers."""
-    if training.rows.isEmpty():
-        raise ValueError("there are no labelled rows to train on")
     cell = F.pmod(F.xxhash64(training.key), F.lit(CELLS_PER_PAIR)).alias("cell")
-    cells = training.rows.groupBy(*FEATURES, cell).agg(
-        F.count("*").alias("weight"), F.avg(LABEL).alias("label")
-    )
-    # Resampling follows each cell's position, so a fixed arrangement makes a seed repeatable.
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = cells.repartition(partitions, *FEATURES, "cell").sortWithinPartitions(*FEATURES, "cell")
+    by_cell = training.rows.groupBy(*FEATURES, cell)
+    cells = materialize(by_cell.agg(F.count("*").alias("weight"), F.avg(LABEL).alias("label")))
+    cell_count = cells.count()
+    if cell_count == 0:
+        raise ValueError("there are no labelled rows to train on")
+    cells = fixed_arrangement(cells, [*FEATURES, "cell"], cell_count)
     regressor = RandomForestRegressor(
         weightCol="weight",
         numTrees=trees,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail import schemas
+from tokentrail.operators.arrange import fixed_arrangement
 from tokentrail.operators.selections import identified_events, is_kind, without_copies
 from tokentrail.sources.scratch import materialize
 
@@ -46,12 +47,7 @@ def user_usage_segments(events: DataFrame, segments: int = 4, seed: int = 42) ->
         (value - mean) / spread if spread else F.lit(0.0)
         for value, mean, spread in zip(logs, means, spreads, strict=True)
     ]
-    # Starting centres follow each user's position, so a fixed arrangement makes a seed repeatable.
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = (
-        profiles.repartition(partitions, "user_email")
-        .sortWithinPartitions("user_email")
-        .withColumn("features", array_to_vector(F.array(*point)))
-    )
+    arranged = fixed_arrangement(profiles, ["user_email"], users)
+    points = arranged.withColumn("features", array_to_vector(F.array(*point)))
     kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
     return kmeans.fit(points).transform(points).drop("features")

@@ -1,14 +1,17 @@
-"""A Spark session with the settings that suit these jobs.
+"""The Spark settings that suit these jobs.
 
 The library also runs on any session the caller already has; no result depends on these settings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,11 +20,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle further down the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Live tables count late rows however late, so their state belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,9 +31,16 @@ LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # The default manager starts several processes for each checkpoint file on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
+        f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# Live tables count late rows however late, so their state belongs on disk, not on the heap.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -50,3 +55,24 @@ def build_session(
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
     chosen |= settings or {}
     return SparkSession.builder.appName("tokentrail").config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the streaming settings that the session leaves unset, for the length of the block.
+
+    A query started in the block keeps them.
+    """
+    wanted = dict(STREAMING_SETTINGS)
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        # State partitions are never coalesced, and Spark's 200 are far too many for one machine.
+        wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+    try:
+        for name, value in unset.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

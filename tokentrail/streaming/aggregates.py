@@ -1,10 +1,8 @@
 """Live summary tables over the flat feed.
 
 Each task aggregates its own rows before the shuffle, so a busy user or model costs one row per
-task. Only the rows that a delivery changed are written.
-
-Without a watermark, state grows with the number of keys and belongs on disk: run these jobs with
-the RocksDB state store, as :func:`tokentrail.session.build_session` does.
+task. Only the rows that a delivery changed are written. Without a limit on lateness, state grows
+with the number of keys; it is kept in RocksDB unless the session names another store.
 """
 
 from __future__ import annotations
