@@ -144,6 +144,9 @@ class Ordering:
             for name, fold in folds.items()
         }
         carries = summaries.withColumns(carried).select(*slice_key, *carried)
+        if not self.within:
+            # Dealing the slices out in turn loads the tasks evenly, which hashing would not.
+            sliced = sliced.repartitionById(min(self.cut_count + 1, _partitions(rows)), _SLICE)
         local = sliced.withColumns(self._fold_within(slice_key, folds))
         combined = {
             name: fold.combine(F.col(f"_carried_{name}"), F.col(name))
@@ -257,10 +260,12 @@ def _frame(group: Sequence[str], by: Sequence[str], scope: str, last_row: int) -
 
 
 def _slice_count(keys: DataFrame, total: int, per_partition: int) -> int:
-    settings = keys.sparkSession.conf
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    return min(total // smallest, partitions * per_partition, MAX_SLICES)
+    smallest = int(keys.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    return min(total // smallest, _partitions(keys) * per_partition, MAX_SLICES)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _sorted_sample(keys: DataFrame, size: int, total: int) -> list[str]:
