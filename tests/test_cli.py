@@ -23,14 +23,15 @@ def request(event_id, tokens):
 
 def test_from_files_to_answers(run, tmp_path):
     logs = write_lines(tmp_path / "a.jsonl", [envelope(request("a", 3)), "oops"])
-    more = write_lines(tmp_path / "b.jsonl", [envelope(request("a", 3), request("b", 4))])
+    more = write_lines(tmp_path / "b.jsonl", [envelope(request("a", 3), request("b", 4)), "["])
     staff = write_lines(tmp_path / "staff.csv", ["email,level", "x@y,L2"])
     there = ("--warehouse", tmp_path / "warehouse")
 
     statuses = run("validate", "--logs", logs, "--quarantine", tmp_path / "bad")
     assert {row["status"] for row in statuses} == {"ok", "not_json"}
     assert run("ingest", "--logs", logs, "--employees", staff, *there)[0]["events"] == 1
-    assert run("merge", "--logs", more, *there)[0]["inserted"] == 1
+    merged = {"inserted": 1, "skipped": 1, "set_aside": 0, "quarantined_lines": 1}
+    assert run("merge", "--logs", more, *there) == [merged]
     assert run("dashboard", "--report", "tokens_by_level", *there) == [{"level": "L2", "tokens": 7}]
 
     run("export", "logs", "--to", tmp_path / "exported", "--compression", "gzip", *there)
@@ -69,6 +70,10 @@ def test_one_stream_feeds_the_next(run, tmp_path):
     assert sorted(row["id"] for row in stream("dedupe", "logs", "--result")) == ["a", "b", "c"]
 
 
-def test_a_refusal_is_reported_without_a_traceback(spark, capsys, tmp_path):
-    assert cli.main(["sql", "DROP TABLE employees", "--warehouse", str(tmp_path)], spark) == 1
-    assert "must start with SELECT" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [("DROP TABLE employees", "must start with SELECT"), ("SELECT nope FROM employees", "`nope`")],
+)
+def test_a_bad_query_is_reported_without_a_traceback(spark, capsys, tmp_path, text, reason):
+    assert cli.main(["sql", text, "--warehouse", str(tmp_path)], spark) == 1
+    assert reason in capsys.readouterr().err

@@ -8,8 +8,8 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tokentrail import schemas
 from tokentrail.forecast.scoring import score_texts
@@ -62,7 +62,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     try:
         _deliver(args.command(spark or build_session(args.local_cores), args), args)
-    except (ValueError, FileNotFoundError) as refusal:
+    except BrokenPipeError:
+        # The reader, such as head, has seen enough.
+        return 0
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -88,14 +91,18 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Append every event of new log files to the event table."""
-    path = Warehouse(spark, args.warehouse).path(schemas.EVENTS_TABLE)
-    return {"appended": event_table.append_batches(_batches(spark, args.logs), path, args.evolve)}
+    warehouse = Warehouse(spark, args.warehouse)
+    batches, quarantined = ingest.receive_logs(args.logs, warehouse)
+    added = event_table.append_batches(batches, warehouse.path(schemas.EVENTS_TABLE), args.evolve)
+    return {"appended": added, "quarantined_lines": quarantined}
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Append only those events of new log files that are not stored yet."""
-    paths = map(Warehouse(spark, args.warehouse).path, (schemas.EVENTS_TABLE, SET_ASIDE_TABLE))
-    return asdict(event_table.merge_batches(_batches(spark, args.logs), *paths))
+    warehouse = Warehouse(spark, args.warehouse)
+    batches, quarantined = ingest.receive_logs(args.logs, warehouse)
+    paths = warehouse.path(schemas.EVENTS_TABLE), warehouse.path(SET_ASIDE_TABLE)
+    return asdict(event_table.merge_batches(batches, *paths)) | {"quarantined_lines": quarantined}
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -191,12 +198,6 @@ def _flag(option: str) -> str:
     return "--" + option.replace("_", "-")
 
 
-def _batches(spark: SparkSession, path: str) -> DataFrame:
-    """The envelopes in log files, delivered in the order of file names and lines."""
-    lines = read_lines(spark, path).withColumn("batch_id", F.struct("file_name", "line_id"))
-    return flatten.envelopes(flatten.parse_lines(lines), keep=["batch_id"])
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tokentrail", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of a cluster")
