@@ -29,7 +29,8 @@ def test_from_files_to_answers(run, tmp_path):
 
     statuses = run("validate", "--logs", logs, "--quarantine", tmp_path / "bad")
     assert {row["status"] for row in statuses} == {"ok", "not_json"}
-    assert run("ingest", "--logs", logs, "--employees", staff, *there)[0]["events"] == 1
+    keys = ("--keys", '{"attr": ["output_tokens"]}')
+    assert run("ingest", "--logs", logs, "--employees", staff, *keys, *there)[0]["events"] == 1
     merged = {"inserted": 1, "skipped": 1, "set_aside": 0, "quarantined_lines": 1}
     assert run("merge", "--logs", more, *there) == [merged]
     assert run("dashboard", "--report", "tokens_by_level", *there) == [{"level": "L2", "tokens": 7}]

@@ -144,6 +144,24 @@ def test_segments_are_tight_and_repeatable(spark, small_dir):
     assert_same_rows(segments.user_usage_segments(shuffled), users)
 
 
+def test_planted_kinds_of_user_are_told_apart(make):
+    kinds = {
+        "idle": (1, 0, -5), "chatty": (1, 0, 10**6), "handy": (1, 40, 0), "busy": (20, 40, 10**6)
+    }
+    rows = [{"user_email": None, "total_tokens": 2**40}]
+    for kind, (sessions, calls, tokens) in kinds.items():
+        for number in range(10):
+            user = {"user_email": f"{kind} {number}"}
+            rows += [user | {"session_id": str(n)} for n in range(sessions)]
+            rows += [user | {"event_name": "tool_decision"}] * calls
+            rows += [user | {"id": user["user_email"], "total_tokens": tokens * (10 + number)}] * 2
+
+    found = segments.user_usage_segments(make.events(*rows)).collect()
+    assert len(found) == 40 and max(user.tokens for user in found) == 19 * 10**6
+    pairs = {(user.user_email.split()[0], user.segment) for user in found}
+    assert sorted(segment for _, segment in pairs) == [0, 1, 2, 3]
+
+
 def test_users_who_are_all_alike_share_a_segment(make):
     events = make.events(
         *[{"user_email": user, "total_tokens": -5} for user in ("a", "b", "", None)]

@@ -143,6 +143,32 @@ def test_a_seed_gives_the_same_forest_whatever_the_layout(exact_rows, setting):
     assert_same_rows(predictions(exact_rows.repartition(5)), first)
 
 
+def test_the_split_counts_copies_and_honours_extreme_shares(make):
+    events = make.frame("id string", [("",), ("é",), *[("copied",)] * 50])
+    for share, side in ((0, "train"), (1, "test")):
+        split = features.train_test_split(events, share)
+        assert_same_rows(split, [("", 1, side), ("é", 1, side), ("copied", 50, side)])
+    with pytest.raises(ValueError, match="test_share"):
+        features.train_test_split(events, 20)
+
+
+def test_the_forest_learns_a_known_rule_although_one_pair_is_a_third_of_the_rows(make, exact_rows):
+    hot_pair = make.frame(ROWS, [(f"hot {n}", None, None, -18) for n in range(750)])
+    training = features.training_set(exact_rows.union(hot_pair))
+    rows = evaluation.forest_holdout_evaluation(training, trees=10).toPandas()
+    held_out = rows[rows.is_test]
+    assert len(rows) == 2250
+    assert r_squared(held_out.actual, held_out.prediction) > 0.99
+    assert list(rows[rows.actual == -18].prediction.unique()) == pytest.approx([-18])
+
+
+def test_cross_validation_folds_text_keys_by_hash(exact_rows):
+    folds = linear.cross_validate_linear(features.training_set(exact_rows), folds=3).collect()
+    assert [fold.fold for fold in folds] == [0, 1, 2]
+    assert all(fold.train_rows + fold.test_rows == 1500 for fold in folds)
+    assert [fold.r2 for fold in folds] == pytest.approx([1, 1, 1])
+
+
 def test_the_split_is_even_repeatable_and_keeps_copies_together(spark, small_dir):
     events = inputs.events(spark, small_dir)
     split = forecasts.train_test_split(spark, small_dir).collect()

@@ -15,7 +15,7 @@ from tokentrail import schemas
 from tokentrail.forecast.scoring import score_texts
 from tokentrail.forecast.store import TRAINERS, load_model, train_model
 from tokentrail.jobs import event_table, ingest, summaries
-from tokentrail.operators import flatten, reports
+from tokentrail.operators import reports
 from tokentrail.operators.adhoc import select_sql
 from tokentrail.operators.pack import to_log_batches
 from tokentrail.plans.catalog import runs
@@ -86,7 +86,8 @@ def _deliver(outcome: Outcome, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Replace the event and employee tables from JSONL and CSV files."""
-    return asdict(ingest.ingest(spark, args.logs, args.employees, args.warehouse, args.strict))
+    report = ingest.ingest(spark, args.logs, args.employees, args.warehouse, args.strict, args.keys)
+    return asdict(report)
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -212,8 +213,10 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, required=True, metavar="PATH")
         return sub
 
-    add(_ingest, "--logs", "--employees", "--warehouse").add_argument(
-        "--strict", action="store_true", help="fail on bad log lines and keep the old tables"
+    load = add(_ingest, "--logs", "--employees", "--warehouse")
+    load.add_argument("--strict", action="store_true", help="fail on bad lines, keep the tables")
+    load.add_argument(
+        "--keys", type=json.loads, help='only these bag keys get columns: {"attr": ["user.id"]}'
     )
     add(_append, "--logs", "--warehouse").add_argument(
         "--evolve", action="store_true", help="add columns for new bag keys"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +48,12 @@ def unique_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     return names
 
 
+def stacked(values: Mapping[str, Column]) -> Column:
+    """A generator of one row per entry, with two columns: the entry's label and its value."""
+    cells = [cell for label, value in values.items() for cell in (F.lit(label), value)]
+    return F.stack(F.lit(len(values)), *cells)
+
+
 def once(expensive: Column) -> Column:
     """Select an expression so that it is computed once per row.
 

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokentrail.functions.columns import stacked
 from tokentrail.operators.joins import join_summary
 from tokentrail.sources.scratch import materialize
 
@@ -19,8 +20,7 @@ def linked_identities(events: DataFrame) -> DataFrame:
     The emails of one account or machine are each tied to the first of them, not to one
     another, so a machine that everyone shares adds one link per email.
     """
-    cells = [cell for name in LINK_COLUMNS for cell in (F.lit(name), F.col(name))]
-    links = F.stack(F.lit(len(LINK_COLUMNS)), *cells).alias("kind", "value")
+    links = stacked({name: F.col(name) for name in LINK_COLUMNS}).alias("kind", "value")
     named = events.where(F.col("user_email") != "")
     sightings = materialize(named.select("user_email", links).distinct())
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tokentrail import schemas
 from tokentrail.functions.aggregates import sum_or_zero
+from tokentrail.functions.columns import stacked
 from tokentrail.functions.text import canonical_name
 from tokentrail.functions.times import day_of, month_of, week_of
 from tokentrail.operators.selections import having, is_kind
@@ -45,8 +46,7 @@ def active_users_between(sketches: DataFrame, first: dt.date, last: dt.date) ->
 def active_users_by_period(sketches: DataFrame) -> DataFrame:
     """Events and estimated users and sessions for each ``day``, each ``month`` and ``all`` time."""
     periods = {"day": F.col("day"), "month": month_of("day"), "all": F.lit(None).cast("date")}
-    cells = [cell for grain, start in periods.items() for cell in (F.lit(grain), start)]
-    in_periods = sketches.select("*", F.stack(F.lit(3), *cells).alias("grain", "period_start"))
+    in_periods = sketches.select("*", stacked(periods).alias("grain", "period_start"))
     return in_periods.groupBy("grain", "period_start").agg(*_merged_estimates())
 
 
