@@ -31,10 +31,13 @@ def user_profiles(events: DataFrame) -> DataFrame:
     )
 
 
-def user_usage_segments(events: DataFrame, segments: int = 4, seed: int = 42) -> DataFrame:
+def user_usage_segments(
+    events: DataFrame, segments: int = 4, seed: int = 42, starts: int = 3
+) -> DataFrame:
     """Each user's profile with a ``segment`` from k-means.
 
-    Usage is heavy-tailed, so each figure is taken as ln(1 + value) and then standardised.
+    Usage is heavy-tailed, so each figure is taken as ln(1 + value) and then standardised. One
+    run can settle on poor centres, so the tightest of ``starts`` runs is kept.
     """
     profiles = materialize(user_profiles(events))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in PROFILE]
@@ -49,5 +52,9 @@ def user_usage_segments(events: DataFrame, segments: int = 4, seed: int = 42) ->
     ]
     arranged = fixed_arrangement(profiles, ["user_email"], users)
     points = arranged.withColumn("features", array_to_vector(F.array(*point)))
-    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
-    return kmeans.fit(points).transform(points).drop("features")
+    kmeans = KMeans(k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    models = [kmeans.fit(points, {kmeans.seed: seed + start}) for start in range(starts)]
+    # Equal clusterings may be numbered differently; floating-point noise must not pick among them.
+    least = min(model.summary.trainingCost for model in models)
+    tightest = next(m for m in models if m.summary.trainingCost <= least * (1 + 1e-9) + 1e-9)
+    return tightest.transform(points).drop("features")
