@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail.functions.columns import stacked
+from tokentrail.operators.components import connected_components, relabel
 from tokentrail.operators.joins import join_summary
-from tokentrail.sources.scratch import materialize
+from tokentrail.sources.scratch import Workspace, materialize
 
 LINK_COLUMNS = ("user_account_uuid", "user_serial")
 
@@ -22,56 +21,15 @@ def linked_identities(events: DataFrame) -> DataFrame:
     """
     links = stacked({name: F.col(name) for name in LINK_COLUMNS}).alias("kind", "value")
     named = events.where(F.col("user_email") != "")
-    sightings = materialize(named.select("user_email", links).distinct())
-
-    shared = sightings.where(F.col("value") != "")
-    anchors = shared.groupBy("kind", "value").agg(F.min("user_email").alias("b"))
-    edges = join_summary(shared, anchors, ["kind", "value"]).withColumnRenamed("user_email", "a")
-    emails = sightings.select("user_email").distinct().withColumn("component", F.col("user_email"))
-    members = _relabel(emails, "component", connected_components(edges))
-    groups = members.groupBy("component").agg(
-        F.min("user_email").alias("group_email"), F.count("*").alias("group_size")
-    )
-    return join_summary(members, groups, ["component"]).drop("component")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of the edges ``(a, b)`` to a ``label`` shared by exactly its component.
-
-    A node that is absent is its own label. The method is local contraction (Łącki, Mirrokni and
-    Włodarczyk, "Connected Components at Scale via Local Contractions", 2018): every node merges
-    into the one with the lowest hash within two steps. Whatever the graph's shape, a pass removes
-    a constant share of the nodes in expectation, so long chains take logarithmically many passes.
-    """
-    edges = materialize(_simplified(edges))
-    labels = edges.toDF("node", "label").limit(0)
-    passes = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        moves = materialize(_moves(edges, seed))
-        edges = materialize(_simplified(_relabel(_relabel(edges, "a", moves), "b", moves)))
-        passes.append(moves)
-    # Later passes are smaller, so composing from the last one keeps every join small.
-    for moves in reversed(passes):
-        labels = _relabel(moves, "label", labels)
-    return materialize(labels)
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
-
-
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with the ``label`` of the lowest-ranked node at most two steps away."""
-    steps = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
-    ranks = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    nearest = steps.groupBy("b").agg(F.min(F.least(*ranks)).alias("lowest"))
-    nodes = join_summary(steps, nearest, ["b"]).groupBy(F.col("a").alias("node"))
-    return nodes.agg(F.min("lowest")["node"].alias("label"))
-
-
-def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    joined = rows.join(labels.toDF("_from", "_to"), F.col(name) == F.col("_from"), "left")
-    return joined.withColumn(name, F.coalesce("_to", name)).drop("_from", "_to")
+    with Workspace() as work:
+        sightings = work.materialize(named.select("user_email", links).distinct())
+        shared = sightings.where(F.col("value") != "").withColumnRenamed("user_email", "a")
+        anchors = shared.groupBy("kind", "value").agg(F.min("a").alias("b"))
+        labels = connected_components(join_summary(shared, anchors, ["kind", "value"]), work)
+
+        emails = sightings.select("user_email", F.col("user_email").alias("component")).distinct()
+        members = relabel(emails, "component", labels)
+        groups = members.groupBy("component").agg(
+            F.min("user_email").alias("group_email"), F.count("*").alias("group_size")
+        )
+        return materialize(join_summary(members, groups, ["component"]).drop("component"))

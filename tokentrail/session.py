@@ -6,7 +6,7 @@ The library also runs on any session the caller already has; no result depends o
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,17 +57,19 @@ def build_session(
     return SparkSession.builder.appName("tokentrail").config(map=chosen).getOrCreate()
 
 
-@contextmanager
-def streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the streaming settings that the session leaves unset, for the length of the block.
-
-    A query started in the block keeps them.
-    """
+def streaming_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """The streaming settings as :func:`defaults`. A query started in the block keeps them."""
     wanted = dict(STREAMING_SETTINGS)
     context = spark.sparkContext
     if context.master.startswith("local"):
         # State partitions are never coalesced, and Spark's 200 are far too many for one machine.
         wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return defaults(spark, wanted)
+
+
+@contextmanager
+def defaults(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves unset, for the length of the block."""
     unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     try:
         for name, value in unset.items():

@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tokentrail.session import defaults
 from tokentrail.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a copy is written, nothing reads the shuffle files that led to it.
+_COPY_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -54,15 +58,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written_copy(rows, new_folder(rows.sparkSession, "rows"))
 
 
+class Workspace:
+    """The written copies of one computation, which are removed when its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.release(*self._folders)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a copy that belongs to this workspace."""
+        folder = new_folder(rows.sparkSession, "staged")
+        copy = _written_copy(rows, folder)
+        self._folders[copy] = folder
+        return copy
+
+    def release(self, *copies: DataFrame) -> None:
+        """Remove copies of this workspace that nothing will read again."""
+        for copy in copies:
+            system, location = files.resolve(copy.sparkSession, self._folders.pop(copy))
+            system.delete(location, True)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a copy that is removed again when the block ends."""
-    folder = new_folder(rows.sparkSession, "staged")
-    try:
-        yield _written_copy(rows, folder)
-    finally:
-        system, location = files.resolve(rows.sparkSession, folder)
-        system.delete(location, True)
+    with Workspace() as workspace:
+        yield workspace.materialize(rows)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
@@ -73,5 +99,6 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Data
 
 
 def _written_copy(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    with defaults(rows.sparkSession, _COPY_SETTINGS):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
