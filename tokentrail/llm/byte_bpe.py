@@ -65,6 +65,7 @@ class ByteBpe:
         """The texts' token ids, and the offsets that divide them among the texts."""
         data, offsets = arrays.to_bytes(texts)
         marks = self._cut_marks[segments.byte_pairs(data)]
+        marks[offsets[(offsets > 0) & (offsets < len(data))] - 1] = 0  # These span two texts.
         apart = marks & 1
         apart[:-1] |= marks[1:] >> 1
         # A line break that starts a segment is a word of its own.
