@@ -59,10 +59,11 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The catalog has ``license_id`` and ``text``. Of equal texts in it, the first id is reported.
     """
-    entries = _canonical(catalog.dropna(subset="license_id"), "license_id").where("whole != ''")
-    known = materialize(
-        entries.groupBy(_digest(F.col("whole")).alias("wanted")).agg(F.min("id").alias("match"))
-    )
+    entries = _canonical(catalog.dropna(subset="license_id"), "license_id")
+    # An entry that only reserves all rights has no whole, but can still match a line.
+    form = F.coalesce(F.nullif("whole", F.lit("")), F.array_join("lines", ""))
+    by_digest = entries.where(form != "").groupBy(_digest(form).alias("wanted"))
+    known = materialize(by_digest.agg(F.min("id").alias("match")))
     if known.count() <= MAX_BROADCAST_DIGESTS:
         known = F.broadcast(known)
 

@@ -76,8 +76,8 @@ class PitmanYor:
             odds += np.where(implied < np.log(others), step, -step)
         mean = -rates * np.expm1(-discount * np.logaddexp(0, odds)) / discount
         shortfall = others / (1 + (1 - discount) * np.exp(odds))
-        trials = np.clip(np.rint(mean**2 / shortfall), np.ceil(mean), others).astype(np.int64)
-        return 1 + rng.binomial(trials, np.minimum(mean / trials, 1))
+        trials = np.clip(np.rint(mean**2 / shortfall), np.ceil(mean), 2**50).astype(np.int64)
+        return 1 + np.minimum(rng.binomial(trials, mean / trials), others)
 
 
 @cache
