@@ -27,7 +27,9 @@ def test_files_bind_by_their_own_headers_and_types_are_inferred(warehouse, tmp_p
         write_lines(tmp_path / "csv" / name, lines)
 
     assert load_employees(str(tmp_path / "csv"), warehouse) == DirectoryReport(3, 2, True)
-    employees = warehouse.employees().drop("file_name").orderBy("email")
+    employees = warehouse.employees().orderBy("email")
+    assert rows_of(employees, "detected_email") == rows_of(employees, "email")
+    employees = employees.drop("file_name", "detected_email")
     filled = [
         {k: v for k, v in row.asDict().items() if v is not None} for row in employees.collect()
     ]

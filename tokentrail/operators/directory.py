@@ -6,7 +6,7 @@ header. Only a one-row summary of each file is ever gathered, so files may be of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,19 +18,22 @@ from tokentrail.functions.csv_fields import csv_fields
 from tokentrail.functions.text import is_blank
 from tokentrail.operators.joins import join_summary
 
-MAX_DIRECTORY_COLUMNS = 2000
-
 
 @dataclass(frozen=True)
 class ColumnRule:
-    """Finds a column: the first of ``names`` that exists, else the leftmost containing a hint."""
+    """Finds a column: the first of ``names`` that exists, else the leftmost containing a hint.
+
+    A load applies the rule to each file and stores the outcome as the column ``detected``. In a
+    table of many files' records that column is the only one that covers them all, so it wins.
+    """
 
+    detected: str
     names: tuple[str, ...]
     hints: tuple[str, ...]
 
-    def find(self, columns: Sequence[str]) -> str | None:
+    def find(self, columns: Collection[str]) -> str | None:
         """Apply the rule to a table's column names."""
-        exact = [name for name in self.names if name in columns]
+        exact = [name for name in (self.detected, *self.names) if name in columns]
         hinted = [name for name in columns if any(hint in name.lower() for hint in self.hints)]
         return next(iter(exact + hinted), None)
 
@@ -42,8 +45,11 @@ class ColumnRule:
 
 
 # The names that directory systems give to a person's email and role, best first.
-EMAIL_COLUMN = ColumnRule(("email", "user_email", "user.email", "user_email_address"), ("email",))
+EMAIL_COLUMN = ColumnRule(
+    "detected_email", ("email", "user_email", "user.email", "user_email_address"), ("email",)
+)
 ROLE_COLUMN = ColumnRule(
+    "detected_role",
     ("role", "user_role", "job_role", "position", "user_practice", "practice", "user.practice"),
     ("role", "title"),
 )
@@ -62,12 +68,27 @@ _TYPE_PATTERNS = {
 
 def with_email_key(employees: DataFrame) -> DataFrame:
     """Add ``email_key``: the directory's email column as text, null if it has none."""
-    return _with_found(employees, EMAIL_COLUMN, "email_key")
+    return employees.withColumn("email_key", _found(employees, EMAIL_COLUMN))
 
 
 def with_role(employees: DataFrame) -> DataFrame:
     """Set ``role`` to the directory's role column as text, null if it has none."""
-    return _with_found(employees, ROLE_COLUMN, "role")
+    return employees.withColumn("role", _found(employees, ROLE_COLUMN))
+
+
+def standard_columns(employees: DataFrame) -> DataFrame:
+    """Just ``email``, ``full_name``, ``practice``, ``level`` and ``location``, null if absent.
+
+    The email is taken from wherever each file kept it. The role stands in for a missing practice.
+    """
+    present = {name.lower() for name in employees.columns}
+    values = {
+        name: (F.col(name) if name in present else F.lit(None)).cast("string")
+        for name in schemas.EMPLOYEES.names
+    }
+    values["email"] = _found(employees, EMAIL_COLUMN)
+    values["practice"] = F.coalesce(values["practice"], _found(employees, ROLE_COLUMN))
+    return employees.select([value.alias(name) for name, value in values.items()])
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -95,12 +116,8 @@ def summarize_files(split: DataFrame) -> DataFrame:
 def detect_directory_columns(lines: DataFrame) -> DataFrame:
     """Each readable record's email and role, with the columns that its file keeps them in."""
     split = split_lines(lines)
-    header = F.col("header")
-    files = summarize_files(split).withColumns(
-        {"email_column": EMAIL_COLUMN.find_in(header), "role_column": ROLE_COLUMN.find_in(header)}
-    )
     return (
-        _readable_lines(split, files)
+        _readable_lines(split, _with_detected_names(summarize_files(split)))
         .where("is_record")
         .select(
             "line_id",
@@ -114,20 +131,34 @@ def detect_directory_columns(lines: DataFrame) -> DataFrame:
 
 
 def directory_table(split: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of all readable files: ``file_name`` and a typed column for each header name."""
-    lines = _readable_lines(split, files)
+    """The records of all readable files: ``file_name`` and a typed column for each header name.
+
+    If any file has an email or a role, ``detected_email`` and ``detected_role`` follow.
+    """
+    lines = _readable_lines(split, _with_detected_names(files))
     types = _column_types(lines)
-    names = unique_names(types, taken=["file_name"])
+    rules = {"email_column": EMAIL_COLUMN, "role_column": ROLE_COLUMN}
+    names = unique_names(types, taken=["file_name", *(rule.detected for rule in rules.values())])
     columns = [
         _field(F.lit(source)).cast(data_type).alias(name, metadata={SOURCE_NAME: source})
         for name, (source, data_type) in zip(names, types.items(), strict=True)
     ]
-    return lines.where("is_record").select("file_name", *columns)
+    detected = [
+        _field(F.col(name)).alias(rule.detected) for name, rule in rules.items() if rule.find(types)
+    ]
+    return lines.where("is_record").select("file_name", *columns, *detected)
+
+
+def _with_detected_names(files: DataFrame) -> DataFrame:
+    header = F.col("header")
+    return files.withColumns(
+        {"email_column": EMAIL_COLUMN.find_in(header), "role_column": ROLE_COLUMN.find_in(header)}
+    )
 
 
-def _with_found(employees: DataFrame, rule: ColumnRule, name: str) -> DataFrame:
-    found = rule.find(employees.columns)
-    return employees.withColumn(name, (column(found) if found else F.lit(None)).cast("string"))
+def _found(employees: DataFrame, rule: ColumnRule) -> Column:
+    name = rule.find(employees.columns)
+    return (column(name) if name else F.lit(None)).cast("string")
 
 
 def _distinct_names(header: Column) -> Column:
@@ -159,10 +190,7 @@ def _column_types(lines: DataFrame) -> dict[str, str]:
     found = (
         cells.groupBy("name")
         .agg(F.min("index").alias("first"), F.coalesce(*fits, F.lit("string")).alias("type"))
-        .limit(MAX_DIRECTORY_COLUMNS + 1)
         .collect()
     )
-    if len(found) > MAX_DIRECTORY_COLUMNS:
-        raise ValueError(f"over {MAX_DIRECTORY_COLUMNS} column names: do the files have headers?")
     found.sort(key=lambda row: (row.name not in _TEXT_COLUMNS, row.first, row.name))
     return {row.name: "string" if row.name in _TEXT_COLUMNS else row.type for row in found}

@@ -18,7 +18,13 @@ from tokentrail.functions.aggregates import sum_or_zero
 from tokentrail.functions.numbers import finite, or_zero
 from tokentrail.functions.text import folded
 from tokentrail.functions.times import month_of
-from tokentrail.operators.directory import EMAIL_COLUMN, ROLE_COLUMN, with_email_key, with_role
+from tokentrail.operators.directory import (
+    EMAIL_COLUMN,
+    ROLE_COLUMN,
+    standard_columns,
+    with_email_key,
+    with_role,
+)
 from tokentrail.operators.selections import having, identified_events, is_kind, without_copies
 from tokentrail.operators.usage import order_result, user_usage
 
@@ -34,7 +40,8 @@ def join_employees(events: DataFrame, employees: DataFrame) -> DataFrame:
     """
     taken = {name.lower() for name in events.columns}
     clashes = {name: f"employee_{name}" for name in employees.columns if name.lower() in taken}
-    return events.join(employees.withColumnsRenamed(clashes), F.col("user_email") == F.col("email"))
+    listed = with_email_key(employees).withColumnsRenamed(clashes)
+    return events.join(listed, F.col("user_email") == F.col("email_key")).drop("email_key")
 
 
 def enrich_with_role(events: DataFrame, employees: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def listings(employees: DataFrame, email: str, attribute: str) -> DataFrame:
 def tokens_by_level(events: DataFrame, employees: DataFrame) -> DataFrame:
     """Total tokens per seniority level, null being a level; unmatched events are dropped."""
     users = events.groupBy("user_email").agg(F.sum("total_tokens").alias("tokens"))
-    matched = users.join(listings(employees, "email", "level"), "user_email")
+    matched = users.join(listings(standard_columns(employees), "email", "level"), "user_email")
     return matched.groupBy("level").agg(F.sum(F.col("tokens") * F.col("listings")).alias("tokens"))
 
 
@@ -111,7 +118,8 @@ def cost_by_practice_and_level(events: DataFrame, employees: DataFrame) -> DataF
     )
     nulls_last = F.struct(F.isnull("practice"), "practice", F.isnull("level"), "level")
     payers = (
-        employees.groupBy(F.col("email").alias("user_email"))
+        standard_columns(employees)
+        .groupBy(F.col("email").alias("user_email"))
         .agg(F.min(nulls_last).alias("first"))
         .select("user_email", "first.practice", "first.level")
     )
@@ -132,7 +140,7 @@ def cost_by_practice_and_level(events: DataFrame, employees: DataFrame) -> DataF
 
 def adoption_by_practice(events: DataFrame, employees: DataFrame) -> DataFrame:
     """Per practice and location: how many people are listed, and how many have any event."""
-    people = having(employees, "email").select("practice", "location", "email").distinct()
+    people = _addressable(employees).select("practice", "location", "email").distinct()
     users = identified_events(events).select("user_email").distinct()
     groups = (
         people.join(users, F.col("email") == F.col("user_email"), "left")
@@ -148,7 +156,7 @@ def users_missing_from_directory(events: DataFrame, employees: DataFrame) -> Dat
 
     ``likely_email`` is the first directory email that differs only in case or outer spaces.
     """
-    emails = having(employees, "email").select("email").distinct()
+    emails = _addressable(employees).select("email").distinct()
     missing = user_usage(events).join(emails, F.col("user_email") == F.col("email"), "left_anti")
     likely = emails.groupBy(folded("email").alias("folded")).agg(
         F.min("email").alias("likely_email")
@@ -161,7 +169,7 @@ def directory_conflicts(events: DataFrame, employees: DataFrame) -> DataFrame:
 
     ``variants`` is the number of different practice and level pairs among their listings.
     """
-    variants = having(employees, "email").groupBy("email", "practice", "level").count()
+    variants = _addressable(employees).groupBy("email", "practice", "level").count()
     repeated = (
         variants.groupBy("email")
         .agg(F.sum("count").alias("listings"), F.count("*").alias("variants"))
@@ -178,6 +186,10 @@ def directory_conflicts(events: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
+def _addressable(employees: DataFrame) -> DataFrame:
+    return having(standard_columns(employees), "email")
+
+
 def _first_of(events: DataFrame, names: tuple[str, ...]) -> Column:
     present = [events[name] for name in names if name in events.columns]
     return present[0] if present else F.lit(None).cast("string")
