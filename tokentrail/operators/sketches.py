@@ -45,9 +45,10 @@ def active_users_between(sketches: DataFrame, first: dt.date, last: dt.date) ->
 
 def active_users_by_period(sketches: DataFrame) -> DataFrame:
     """Events and estimated users and sessions for each ``day``, each ``month`` and ``all`` time."""
-    periods = {"day": F.col("day"), "month": month_of("day"), "all": F.lit(None).cast("date")}
+    periods = {"day": F.col("day"), "month": month_of("day")}
     in_periods = sketches.select("*", stacked(periods).alias("grain", "period_start"))
-    return in_periods.groupBy("grain", "period_start").agg(*_merged_estimates())
+    overall = sketches.agg(F.lit("all"), F.lit(None).cast("date"), *_merged_estimates())
+    return in_periods.groupBy("grain", "period_start").agg(*_merged_estimates()).union(overall)
 
 
 def latency_percentiles(events: DataFrame) -> DataFrame:
