@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tokentrail import schemas
 from tokentrail.functions.aggregates import sum_or_zero
-from tokentrail.functions.numbers import finite
+from tokentrail.functions.numbers import finite, or_zero
 from tokentrail.operators.selections import having, identified_events, with_model_norm
+from tokentrail.sources.tables import files_by_date
 
 # The most rows that a caller may ask of each listing.
 MAX_RECENT_EVENTS = 5000
@@ -57,15 +58,13 @@ def total_cost(events: DataFrame) -> DataFrame:
     """One row: model requests under any product prefix, and their cost to the cent.
 
     Costs are added as decimals, so the cent does not depend on the order of addition. Null and
-    non-finite costs count as 0.
+    non-finite costs count as 0. From 10^22 on, where a double has no cents, doubles are added.
     """
-    cost = finite("cost_usd")
-    exact = cost.try_cast("decimal(28, 16)")
-    too_large = F.when(exact.isNull(), cost)
-    cents = F.round(sum_or_zero(exact), 2).cast("double")
+    cost = or_zero(finite("cost_usd"))
+    exact = cost.try_cast("decimal(38, 16)")
+    cents = F.when(F.count(exact) == F.count("*"), F.round(F.try_sum(exact), 2).cast("double"))
     return events.where(F.col("body").endswith(f".{schemas.REQUEST}")).agg(
-        F.count("*").alias("requests"),
-        F.round(cents + sum_or_zero(too_large), 2).alias("cost_usd"),
+        F.count("*").alias("requests"), F.coalesce(cents, sum_or_zero(cost)).alias("cost_usd")
     )
 
 
@@ -103,9 +102,12 @@ def top_users_by_events(events: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def recent_events(events: DataFrame, limit: int = 100) -> DataFrame:
-    """The newest events, as a feed; ties go to the first id."""
+    """The newest events, as a feed; ties go to the first id.
+
+    Of a table stored by date, only as many of the last dates are read as it takes.
+    """
     _check_limit(limit, MAX_RECENT_EVENTS)
-    feed = events.select("id", "ts", "user_email", "event_name", "total_tokens")
+    feed = _last_dates(events, limit).select("id", "ts", "user_email", "event_name", "total_tokens")
     return ranked(feed, "-ts", "id", limit=limit)
 
 
@@ -115,6 +117,16 @@ def preview_events(events: DataFrame, limit: int = 100, repeatable: bool = False
     return (events.orderBy("id") if repeatable else events).limit(limit)
 
 
+def _last_dates(events: DataFrame, rows: int) -> DataFrame:
+    """The events of the last 1, 2, 4... date folders, once they are enough; else all events."""
+    dates = sorted(filter(None, files_by_date(events, "event_date")), reverse=True)
+    for doublings in range(len(dates).bit_length()):
+        recent = events.where(F.col("event_date") >= dates[2**doublings - 1])
+        if recent.limit(rows).count() == rows:
+            return recent
+    return events
+
+
 def _sort_orders(keys: tuple[str, ...]) -> list[Column]:
     return [F.desc(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in keys]
 

@@ -17,10 +17,17 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
 def has_content(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a file, or a folder that is not empty."""
+    """Whether the path is a file, or a folder with anything in it that Spark would read."""
     system, location = resolve(spark, path)
-    return system.exists(location) and len(system.listStatus(location)) > 0
+    entries = system.listStatus(location) if system.exists(location) else []
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -57,3 +64,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def read_or_create_text(spark: SparkSession, path: str, text: str) -> str:
+    """The content of a small file, which is created with this text if there is none."""
+    if not exists(spark, path):
+        create_text(spark, path, text)
+    return read_text(spark, path)

@@ -37,7 +37,12 @@ class Generation:
 
 def current(spark: SparkSession, path: str) -> Generation | None:
     """The newest published generation of an output, if it has one."""
-    markers = files.find(spark, path, f"{_FOLDERS}/{_MARKERS}")
+    return published(spark, path, _FOLDERS)
+
+
+def published(spark: SparkSession, path: str, pattern: str) -> Generation | None:
+    """Of the folders below the path that match a glob pattern, the last with a description."""
+    markers = files.find(spark, path, f"{pattern}/{_MARKERS}")
     if not markers:
         return None
     description = json.loads(files.read_text(spark, markers[-1]))

@@ -8,8 +8,6 @@ lets a stopped job simply be run again.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tokentrail.functions.aggregates import sum_or_zero
+from tokentrail.sources import files
 from tokentrail.sources.tables import Layout, append_rows, read_table, replace_table
 
 VERSION = "row_version"
@@ -26,22 +25,16 @@ VERSION = "row_version"
 class KeyedTable:
     """A table at ``path`` whose rows are identified by ``keys``; null is a key like any other.
 
-    ``partition_by`` names keys that divide the table into folders. A filter on keys is applied
-    before versions are compared, so it reads only the folders and row groups it needs.
+    A filter on keys is applied before versions are compared, so it reads only the row groups
+    that it needs.
     """
 
     path: str
     keys: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
 
-    def read(
-        self,
-        spark: SparkSession,
-        if_missing: StructType | None = None,
-        dates: Collection[dt.date | None] | None = None,
-    ) -> DataFrame:
-        """The current row of every key. The options are those of ``read_table``."""
-        return self._newest(self._history(spark, if_missing, dates)).drop(VERSION)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(self._history(spark)).drop(VERSION)
 
     def read_with_status(self, spark: SparkSession, version: int) -> DataFrame:
         """The current rows, each ``kept``, ``updated`` or ``inserted`` from this version on.
@@ -63,17 +56,30 @@ class KeyedTable:
     def add(self, increments: DataFrame, version: int) -> int:
         """Add increments, one row per key, to the stored numbers; return the rows changed.
 
-        Versions must rise from one call to the next. A row that already has this version or a
-        later one is left alone, so repeating a call, finished or not, counts nothing twice.
+        A version is applied in full or refused before anything is written. Repeating one,
+        finished or not, counts nothing twice. A new one is refused if a later one is stored
+        already, or if the one before it stopped half-way and has not been repeated.
         """
+        spark = increments.sparkSession
+        history = self._history(spark, increments.schema)
+        latest = history.agg(F.max(VERSION)).first()[0]
+        if latest not in (None, version):
+            if files.exists(spark, self._receipt(version)):
+                return 0
+            if version < latest:
+                raise ValueError(f"{self.path} is at version {latest}; number {version} is too low")
+            if not files.exists(spark, self._receipt(latest)):
+                raise ValueError(f"version {latest} of {self.path} is unfinished; repeat it first")
+
         amounts = [name for name in increments.columns if name not in self.keys]
-        stored = self._newest(self._history(increments.sparkSession, increments.schema))
-        both = stored.unionByName(increments, allowMissingColumns=True)
+        both = self._newest(history).unionByName(increments, allowMissingColumns=True)
         is_due = F.bool_or(F.col(VERSION).isNull()) & (F.count_if(F.col(VERSION) >= version) == 0)
         totals = both.groupBy(*self.keys).agg(
             *[sum_or_zero(name).alias(name) for name in amounts], is_due.alias("_due")
         )
-        return self.upsert(totals.where("_due").drop("_due"), version)
+        changed = self.upsert(totals.where("_due").drop("_due"), version)
+        files.read_or_create_text(spark, self._receipt(version), "")
+        return changed
 
     def compact(self, spark: SparkSession) -> int:
         """Replace the table by its current rows, so that reading stays fast."""
@@ -81,17 +87,15 @@ class KeyedTable:
 
     @property
     def _layout(self) -> Layout:
-        return Layout(self.partition_by, tuple(k for k in self.keys if k not in self.partition_by))
-
-    def _history(
-        self,
-        spark: SparkSession,
-        if_missing: StructType | None = None,
-        dates: Collection[dt.date | None] | None = None,
-    ) -> DataFrame:
+        return Layout(sort_by=self.keys)
+
+    def _receipt(self, version: int) -> str:
+        return f"{self.path}/_added/{version}"
+
+    def _history(self, spark: SparkSession, if_missing: StructType | None = None) -> DataFrame:
         if if_missing is not None:
             if_missing = StructType(list(if_missing)).add(VERSION, LongType())
-        return read_table(spark, self.path, if_missing, dates)
+        return read_table(spark, self.path, if_missing)
 
     def _newest(self, history: DataFrame, **extras: Column) -> DataFrame:
         values = F.struct(*[name for name in history.columns if name not in self.keys])

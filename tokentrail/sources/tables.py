@@ -2,14 +2,21 @@
 
 A table written here records its schema and layout with its generation. Readers therefore
 never merge file footers, even after the schema has grown, and an empty table keeps its columns.
+
+Streams may add to a table while batch jobs do. Each has a folder of its own below the table, in
+which Spark's file sink commits its deliveries, and readers see the rows of all of them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import posixpath
+import re
 import secrets
-from collections.abc import Collection
+import time
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,11 +25,14 @@ from pyspark.sql.types import StructType
 
 from tokentrail.functions.columns import quoted
 from tokentrail.sources import files, generations
-from tokentrail.sources.align import align, grow_schema
+from tokentrail.sources.align import align, grow_schema, union_aligned
 
 # What Spark calls the folder of the rows whose partition column is null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+_STREAM_FOLDER = "stream-{}"
+_DELIVERED_AT = "_delivered_at"
+
 logger = logging.getLogger(__name__)
 
 
@@ -38,35 +48,61 @@ class Layout:
         return (*self.partition_by, *self.sort_by)
 
 
-def read_table(
-    spark: SparkSession,
-    path: str,
-    if_missing: StructType | None = None,
-    dates: Collection[dt.date | None] | None = None,
-) -> DataFrame:
-    """Read a table written here, or any plain Parquet file or folder.
+def read_table(spark: SparkSession, path: str, if_missing: StructType | None = None) -> DataFrame:
+    """Read a table written here, streamed rows included, or any plain Parquet file or folder.
 
     A table that does not exist is an error, unless ``if_missing`` gives the schema of the empty
     table to return in its place. Every other read error is raised.
-
-    For a table written here and divided by a date, ``dates`` picks the folders to read. Unlike a
-    filter, it spares listing the files of all the others, which matters once per delivery.
     """
     generation = generations.current(spark, path)
     if generation is None:
         is_missing = if_missing is not None and not table_exists(spark, path)
         return _no_rows(spark, if_missing) if is_missing else spark.read.parquet(path)
-    schema = StructType.fromJson(generation.description["schema"])
-    folders = [generation.folder] if dates is None else _date_folders(spark, generation, dates)
-    if not folders:
-        return _no_rows(spark, schema)
-    rows = spark.read.schema(schema).option("basePath", generation.folder).parquet(*folders)
-    return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
+    is_current = F.col(_DELIVERED_AT) > generation.description.get("replaced_at", 0)
+    streamed = [
+        _read(spark, part).where(is_current).drop(_DELIVERED_AT) for part in streams(spark, path)
+    ]
+    rows = _read(spark, generation)
+    return union_aligned(rows, *streamed, evolve=True) if streamed else rows
 
 
-def dates_in(rows: DataFrame, name: str) -> list[dt.date | None]:
-    """The distinct values of a date column. The calendar bounds how many are collected."""
-    return [row[0] for row in rows.select(name).distinct().collect()]
+def streams(spark: SparkSession, path: str) -> Iterator[generations.Generation]:
+    """The folders of the streams that add to a table, with their schemas."""
+    for folder in files.find(spark, path, _STREAM_FOLDER.format("*")):
+        if part := generations.published(spark, path, posixpath.basename(folder)):
+            yield part
+
+
+def attach_stream(stream: DataFrame, path: str, name: str, layout: Layout) -> tuple[DataFrame, str]:
+    """Make a stream part of a table; return the rows to write and the folder to write them to.
+
+    A missing table is created with ``layout``.
+    """
+    spark, folder_name = stream.sparkSession, _STREAM_FOLDER.format(name)
+    if generations.current(spark, path) is None:
+        _create(spark, path, stream.schema, layout)
+    # On a stream this is the time of the delivery, which stays the same if that is repeated.
+    stamped = stream.withColumn(_DELIVERED_AT, F.unix_millis(F.current_timestamp()))
+    known = generations.published(spark, path, folder_name)
+    schema = grow_schema(schema_of(known), stamped.schema) if known else stamped.schema
+    if known is None or len(schema) > len(schema_of(known)):
+        generations.describe(spark, f"{path}/{folder_name}", _description(schema, layout))
+    return align(stamped, schema), f"{path}/{folder_name}"
+
+
+def schema_of(part: generations.Generation) -> StructType:
+    """The recorded schema of a table's generation or stream."""
+    return StructType.fromJson(part.description["schema"])
+
+
+def files_by_date(rows: DataFrame, name: str) -> dict[dt.date | None, list[str]]:
+    """The files behind rows that are stored in folders by a date column; none for other rows."""
+    dated = defaultdict(list)
+    for file in sorted(rows.inputFiles()) if name in rows.columns else []:
+        if folder := re.search(f"/{name}=([^/]+)/[^/]+$", file):
+            is_null = folder[1] == _NULL_FOLDER
+            dated[None if is_null else dt.date.fromisoformat(folder[1])].append(file)
+    return dict(dated)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -77,13 +113,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_table(
-    rows: DataFrame, path: str, layout: Layout = Layout(), clustered: bool = False
+    rows: DataFrame, path: str, layout: Layout = Layout(), clustered: bool = False, **notes: object
 ) -> int:
     """Make the rows the table's whole content, and return their number.
 
-    Set ``clustered`` if the rows are already partitioned the way their files should be.
+    That also replaces what streams have delivered so far; their later deliveries are added.
+    Set ``clustered`` if the rows are already partitioned the way their files should be. Any
+    ``notes`` become part of the new generation's description.
     """
-    description = _description(rows.schema, layout)
+    description = _description(rows.schema, layout) | notes
+    description["replaced_at"] = time.time_ns() // 1_000_000
     with generations.replacing(rows.sparkSession, path, description) as folder:
         return _write(rows if clustered else _gather(rows, layout), folder, layout)
 
@@ -97,11 +136,11 @@ def append_rows(rows: DataFrame, path: str, layout: Layout = Layout(), evolve: b
     """
     spark = rows.sparkSession
     generation = generations.current(spark, path) or _create(spark, path, rows.schema, layout)
-    schema = StructType.fromJson(generation.description["schema"])
-    layout = Layout(**generation.description["layout"])
+    schema, layout = schema_of(generation), Layout(**generation.description["layout"])
     if evolve and (grown := grow_schema(schema, rows.schema)) != schema:
         schema = grown
-        generations.describe(spark, generation.folder, _description(schema, layout))
+        description = generation.description | _description(schema, layout)
+        generations.describe(spark, generation.folder, description)
     return _write(_gather(align(rows, schema), layout), generation.folder, layout)
 
 
@@ -109,14 +148,10 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return align(spark.range(0).drop("id").limit(0), schema)
 
 
-def _date_folders(
-    spark: SparkSession, generation: generations.Generation, dates: Collection[dt.date | None]
-) -> list[str]:
-    (column,) = generation.description["layout"]["partition_by"]
-    if not dates:
-        return []
-    names = ",".join(_NULL_FOLDER if date is None else date.isoformat() for date in dates)
-    return files.find(spark, generation.folder, f"{column}={{{names}}}")
+def _read(spark: SparkSession, part: generations.Generation) -> DataFrame:
+    schema = schema_of(part)
+    rows = spark.read.schema(schema).parquet(part.folder)
+    return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
 
 def _description(schema: StructType, layout: Layout) -> dict:

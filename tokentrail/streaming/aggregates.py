@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokentrail.functions.aggregates import fitted_line, sum_or_zero
 from tokentrail.functions.text import canonical_name
 from tokentrail.functions.times import day_of, from_epoch_ms, from_epoch_us, valid_epoch_ms
+from tokentrail.operators.directory import standard_columns
 from tokentrail.operators.selections import having
 from tokentrail.operators.workforce import listings
 from tokentrail.sources.keyed import KeyedTable
@@ -28,10 +29,10 @@ def hourly_usage(
     for them may be dropped. By default every late row counts.
     """
     hours = (
-        _with_event_time(feed, max_lateness)
+        with_event_time(feed, max_lateness)
         .groupBy(F.window("event_time", "1 hour"), canonical_name("model").alias("model"))
         .agg(*usage_totals())
-        .select(_window_start().alias("hour_start"), "model", "events", "tokens")
+        .select(window_start().alias("hour_start"), "model", "events", "tokens")
     )
     return maintain(hours, KeyedTable(path, ("hour_start", "model")), checkpoint)
 
@@ -52,11 +53,11 @@ def rate_limit_alerts(
     if limit < 0 or minutes < 1:
         raise ValueError("limit must be at least 0 and minutes at least 1")
     alerts = (
-        _with_event_time(having(feed, "user_id"), max_lateness)
+        with_event_time(having(feed, "user_id"), max_lateness)
         .groupBy("user_id", F.window("event_time", f"{minutes} minutes", "1 minute"))
         .agg(*usage_totals())
         .where(F.col("events") > limit)
-        .select("user_id", _window_start().alias("window_start"), "events", "tokens")
+        .select("user_id", window_start().alias("window_start"), "events", "tokens")
     )
     return maintain(alerts, KeyedTable(path, ("user_id", "window_start")), checkpoint)
 
@@ -85,7 +86,7 @@ def tokens_by_level(feed: DataFrame, employees: DataFrame, path: str, checkpoint
     the raw stream would send a busy user's rows to one task once the directory is large.
     """
     table = KeyedTable(path, ("day", "level"))
-    levels = listings(employees, "email", "level")
+    levels = listings(standard_columns(employees), "email", "level")
 
     def add(delivery: DataFrame, delivery_no: int) -> None:
         users = delivery.groupBy(
@@ -115,12 +116,14 @@ def usage_totals() -> list[Column]:
     return [F.count("*").alias("events"), sum_or_zero("total_tokens").alias("tokens")]
 
 
-def _with_event_time(feed: DataFrame, max_lateness: str | None) -> DataFrame:
+def with_event_time(feed: DataFrame, max_lateness: str | None) -> DataFrame:
+    """The rows that have an ``event_time``, with a watermark if lateness is limited."""
     # Watermarks need an instant rather than a wall time; windows on it ignore the session zone.
     timed = feed.withColumn("event_time", F.timestamp_millis(valid_epoch_ms("ts")))
     timed = having(timed, "event_time")
     return timed if max_lateness is None else timed.withWatermark("event_time", max_lateness)
 
 
-def _window_start() -> Column:
+def window_start() -> Column:
+    """The start of a group's ``window``, as a UTC wall time."""
     return from_epoch_us(F.unix_micros("window.start"))

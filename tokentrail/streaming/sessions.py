@@ -13,27 +13,41 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokentrail.functions.times import elapsed, floor_time, from_epoch_ms
+from tokentrail.functions.times import elapsed, from_epoch_ms
 from tokentrail.operators.selections import having
 from tokentrail.sources.keyed import KeyedTable
-from tokentrail.streaming.aggregates import usage_totals
+from tokentrail.streaming.aggregates import usage_totals, window_start, with_event_time
 from tokentrail.streaming.job import StreamJob, maintain
 
 
-def user_sessions(feed: DataFrame, path: str, checkpoint: str, gap_minutes: int = 30) -> StreamJob:
-    """Each user's sessions, open ones included. A longer gap than ``gap_minutes`` starts one."""
+def user_sessions(
+    feed: DataFrame,
+    path: str,
+    checkpoint: str,
+    gap_minutes: int = 30,
+    max_lateness: str | None = None,
+) -> StreamJob:
+    """Each user's sessions, open ones included. A longer gap than ``gap_minutes`` starts one.
+
+    With ``max_lateness``, older periods leave the state, and rows for them may be dropped.
+    """
     if gap_minutes < 1:
         raise ValueError(f"gap_minutes must be at least 1, not {gap_minutes}")
     table = KeyedTable(path, ("user_id", "period"))
-    job = maintain(activity_periods(feed, gap_minutes), table, checkpoint)
+    job = maintain(activity_periods(feed, gap_minutes, max_lateness), table, checkpoint)
     return replace(job, result=lambda: join_periods(job.result(), gap_minutes))
 
 
-def activity_periods(feed: DataFrame, gap_minutes: int) -> DataFrame:
+def activity_periods(feed: DataFrame, gap_minutes: int, max_lateness: str | None) -> DataFrame:
     """Per user and fixed ``period``: the first and last event time, events and tokens."""
-    timed = having(feed.withColumn("ts", from_epoch_ms("ts")), "user_id", "ts")
-    periods = timed.groupBy("user_id", floor_time("ts", gap_minutes * 60).alias("period"))
-    return periods.agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), *usage_totals())
+    time = from_epoch_ms("ts")
+    return (
+        with_event_time(having(feed, "user_id"), max_lateness)
+        .groupBy("user_id", F.window("event_time", f"{gap_minutes} minutes"))
+        .agg(F.min(time).alias("start_ts"), F.max(time).alias("end_ts"), *usage_totals())
+        .withColumn("period", window_start())
+        .drop("window")
+    )
 
 
 def join_periods(periods: DataFrame, gap_minutes: int) -> DataFrame:

@@ -11,18 +11,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail import schemas
-from tokentrail.functions.times import day_of, floor_time
-from tokentrail.operators.joins import join_summary
+from tokentrail.functions.times import floor_time
 from tokentrail.operators.selections import having, is_kind
 from tokentrail.sources.keyed import KeyedTable
-from tokentrail.sources.tables import Layout, append_rows, dates_in, read_table
-from tokentrail.streaming.job import StreamJob, maintain, read_once
+from tokentrail.streaming.job import StreamJob, maintain
 
-_PERIOD_KEY = ("day", "session_id", "tool_name", "period")
+_PERIOD_KEY = ("period", "session_id", "tool_name")
 _CALL = ("id", "session_id", "tool_name", "ts")
 
 
@@ -31,44 +29,35 @@ def unanswered_tool_calls(
 ) -> StreamJob:
     """Keep the list of accepted calls that have no result so far.
 
-    The folder ``path`` gets two tables: the result times, and the calls that are or once were
-    open. Both are divided by day, and a delivery reads only the days that it touches.
+    The state has one entry per session, tool and period. Each task merges its own rows first,
+    and a delivery reads and writes only the entries that it touches.
     """
     if wait_seconds < 1:
         raise ValueError(f"wait_seconds must be at least 1, not {wait_seconds}")
-    open_calls = KeyedTable(f"{path}/open_calls", ("day", "id"), partition_by=("day",))
-    results_path = f"{path}/result_times"
-
-    def update(delivery: DataFrame, delivery_no: int) -> None:
-        spark = delivery.sparkSession
-        with read_once(delivery):
-            signals = _in_periods(delivery, wait_seconds)
-            days = dates_in(signals, "day")
-            # Only minima and maxima are taken from this table, so a repeated append does no harm.
-            append_rows(_result_times(signals.where("NOT is_call")), results_path, Layout(("day",)))
-            results = read_table(spark, results_path, dates=days)
-
-            arrived = signals.where("is_call").selectExpr(*_CALL, "day", "period", "false AS open")
-            calls = arrived.unionByName(open_calls.read(spark, arrived.schema, days).where("open"))
-            open_calls.upsert(_changed_calls(calls, results, wait_seconds), delivery_no)
-
-    job = maintain(_calls_and_results(events), open_calls, checkpoint, update)
-    return replace(job, result=lambda: job.result().where("open").select(*_CALL))
-
-
-def _changed_calls(calls: DataFrame, results: DataFrame, wait_seconds: int) -> DataFrame:
-    """The calls that are unanswered but not yet listed as ``open``, or the other way about."""
-    unique = calls.groupBy(*_CALL, "day", "period").agg(F.bool_or("open").alias("was_open"))
-    deadline = F.timestamp_add("SECOND", F.lit(wait_seconds), "ts")
-    answered = (F.col("last_result") >= F.col("ts")) | (F.col("next_result") <= deadline)
-    relevant = results.join(calls.select(*_PERIOD_KEY).distinct(), list(_PERIOD_KEY), "left_semi")
-    return (
-        join_summary(unique, _result_times(relevant), _PERIOD_KEY, "left")
-        .withColumn("open", ~answered.eqNullSafe(True))
-        .where(F.col("open") != F.col("was_open"))
-        .select(*calls.columns)
+    periods = (
+        _in_periods(_calls_and_results(events), wait_seconds)
+        .groupBy(*_PERIOD_KEY)
+        .agg(
+            F.collect_set(F.when(F.col("is_call"), F.struct("id", "ts"))).alias("calls"),
+            F.max("last_result").alias("last_result"),
+            F.min("next_result").alias("next_result"),
+        )
     )
 
+    def is_open(call: Column) -> Column:
+        deadline = F.timestamp_add("SECOND", F.lit(wait_seconds), call["ts"])
+        answered = (F.col("last_result") >= call["ts"]) | (F.col("next_result") <= deadline)
+        return ~answered.eqNullSafe(True)
+
+    open_calls = F.filter("calls", is_open).alias("open_calls")
+    changes = periods.where(F.size("calls") > 0).select(*_PERIOD_KEY, open_calls)
+    job = maintain(changes, KeyedTable(path, _PERIOD_KEY), checkpoint)
+
+    def result() -> DataFrame:
+        return job.result().select("*", F.inline("open_calls")).select(*_CALL)
+
+    return replace(job, result=result)
+
 
 def _calls_and_results(events: DataFrame) -> DataFrame:
     is_call = is_kind(schemas.TOOL_DECISION) & (F.col("decision") == "accept")
@@ -85,14 +74,7 @@ def _in_periods(signals: DataFrame, wait_seconds: int) -> DataFrame:
     period = floor_time(F.timestamp_add("SECOND", -back * wait_seconds, ts), wait_seconds)
     columns = {
         "period": period,
-        "day": day_of(period),
-        "last_result": F.when(back == 0, ts),
+        "last_result": F.when((back == 0) & ~F.col("is_call"), ts),
         "next_result": F.when(back == 1, ts),
     }
     return signals.withColumn("back", F.explode(periods_back)).withColumns(columns)
-
-
-def _result_times(results: DataFrame) -> DataFrame:
-    return results.groupBy(*_PERIOD_KEY).agg(
-        F.max("last_result").alias("last_result"), F.min("next_result").alias("next_result")
-    )
