@@ -1,11 +1,13 @@
 """The log lines in these tests, good and broken, are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.builders import envelope, log_event, write_lines
 from tokentrail import cli
+from tokentrail.forecast.store import load_model
 
 
 @pytest.fixture
@@ -41,6 +43,17 @@ def test_from_files_to_answers(run, tmp_path):
     text = "SELECT DISTINCT id FROM telemetry_events WHERE attr_output_tokens = ?"
     assert run("sql", text, "--parameters", '["4"]', *there) == [{"id": "b"}]
 
+    assert [row["id"] for row in run("list", "recent", "--limit", 3, *there)] == ["a", "a", "b"]
+    (whole_row,) = run("list", "preview", "--limit", 1, *there)
+    assert whole_row["raw_attributes"]["model"] == "m"
+    assert run("list", "users-by-tokens", *there)[0]["tokens"] == 14
+    assert len(run("lookup", "x@y", "2024-03-10", "2024-03-10", *there)) == 4
+    assert run("lookup", "x@y", "2024-03-11", "2024-04-01", *there) == []
+
+    (export,) = run("export", "employees", "--to", tmp_path / "staff-export", *there)
+    (file,) = Path(export["folder"]).glob("*.csv")
+    assert file.read_text() == "email,full_name,practice,level,location\nx@y,,,L2,\n"
+
     run("summarize", *there)
     assert "tokens" in run("tables", *there)[0]["daily_usage"]
 
@@ -58,6 +71,24 @@ def test_train_and_score(run, tiny_dir, tmp_path):
     assert run("predict", 120, "--model-name", "unheard of", *model)[0]["error"] == "unknown_model"
 
 
+def test_the_forest_takes_its_settings(spark, run, tiny_dir, tmp_path):
+    table = ("--table", f"{tiny_dir}/realtime_events.parquet", "--key", "arrival_no")
+    settings = ("--trees", 3, "--max-depth", 2, "--max-bins", 8, "--seed", 7)
+    run("train", *table, "--model", tmp_path, *settings)
+    forest = load_model(spark, str(tmp_path)).forest
+    found = len(forest.trees), forest.getMaxDepth(), forest.getMaxBins(), forest.getSeed()
+    assert found == (3, 2, 8, 7)
+
+
+def test_lateness_can_be_limited_where_a_job_has_windows(spark, capsys, run, tmp_path):
+    write_lines(tmp_path / "inbox" / "a.jsonl", ['{"user_id": "u", "ts": 90000000}'])
+    options = [f"--source={tmp_path}/inbox", f"--to={tmp_path}/out", "--max-lateness=1 day"]
+    run("stream", "hourly-usage", *options, f"--checkpoint={tmp_path}/state")
+    assert '"nextBatchWatermarkMs":3600000' in (tmp_path / "state" / "commits" / "0").read_text()
+    assert cli.main(["stream", "jsonl", *options, f"--checkpoint={tmp_path}/other"], spark) == 1
+    assert "takes no --max-lateness" in capsys.readouterr().err
+
+
 def test_one_stream_feeds_the_next(run, tmp_path):
     def stream(job, source, *options):
         output = ("--to", tmp_path / job, "--checkpoint", tmp_path / "state" / job)

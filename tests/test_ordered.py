@@ -1,13 +1,12 @@
 import itertools
 import random
-from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tokentrail.operators import ordered
 from tokentrail.operators.ordered import Ordering
 
@@ -89,11 +88,8 @@ def test_numbering_has_no_gaps_when_a_third_of_the_rows_are_copies(spark, tiny_s
     assert_same_rows(numbered, zip(keys, itertools.count(1)))
 
 
-def test_ranges_are_even_although_a_third_of_the_keys_are_equal(spark):
-    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
-    ranges = ordered.partition_by_range(
-        spark.range(0, 24_000, 1, 16).select(key.alias("key")), ["key"]
-    )
-    placed = sorted(rows_of(ranges.select(F.spark_partition_id(), "key")))
-    assert [key for _, key in placed] == sorted(key for _, key in placed)
-    assert max(Counter(partition for partition, _ in placed).values()) < 24_000 / 5
+def test_the_cuts_stand_in_the_plan_once_for_each_scan(spark, tiny_slices, setting):
+    setting("spark.sql.shuffle.partitions", 500)
+    numbered = ordered.number_rows(spark.range(5000), [], ["id"], "place")
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[2500]") == plan.count("Range (") == 2

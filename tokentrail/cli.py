@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
@@ -11,12 +13,12 @@ from dataclasses import asdict
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tokentrail import schemas
 from tokentrail.forecast.scoring import score_texts
 from tokentrail.forecast.store import TRAINERS, load_model, train_model
 from tokentrail.jobs import event_table, ingest, summaries
-from tokentrail.operators import reports
+from tokentrail.operators import reports, usage
 from tokentrail.operators.adhoc import select_sql
+from tokentrail.operators.directory import standard_columns
 from tokentrail.operators.pack import to_log_batches
 from tokentrail.plans.catalog import runs
 from tokentrail.session import build_session
@@ -28,7 +30,14 @@ from tokentrail.sources.warehouse import Warehouse
 from tokentrail.streaming import aggregates, feeds, sessions, tool_calls
 from tokentrail.streaming import ingest as stream_ingest
 
-SET_ASIDE_TABLE = "events_without_id"
+LISTINGS = {
+    "recent": usage.recent_events,
+    "preview": usage.preview_events,
+    "users-by-tokens": usage.top_users_by_tokens,
+    "users-by-events": usage.top_users_by_events,
+}
+
+FOREST_SETTINGS = ("trees", "max_depth", "max_bins", "seed")
 
 # Each streaming job, the source it reads, and the option that gives its further input, if any.
 STREAM_JOBS = {
@@ -77,11 +86,12 @@ def _deliver(outcome: Outcome, args: argparse.Namespace) -> None:
     elif args.output:
         print(json.dumps({"folder": exports.export_json(outcome, args.output)}))
     else:
-        records = exports.to_json_records(outcome).take(args.show + 1)
-        for row in records[: args.show]:
+        shown = max(args.show, getattr(args, "limit", None) or 0)
+        records = exports.to_json_records(outcome).take(shown + 1)
+        for row in records[:shown]:
             print(row.record)
-        if len(records) > args.show:
-            print(f"first {args.show} rows shown; --output writes them all", file=sys.stderr)
+        if len(records) > shown:
+            print(f"first {shown} rows shown; --output writes them all", file=sys.stderr)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -93,17 +103,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 def _append(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Append every event of new log files to the event table."""
     warehouse = Warehouse(spark, args.warehouse)
-    batches, quarantined = ingest.receive_logs(args.logs, warehouse)
-    added = event_table.append_batches(batches, warehouse.path(schemas.EVENTS_TABLE), args.evolve)
+    added, quarantined = ingest.append_logs(args.logs, warehouse, args.evolve, args.keys)
     return {"appended": added, "quarantined_lines": quarantined}
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Append only those events of new log files that are not stored yet."""
-    warehouse = Warehouse(spark, args.warehouse)
-    batches, quarantined = ingest.receive_logs(args.logs, warehouse)
-    paths = warehouse.path(schemas.EVENTS_TABLE), warehouse.path(SET_ASIDE_TABLE)
-    return asdict(event_table.merge_batches(batches, *paths)) | {"quarantined_lines": quarantined}
+    report, quarantined = ingest.merge_logs(args.logs, Warehouse(spark, args.warehouse))
+    return asdict(report) | {"quarantined_lines": quarantined}
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -121,10 +128,23 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Compute the dashboard's panels, or one of its named reports."""
     warehouse = Warehouse(spark, args.warehouse)
-    tables = warehouse.events(), warehouse.employees()
     if args.report is None:
-        return reports.dashboard_panels(*tables)
-    return reports.run_report(args.report, *tables)
+        return summaries.dashboard(warehouse)
+    return reports.run_report(args.report, warehouse.events(), warehouse.employees())
+
+
+def _list(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """List the newest events, any whole events, or the top users."""
+    listing = LISTINGS[args.what]
+    return listing(Warehouse(spark, args.warehouse).events(), **_given(args, listing, "limit"))
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Fetch one user's events between two dates, both included."""
+    events = Warehouse(spark, args.warehouse).events()
+    if "event_date" not in events.columns:
+        events = event_table.with_event_date(events)
+    return event_table.lookup_events(events, args.user, args.first, args.last)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -145,7 +165,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Replace the hourly, daily and sketch summaries of the event table."""
     warehouse = Warehouse(spark, args.warehouse)
-    summaries.write_usage_rollups(warehouse.events(), warehouse)
+    summaries.refresh_usage_rollups(warehouse)
     summaries.write_activity_sketches(warehouse.events(), warehouse)
     return {"tables": [*summaries.ROLLUP_TABLES.values(), summaries.SKETCHES_TABLE]}
 
@@ -154,14 +174,16 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Export events as JSON records or as log files, or employees as CSV."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.what == "employees":
-        return {"folder": exports.export_csv(warehouse.employees(), args.to, args.compression)}
+        employees = standard_columns(warehouse.employees())
+        return {"folder": exports.export_csv(employees, args.to, args.compression)}
     render = to_log_batches if args.what == "logs" else exports.to_json_records
     return {"folder": exports.export_lines(render(warehouse.events()), args.to, args.compression)}
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Fit a token forecast on a table and save it."""
-    model = train_model(read_table(spark, args.table), args.model, args.kind, args.key)
+    settings = _given(args, TRAINERS[args.kind], *FOREST_SETTINGS)
+    model = train_model(read_table(spark, args.table), args.model, args.kind, args.key, **settings)
     return {"kind": args.kind, "models": model.codes.count()}
 
 
@@ -181,6 +203,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Run a streaming job over a folder that receives files."""
     build, read_source, option = STREAM_JOBS[args.job]
     arguments = {"path": args.to, "checkpoint": args.checkpoint}
+    arguments |= _given(args, build, "max_lateness", "keys")
     if option is not None:
         if getattr(args, option) is None:
             raise ValueError(f"the {args.job} job needs {_flag(option)}")
@@ -189,12 +212,23 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     if args.result:
         return job.result()
     if args.every is None:
-        return {"rows_per_flush": job.drain()}
+        report = {"rows_per_flush": job.drain()}
+        if job.set_aside and (count := job.set_aside().count()):
+            report["set_aside_so_far"] = count
+        return report
     job.start(args.every)
     spark.streams.awaitAnyTermination()
     return {}
 
 
+def _given(args: argparse.Namespace, function: Callable, *options: str) -> dict:
+    """Those of the options that were given. One that the function does not take is refused."""
+    given = {name: getattr(args, name) for name in options if getattr(args, name) is not None}
+    if unknown := sorted(given.keys() - inspect.signature(function).parameters.keys()):
+        raise ValueError(f"{function.__name__} takes no {', '.join(map(_flag, unknown))}")
+    return given
+
+
 def _flag(option: str) -> str:
     return "--" + option.replace("_", "-")
 
@@ -215,16 +249,19 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add(_ingest, "--logs", "--employees", "--warehouse")
     load.add_argument("--strict", action="store_true", help="fail on bad lines, keep the tables")
-    load.add_argument(
-        "--keys", type=json.loads, help='only these bag keys get columns: {"attr": ["user.id"]}'
-    )
-    add(_append, "--logs", "--warehouse").add_argument(
-        "--evolve", action="store_true", help="add columns for new bag keys"
-    )
+    append = add(_append, "--logs", "--warehouse")
+    append.add_argument("--evolve", action="store_true", help="add columns for new bag keys")
     add(_merge, "--logs", "--warehouse")
     add(_validate, "--logs", "--quarantine")
     add(_tables, "--warehouse")
     add(_dashboard, "--warehouse").add_argument("--report", help=", ".join(reports.REPORTS))
+    listing = add(_list, "--warehouse")
+    listing.add_argument("what", choices=list(LISTINGS))
+    listing.add_argument("--limit", type=int, help="the number of rows")
+    lookup = add(_lookup, "--warehouse")
+    lookup.add_argument("user")
+    for end in ("first", "last"):
+        lookup.add_argument(end, type=dt.date.fromisoformat, help="a date, such as 2024-03-31")
     add(_run, "--warehouse").add_argument("name", nargs="?")
     sql = add(_sql, "--warehouse")
     sql.add_argument("text")
@@ -236,6 +273,8 @@ def _parser() -> argparse.ArgumentParser:
     train = add(_train, "--table", "--model")
     train.add_argument("--kind", choices=list(TRAINERS), default="forest")
     train.add_argument("--key", default="id", help="the column that identifies a row")
+    for setting in FOREST_SETTINGS:
+        train.add_argument(_flag(setting), type=int, help="for a forest")
     add(_score, "--model", "--requests")
     predict = add(_predict, "--model")
     predict.add_argument("prompt_length")
@@ -247,4 +286,9 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument(_flag(option), metavar="PATH")
     stream.add_argument("--result", action="store_true", help="only read the output so far")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--max-lateness", help="forget windows older than this, such as '3 days'")
+    for command in (load, append, stream):
+        command.add_argument(
+            "--keys", type=json.loads, help='the bag keys that get columns: {"attr": ["user.id"]}'
+        )
     return parser

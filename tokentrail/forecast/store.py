@@ -21,11 +21,16 @@ Forecast = LinearForecast | ForestForecast
 TRAINERS = {"forest": fit_forest, "linear": fit_linear}
 
 
-def train_model(events: DataFrame, path: str, kind: str = "forest", key: str = "id") -> Forecast:
-    """Fit a forecast on all labelled rows, save it, and return the saved copy."""
+def train_model(
+    events: DataFrame, path: str, kind: str = "forest", key: str = "id", **settings: int
+) -> Forecast:
+    """Fit a forecast on all labelled rows, save it, and return the saved copy.
+
+    ``settings`` go to the trainer: for a forest, trees, max_depth, max_bins and seed.
+    """
     if kind not in TRAINERS:
         raise ValueError(f"kind must be one of {', '.join(TRAINERS)}, not {kind!r}")
-    save_model(TRAINERS[kind](training_set(events, key)), path)
+    save_model(TRAINERS[kind](training_set(events, key), **settings), path)
     return load_model(events.sparkSession, path)
 
 

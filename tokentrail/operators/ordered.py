@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tokentrail.functions.columns import once
 from tokentrail.operators.joins import join_summary
 from tokentrail.sources.scratch import materialize
 
@@ -42,6 +41,7 @@ MIN_SLICE_ROWS_SETTING = "spark.tokentrail.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 1000
 
 _SLICE = "_slice"
+_IN_CUT_GROUP = "_in_cut_group"
 _TIE_BREAK = "_tie_break"
 _KEY_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -87,13 +87,7 @@ class Ordering:
     heavy_ties: bool = False
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        within: Sequence[str],
-        by: Sequence[str],
-        slices_per_partition: int = SLICES_PER_PARTITION,
-    ) -> Ordering:
+    def of(cls, rows: DataFrame, within: Sequence[str], by: Sequence[str]) -> Ordering:
         """Choose the cuts. This scans the rows' key columns twice, without a shuffle.
 
         The ordering can be applied to any rows with these columns, so plan it before steps
@@ -102,7 +96,7 @@ class Ordering:
         within, by = tuple(within), tuple(by)
         keys = rows.select(*within, *by)
         total = keys.count()
-        slices = _slice_count(keys, total, slices_per_partition)
+        slices = _slice_count(keys, total)
         if slices < 2:
             return cls(within, by)
         sample = _sorted_sample(keys, max(MIN_SAMPLES, slices * SAMPLES_PER_SLICE), total)
@@ -133,7 +127,7 @@ class Ordering:
             return rows.withColumns(self._fold_within(self.within, folds))
         sliced, slice_key = self._with_slice(rows), (*self.within, _SLICE)
         summaries = (
-            sliced.where(self._in_cut_group())
+            sliced.where(_IN_CUT_GROUP)
             .groupBy(*slice_key)
             .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
         )
@@ -153,7 +147,7 @@ class Ordering:
             for name, fold in folds.items()
         }
         joined = join_summary(local, F.broadcast(carries), slice_key, "left")
-        return joined.withColumns(combined).drop(_SLICE, *carried)
+        return joined.withColumns(combined).drop(_SLICE, _IN_CUT_GROUP, *carried)
 
     def previous(self, rows: DataFrame, value: str, names: Sequence[str]) -> DataFrame:
         """Add ``value`` as it was one row earlier, two rows earlier and so on, under ``names``."""
@@ -169,7 +163,7 @@ class Ordering:
         sliced = self._with_slice(rows)
         newest_first = F.slice(F.array(value, *names[:-1]), 1, F.col("_row"))
         tails = (
-            sliced.where(self._in_cut_group())
+            sliced.where(_IN_CUT_GROUP)
             .withColumns(lags | {"_is_last": F.lead(F.col(_SLICE)).over(window).isNull()})
             .where("_is_last")
             .select(*slice_key, F.reverse(newest_first).alias("_tail"))
@@ -183,13 +177,7 @@ class Ordering:
             for name, distance in distances.items()
         }
         joined = join_summary(sliced.withColumns(lags), F.broadcast(carries), slice_key, "left")
-        return joined.withColumns(completed).drop(_SLICE, "_row", "_tail")
-
-    def partition(self, rows: DataFrame) -> DataFrame:
-        """Give each slice a partition of its own."""
-        if self.cuts is None:
-            return rows
-        return self._with_slice(rows).repartitionById(self.cut_count + 1, _SLICE).drop(_SLICE)
+        return joined.withColumns(completed).drop(_SLICE, _IN_CUT_GROUP, "_row", "_tail")
 
     def _fold_within(self, group: Sequence[str], folds: dict[str, Fold]) -> dict[str, Column]:
         return {
@@ -198,56 +186,42 @@ class Ordering:
         }
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice: how many cuts are at or below its key, by binary search."""
-        key, found = F.struct(*self.within, *self.by), F.col(_SLICE)
-        rows = rows.withColumns({"_key": key, _SLICE: F.lit(0)})
-        for power in reversed(range(self.cut_count.bit_length())):
-            further = found + 2**power
-            is_reached = F.get(self.cuts, further - 1) <= F.col("_key")
-            rows = rows.withColumn(_SLICE, F.when(is_reached, further).otherwise(found))
-        return rows.withColumn(_SLICE, once(found)).drop("_key")
-
-    def _in_cut_group(self) -> Column:
-        """Whether a cut at either end of the row's slice lies in the row's own group."""
-        if not self.within:
-            return F.lit(True)
+        """Number each row's slice, and say whether a cut at either end lies in its own group.
 
-        def in_group(cut: Column) -> Column:
-            group = F.struct(*[cut[name].alias(name) for name in self.within])
-            return cut.isNotNull() & (group == F.struct(*self.within))
+        The slice is how many cuts are at or below the row's key, found by binary search. The
+        cuts can run to megabytes, so they are bound to a variable and stand in the plan once.
+        """
+        steps = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
 
-        position = F.col(_SLICE)
-        return in_group(F.get(self.cuts, position - 1)) | in_group(F.get(self.cuts, position))
+        def locate(cuts: Column) -> Column:
+            def advance(found: Column, step: Column) -> Column:
+                is_reached = F.get(cuts, found + step - 1) <= F.col("_key")
+                return F.when(is_reached, found + step).otherwise(found)
 
+            def describe(found: Column) -> Column:
+                is_cut = self._in_group(F.get(cuts, found - 1)) | self._in_group(F.get(cuts, found))
+                return F.struct(found.alias(_SLICE), is_cut.alias(_IN_CUT_GROUP))
 
-def number_rows(rows: DataFrame, within: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 without gaps. Rows equal in ``by`` take adjacent numbers."""
-    rows, ordering = _untied(rows, within, by, SLICES_PER_PARTITION)
-    return ordering.running(rows, **{name: sum_so_far(F.lit(1))}).drop(_TIE_BREAK)
+            return F.aggregate(steps, F.lit(0), advance, describe)
 
+        keyed = rows.withColumn("_key", F.struct(*self.within, *self.by))
+        return keyed.select("*", F.inline(F.transform(F.array(self.cuts), locate))).drop("_key")
 
-def partition_by_range(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each task one range of ``by``, all of about the same size.
-
-    Unlike ``repartitionByRange``, this samples only the key columns instead of computing whole
-    rows twice, and it also spreads rows whose keys are equal.
-    """
-    rows, ordering = _untied(rows, [], by, slices_per_partition=1)
-    return ordering.partition(rows).drop(_TIE_BREAK)
-
+    def _in_group(self, cut: Column) -> Column:
+        if not self.within:
+            return F.lit(True)
+        group = F.struct(*[cut[name].alias(name) for name in self.within])
+        return cut.isNotNull() & (group == F.struct(*self.within))
 
-def _untied(
-    rows: DataFrame, within: Sequence[str], by: Sequence[str], slices_per_partition: int
-) -> tuple[DataFrame, Ordering]:
-    """The rows and their ordering, with a tie-breaker if equal keys would overfill a slice.
 
-    The tie-breaker is arbitrary, so it is written out: a retried task must see the same one.
-    """
-    ordering = Ordering.of(rows, within, by, slices_per_partition)
-    if not ordering.heavy_ties:
-        return rows, ordering
-    rows = materialize(rows.withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
-    return rows, Ordering.of(rows, within, [*by, _TIE_BREAK], slices_per_partition)
+def number_rows(rows: DataFrame, within: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1 without gaps. Rows equal in ``by`` take adjacent numbers."""
+    ordering = Ordering.of(rows, within, by)
+    if ordering.heavy_ties:
+        # The tie-breaker is arbitrary, so it is written out: a retried task must see the same one.
+        rows = materialize(rows.withColumn(_TIE_BREAK, F.monotonically_increasing_id()))
+        ordering = Ordering.of(rows, within, [*by, _TIE_BREAK])
+    return ordering.running(rows, **{name: sum_so_far(F.lit(1))}).drop(_TIE_BREAK)
 
 
 def _frame(group: Sequence[str], by: Sequence[str], scope: str, last_row: int) -> WindowSpec:
@@ -259,9 +233,9 @@ def _frame(group: Sequence[str], by: Sequence[str], scope: str, last_row: int) -
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
-def _slice_count(keys: DataFrame, total: int, per_partition: int) -> int:
+def _slice_count(keys: DataFrame, total: int) -> int:
     smallest = int(keys.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return min(total // smallest, _partitions(keys) * per_partition, MAX_SLICES)
+    return min(total // smallest, _partitions(keys) * SLICES_PER_PARTITION, MAX_SLICES)
 
 
 def _partitions(rows: DataFrame) -> int:

@@ -35,12 +35,15 @@ def run_report(name: str, events: DataFrame, employees: DataFrame) -> DataFrame:
     return report(events, employees)
 
 
-def dashboard_panels(events: DataFrame, employees: DataFrame) -> DataFrame:
-    """The dashboard's main panels in one long table of ``panel``, ``label`` and ``value``."""
+def dashboard_panels(events: DataFrame, employees: DataFrame, daily_usage: DataFrame) -> DataFrame:
+    """The dashboard's main panels in one long table of ``panel``, ``label`` and ``value``.
+
+    ``daily_usage`` is the events' daily rollup, which the daily series is taken from.
+    """
     figures = usage.overview(events, employees)
     panels = {
         "overview": figures.unpivot([], figures.columns, "label", "value"),
-        "events_per_day": timeline.events_per_day(events).select(day_of("ts_day"), "count"),
+        "events_per_day": daily_usage.groupBy(day_of("period_start")).sum("events"),
         "tokens_by_role": workforce.tokens_by_role(events, employees),
         "top_users": usage.top_users_by_events(events).drop("place"),
     }

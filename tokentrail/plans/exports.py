@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tokentrail.jobs.event_table import lookup_events, write_events
 from tokentrail.operators import pack
+from tokentrail.operators.directory import standard_columns
 from tokentrail.operators.selections import identified_events
 from tokentrail.operators.usage import order_result
 from tokentrail.plans import inputs
@@ -62,7 +63,8 @@ def export_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_employees_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the directory as headed CSV, and return the files read back."""
-    employees, path = inputs.employees(spark, data_dir), new_folder(spark, "csv-export")
+    employees = standard_columns(inputs.employees(spark, data_dir))
+    path = new_folder(spark, "csv-export")
     export_csv(employees, path)
     return read_csv_export(spark, path, employees.schema)
 

@@ -20,6 +20,11 @@ def employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).employees()
 
 
+def both_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored events and the stored directory."""
+    return events(spark, data_dir), employees(spark, data_dir)
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived lines of raw log files."""
     return Warehouse(spark, data_dir).table("log_lines")

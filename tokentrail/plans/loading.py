@@ -318,6 +318,21 @@ FROM records
 """
 
 
+def role_tokens_from_directory_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load directory exports whose headers all differ, then sum output tokens per role."""
+    warehouse = inputs.new_warehouse(spark)
+    load_employees(inputs.employee_files(spark, data_dir), warehouse)
+    return workforce.tokens_by_role(inputs.events(spark, data_dir), warehouse.employees())
+
+
+ROLE_TOKENS_FROM_DIRECTORY_FILES_SQL = f"""
+SELECT role, {total("output_tokens")} AS output_tokens
+FROM telemetry_events JOIN ({DETECT_DIRECTORY_COLUMNS_SQL}) ON user_email = email
+WHERE role IS NOT NULL
+GROUP BY role
+"""
+
+
 def _decoded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = flatten.carry_envelope(inputs.log_batches(spark, data_dir))
     return flatten.decode_message(flatten.explode_events(batches))

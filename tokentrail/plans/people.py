@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tokentrail.operators import engagement, identities, segments, workforce
+from tokentrail.operators.reports import run_report
 from tokentrail.plans import inputs
 from tokentrail.plans.sql_parts import FINITE_COST, UNIQUE_EVENTS, total
 
 
 def tokens_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total tokens per seniority level."""
-    return workforce.tokens_by_level(*_both_tables(spark, data_dir))
+    return run_report("tokens_by_level", *inputs.both_tables(spark, data_dir))
 
 
 TOKENS_BY_LEVEL_SQL = f"""
@@ -23,7 +24,7 @@ GROUP BY level
 
 def tokens_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output tokens per employee role."""
-    return workforce.tokens_by_role(*_both_tables(spark, data_dir))
+    return workforce.tokens_by_role(*inputs.both_tables(spark, data_dir))
 
 
 TOKENS_BY_ROLE_SQL = f"""
@@ -36,7 +37,7 @@ GROUP BY practice
 
 def events_with_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of a listed user, with that user's practice, level and location."""
-    return workforce.join_employees(*_both_tables(spark, data_dir)).select(
+    return workforce.join_employees(*inputs.both_tables(spark, data_dir)).select(
         "id", "ts", "user_email", "total_tokens", "practice", "level", "location"
     )
 
@@ -49,7 +50,7 @@ FROM telemetry_events JOIN employees ON user_email = email
 
 def enrich_events_with_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its user's role, including events whose user is not listed."""
-    enriched = workforce.enrich_with_role(*_both_tables(spark, data_dir))
+    enriched = workforce.enrich_with_role(*inputs.both_tables(spark, data_dir))
     return enriched.select("id", "user_email", "output_tokens", "matched", "role")
 
 
@@ -61,7 +62,7 @@ FROM telemetry_events LEFT JOIN employees ON user_email = email
 
 def cost_by_practice_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly chargeback to practices and levels."""
-    return workforce.cost_by_practice_and_level(*_both_tables(spark, data_dir))
+    return workforce.cost_by_practice_and_level(*inputs.both_tables(spark, data_dir))
 
 
 COST_BY_PRACTICE_AND_LEVEL_SQL = f"""
@@ -86,7 +87,7 @@ GROUP BY month, ROLLUP (practice, level)
 
 def adoption_by_practice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each practice and location that has used the assistant."""
-    return workforce.adoption_by_practice(*_both_tables(spark, data_dir))
+    return workforce.adoption_by_practice(*inputs.both_tables(spark, data_dir))
 
 
 ADOPTION_BY_PRACTICE_SQL = """
@@ -103,7 +104,7 @@ FROM (
 
 def users_missing_from_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who match no employee, with a guess at who they are."""
-    return workforce.users_missing_from_directory(*_both_tables(spark, data_dir))
+    return workforce.users_missing_from_directory(*inputs.both_tables(spark, data_dir))
 
 
 USERS_MISSING_FROM_DIRECTORY_SQL = f"""
@@ -118,7 +119,7 @@ GROUP BY user_email
 
 def directory_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """People listed more than once, and by how much they inflate reports by role or level."""
-    return workforce.directory_conflicts(*_both_tables(spark, data_dir))
+    return workforce.directory_conflicts(*inputs.both_tables(spark, data_dir))
 
 
 DIRECTORY_CONFLICTS_SQL = f"""
@@ -221,7 +222,3 @@ FROM reach GROUP BY user_email
 def user_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users clustered into four segments."""
     return segments.user_usage_segments(inputs.events(spark, data_dir))
-
-
-def _both_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.events(spark, data_dir), inputs.employees(spark, data_dir)

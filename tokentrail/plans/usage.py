@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokentrail import schemas
 from tokentrail.operators import timeline, usage
 from tokentrail.operators.adhoc import select_sql
+from tokentrail.operators.reports import run_report
 from tokentrail.plans import inputs
 from tokentrail.plans.sql_parts import FINITE_COST, MODEL_NAME, total
 from tokentrail.sources.warehouse import Warehouse
@@ -59,7 +60,7 @@ WHERE ends_with(body, '.api_request')
 
 def model_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most used models."""
-    return usage.model_usage(inputs.events(spark, data_dir))
+    return run_report("model_usage", *inputs.both_tables(spark, data_dir))
 
 
 MODEL_USAGE_SQL = """
@@ -191,7 +192,7 @@ FROM telemetry_events WHERE ts IS NOT NULL GROUP BY hour_start
 
 def tokens_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series of tokens."""
-    return timeline.tokens_per_day(inputs.events(spark, data_dir))
+    return run_report("tokens_per_day", *inputs.both_tables(spark, data_dir))
 
 
 TOKENS_PER_DAY_SQL = f"""
@@ -212,7 +213,7 @@ SELECT hour(ts)::INTEGER AS hour, count(*) AS events FROM telemetry_events GROUP
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the day, busiest first."""
-    return timeline.peak_hours(inputs.events(spark, data_dir))
+    return run_report("peak_hours", *inputs.both_tables(spark, data_dir))
 
 
 PEAK_HOURS_SQL = f"""
