@@ -18,10 +18,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tokentrail.functions.columns import ColumnOrName
 from tokentrail.llm import arrays, segments, tasks
 from tokentrail.llm.bpe_trie import TrieEncoder
 
@@ -127,31 +128,51 @@ class ByteBpe:
         return pa.array([known.get(n, b"") for n in range(max(known) + 2)], pa.large_binary())
 
 
-def encode_texts(documents: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Add ``ids``, the tokens of every whole ``text``.
+class BpeColumns:
+    """A vocabulary as column functions.
 
-    No token is added, but a special token's string in a text becomes that token. Null counts as
-    empty, which has no tokens. Repeated rows stay, and an existing ``ids`` is replaced.
+    Spark runs nested Arrow functions in one worker, so ids that are only passed on to another
+    such function never travel back to the JVM.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    return tasks.annotate(
-        documents,
-        tasks.whole_text(),
-        lambda texts: {"ids": arrays.to_lists(*shared.value.encode(texts))},
-        "ids array<int>",
-        segments.SLICE_BYTES,
-    )
 
+    def __init__(self, spark: SparkSession, vocabulary: ByteBpe) -> None:
+        tasks.prepare_session(spark)
+        self._shared = spark.sparkContext.broadcast(vocabulary)
 
-def decode_ids(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Add ``decoded``, the text of ``ids`` with special tokens spelled out.
+    def encode(self, text: ColumnOrName) -> Column:
+        """The token ids of each whole text. Null counts as empty, which has no tokens.
 
-    A null list gives the empty text, and null or unknown ids are skipped.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    return tasks.annotate(
-        rows, F.col("ids"), lambda ids: {"decoded": shared.value.decode(ids)}, "decoded string"
-    )
+        No token is added, but a special token's string in a text becomes that token.
+        """
+        shared = self._shared
+
+        def encode(texts: pa.Array) -> pa.Array:
+            parts = (texts[part] for part in tasks.slices(texts, segments.SLICE_BYTES))
+            return pa.concat_arrays([arrays.to_lists(*shared.value.encode(part)) for part in parts])
+
+        return F.arrow_udf(encode, "array<int>")(tasks.whole_text(text))
+
+    def decode(self, ids: ColumnOrName) -> Column:
+        """The text of each list of ids, with special tokens spelled out.
+
+        A null list gives the empty text, and null or unknown ids are skipped.
+        """
+        shared = self._shared
+
+        def decode(lists: pa.Array) -> pa.Array:
+            return pa.array(shared.value.decode(lists), pa.string())
+
+        return F.arrow_udf(decode, "string")(ids)
+
+
+def encode_texts(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """Add or replace ``ids``, the encoded ``text``. All rows and other columns stay."""
+    return rows.withColumn("ids", BpeColumns(rows.sparkSession, vocabulary).encode("text"))
+
+
+def decode_ids(rows: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """Add or replace ``decoded``, the text of ``ids``. All rows and other columns stay."""
+    return rows.withColumn("decoded", BpeColumns(rows.sparkSession, vocabulary).decode("ids"))
 
 
 def _is_plain_byte_bpe(spec: dict) -> bool:

@@ -85,7 +85,7 @@ class _Batch(NamedTuple):
 
 def fit(sample: DataFrame, extract: Extractor, weigh: Weighting, settings: Ftrl) -> SparseWeights:
     """Learn ``label`` (0 to 1) from ``text``. The result does not depend on the partitioning."""
-    tasks.supply_package(sample.sparkSession)
+    tasks.prepare_session(sample.sparkSession)
     count = max(1, math.ceil(sample.count() / settings.shard_rows))
     dealt = sample.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(count)))
     groups = dealt.repartitionById(count, "shard").groupBy("shard")

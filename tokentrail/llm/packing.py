@@ -7,6 +7,7 @@ only the plan made from it is broadcast; the capacity bounds both.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,14 +25,20 @@ CAPACITY = 2048
 
 
 def cut_documents(
-    documents: DataFrame, vocabulary: ByteBpe, end_id: int, capacity: int = CAPACITY
+    documents: DataFrame,
+    vocabulary: ByteBpe,
+    end_id: int,
+    capacity: int = CAPACITY,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Encode every whole ``text``, append ``end_id``, and cut only what exceeds the capacity.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens before it), ``length`` and ``ids``
-    (little-endian unsigned 32-bit). The first piece takes the odd tokens and all later ones are
-    full. A null or empty text is one piece of the end token. Each row is a document of its own,
-    even if its id is null or repeated. Other columns are ignored.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens before it), ``length``, the checksum
+    ``ids_crc32`` and, unless only a layout is wanted, the ``ids`` (little-endian unsigned 32-bit).
+
+    The first piece takes the odd tokens and all later ones are full. A null or empty text is one
+    piece of the end token. Each row is a document of its own, even if its id is null or repeated.
+    Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -43,17 +50,19 @@ def cut_documents(
             document, piece = arrays.owners(pieces), arrays.places(pieces)
             end = (sizes[document] - 1) % capacity + 1 + piece * capacity
             start = np.maximum(end - capacity, 0)
+            contents = arrays.from_bytes(ids.view(np.uint8), 4 * arrays.offsets_of(end - start))
             yield {
                 "doc_id": rows["doc_id"].take(document),
                 "piece": piece,
                 "start": start,
                 "length": end - start,
-                "ids": arrays.from_bytes(ids.view(np.uint8), 4 * arrays.offsets_of(end - start)),
+                "ids_crc32": list(map(zlib.crc32, contents.to_pylist())),
+                "ids": contents,
             }
 
     texts = documents.select("doc_id", tasks.whole_text().alias("text"))
-    columns = "doc_id long, piece int, start long, length long, ids binary"
-    return tasks.map_batches(texts, cut, columns)
+    columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    return tasks.map_batches(texts, cut, f"{columns}, ids binary" if with_ids else columns)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -7,8 +7,11 @@ or the exact part of it, the DuckDB statement stands beside the function.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +58,8 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
 def packing_manifest(corpus: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with the CRC-32 of its tokens in their place."""
     vocabulary = byte_bpe.ByteBpe.load(vocabulary_path(BYTE_VOCABULARY))
-    pieces = packing.cut_documents(corpus, vocabulary, END_OF_DOCUMENT_ID)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = packing.cut_documents(corpus, vocabulary, END_OF_DOCUMENT_ID, with_ids=False)
+    return packing.place_pieces(pieces)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,14 +147,14 @@ FROM scored QUALIFY rank <= 5
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
-    vocabulary = byte_bpe.ByteBpe.load(vocabulary_path(BYTE_VOCABULARY))
-    encoded = byte_bpe.encode_texts(_texts(spark, data_dir), vocabulary)
-    return byte_bpe.decode_ids(encoded, vocabulary).select(
+    codec = byte_bpe.BpeColumns(spark, byte_bpe.ByteBpe.load(vocabulary_path(BYTE_VOCABULARY)))
+    ids = codec.encode("text")
+    digests = documents(spark, data_dir).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.arrow_udf(_describe_ids, "n_tokens long, ids_sha256 string")(ids).alias("ids"),
+        F.arrow_udf(_sha256, "string")(codec.decode(ids)).alias("decoded_sha256"),
     )
+    return digests.select("doc_id", "ids.*", "decoded_sha256")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +170,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents(spark, data_dir).select("doc_id", "text")
+
+
+def _describe_ids(ids: pa.Array) -> pa.Array:
+    listed = pc.binary_join(ids.cast(pa.list_(pa.string())), ",")
+    columns = [pc.list_value_length(ids).cast(pa.int64()), _sha256(listed)]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256"])
+
+
+def _sha256(texts: pa.Array) -> pa.Array:
+    digests = [hashlib.sha256(text).hexdigest() for text in texts.cast(pa.binary()).to_pylist()]
+    return pa.array(digests, pa.string())

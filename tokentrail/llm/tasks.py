@@ -18,16 +18,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tokentrail
+from tokentrail.functions.columns import ColumnOrName
 
 # Small enough for a slice's temporary arrays to stay in the processor's cache.
 SLICE_SIZE = 1 << 19
 
+# An executor holds several copies of each batch outside its heap.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null as the empty text and malformed UTF-8 replaced."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+def whole_text(text: ColumnOrName = "text") -> Column:
+    """The text, with null as the empty text and malformed UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def annotate(
@@ -41,7 +46,7 @@ def annotate(
 
     Only ``source`` travels to Python. Columns of the same names are replaced, all others stay.
     """
-    supply_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -59,7 +64,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]], columns: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields mappings from the ``columns`` (DDL) to values."""
-    supply_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +96,9 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut texts or lists into runs of about ``size`` bytes or items. No value is ever split."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     lengths = measure(values).fill_null(0).to_numpy().astype(np.int64) + 1
-    starts = np.flatnonzero(np.diff(np.cumsum(lengths) // size, prepend=-1)).tolist()
+    count = max(1, round(lengths.sum() / size))
+    numbers = (lengths.cumsum() - lengths) * count // max(1, lengths.sum())
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(values)])
 
 
@@ -102,8 +109,13 @@ def text_slices(
     return (batch[part] for batch in batches for part in slices(batch["text"], size))
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that they need not have it installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Send this library to the executors, once, and ask for small Arrow batches.
+
+    Spark reads the batch size when a query runs, so it stays set, unless the session has its own.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     context, package = spark.sparkContext, Path(tokentrail.__file__).parent
     if context in _supplied_contexts or not package.is_dir():
         return

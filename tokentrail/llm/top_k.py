@@ -58,7 +58,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    tasks.supply_package(queries.sparkSession)
+    tasks.prepare_session(queries.sparkSession)
     # No query can take more than k copies of one row.
     copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
     counted = candidates.groupBy("vec_id", "vector").count()
