@@ -58,8 +58,8 @@ def test_the_cache_computes_each_segment_once_and_survives_overflow():
     asked = []
 
     def lengths(segments):
-        asked.extend(segments)
-        return list(map(len, segments))
+        asked.extend(segments.to_pylist())
+        return pa.array(map(len, segments.to_pylist()), pa.int32())
 
     cache = SegmentCache(pa.int32(), max_bytes=200)
     for words in (["a", "bb", "a"], ["bb", "c"], ["z" * n for n in range(1, 40)], ["zzz", "a"]):

@@ -28,7 +28,8 @@ def test_the_trie_has_nodes_only_for_shared_prefixes():
 
 def test_a_longer_word_may_undo_the_encoding_of_its_prefix():
     encoder = TrieEncoder({"a": 0, "b": 1, "c": 2, "bc": 3, "ab": 4}, ["bc", "ab"])
-    assert encoder.encode(["ab", "abc", "abcab"]) == {"ab": [4], "abc": [0, 3], "abcab": [0, 3, 4]}
+    expected = {"ab": (4,), "abc": (0, 3), "abcab": (0, 3, 4)}
+    assert encoder.encode(expected) == expected
 
 
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))

@@ -11,9 +11,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from functools import lru_cache
 
-_REMEMBERED_STEPS = 1 << 17
+_MAX_REMEMBERED_STEPS = 1_000_000
+_NO_TOKEN = -1
+
+# A token, its length, and for the tokens met before it so far, whether it may follow them.
+_Ending = tuple[int, int, dict[int, bool]]
+
+# All that matters of a prefix: its longest tail that begins some token, the states that further
+# symbols lead to, and the tokens that it ends with, longest first.
+_State = tuple[str, dict, tuple[_Ending, ...]]
 
 # A node maps a symbol to the node below, or straight to the word if only one continues that way.
 # The empty symbol ends a word.
@@ -43,49 +50,65 @@ class TrieEncoder:
         self._origins = {token: (-1, token, token) for token in ids.values()} | {
             ids[a + b]: (rank, ids[a], ids[b]) for rank, (a, b) in enumerate(merges)
         }
-        self._advance = lru_cache(_REMEMBERED_STEPS)(self._advance)
-        self._stay_apart = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
+        self._states: dict[str, _State] = {}
+        self._endings: dict[str, _Ending] = {}
+        self._remembered = 0
 
-    def encode(self, distinct_words: Iterable[str]) -> dict[str, list[int]]:
+    def encode(self, distinct_words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """Each word's token ids."""
-        advance, stay_apart = self._advance, self._stay_apart
+        if self._remembered > _MAX_REMEMBERED_STEPS:
+            self._states, self._endings, self._remembered = {}, {}, 0
         encodings = {}
-        # For each prefix on the current path: its last token and that token's length.
-        path = [(-1, 0)]
-        pending = [(0, "", *edge) for edge in build_trie(distinct_words).items()]
+        # The last token of each prefix on the current path.
+        path: list[_Ending] = [(_NO_TOKEN, 0, {})]
+        pending = [(0, self._state(""), iter(build_trie(distinct_words).items()))]
         while pending:
-            depth, tail, symbols, below = pending.pop()
-            is_word = isinstance(below, str)
-            del path[depth + 1 :]
-            for symbol in below[depth:] if is_word else symbols:
-                depth += 1
-                tail, endings = advance(tail, symbol)
-                for ending in endings:
-                    token, length = ending
-                    if length == depth or stay_apart(path[depth - length][0], token):
-                        break
-                path.append(ending)
-            if is_word:
-                tokens = encodings[below] = []
+            shared, shared_state, edges = pending[-1]
+            for symbols, below in edges:
+                depth, state, is_word = shared, shared_state, isinstance(below, str)
+                del path[depth + 1 :]
+                for symbol in below[depth:] if is_word else symbols:
+                    depth += 1
+                    state = state[1].get(symbol) or self._advance(state, symbol)
+                    for ending in state[2]:
+                        token, length, may_follow = ending
+                        before = path[depth - length][0]
+                        if before not in may_follow:
+                            may_follow[before] = self._stay_apart(before, token)
+                            self._remembered += 1
+                        if may_follow[before]:
+                            break
+                    path.append(ending)
+                if not is_word:
+                    pending.append((depth, state, iter(below.items())))
+                    break
+                tokens = []
                 while depth:
-                    token, length = path[depth]
+                    token, length, _ = path[depth]
                     tokens.append(token)
                     depth -= length
-                tokens.reverse()
+                encodings[below] = tuple(tokens[::-1])
             else:
-                pending += [(depth, tail, symbol, child) for symbol, child in below.items()]
+                pending.pop()
         return encodings
 
-    def _advance(self, tail: str, symbol: str) -> tuple[str, tuple[tuple[int, int], ...]]:
-        """Extend a prefix, of which only the longest ``tail`` that begins some token matters.
-
-        Returns the new tail and the tokens that it ends with, longest first, with their lengths.
-        """
+    def _advance(self, state: _State, symbol: str) -> _State:
+        tail, successors, _ = state
         tail += symbol
         while tail not in self._prefixes:
             tail = tail[1:]
-        suffixes = (tail[start:] for start in range(len(tail)))
-        return tail, tuple((self._ids[end], len(end)) for end in suffixes if end in self._ids)
+        self._remembered += 1
+        return successors.setdefault(symbol, self._state(tail))
+
+    def _state(self, tail: str) -> _State:
+        if tail not in self._states:
+            endings = tuple(
+                self._endings.setdefault(end, (self._ids[end], len(end), {_NO_TOKEN: True}))
+                for start in range(len(tail))
+                if (end := tail[start:]) in self._ids
+            )
+            self._states[tail] = (tail, {}, endings)
+        return self._states[tail]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE, run on the two tokens' text, ends with just these two tokens.

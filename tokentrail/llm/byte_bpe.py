@@ -12,7 +12,7 @@ import re
 import string
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from itertools import chain, count
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,18 +28,25 @@ from tokentrail.llm.bpe_trie import TrieEncoder
 
 # The bytes that a vocabulary file writes as themselves. The others take the code points from 256.
 _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_OF = dict(enumerate(sorted(set(range(256)) - _PRINTABLE_BYTES), 256))
+
+_SPLITTER = ByteLevel(add_prefix_space=False)
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 # The bytes with which the UTF-8 of a white-space character can begin.
 _SPACE_STARTS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
 
 
 class ByteBpe:
-    """A vocabulary. Its lookup tables and caches are built where they are first used."""
+    """A vocabulary, whose tokens' bytes are given as Latin-1 text.
+
+    Its lookup tables and caches are built where they are first used.
+    """
 
     def __init__(
         self, ids: Mapping[str, int], merges: Sequence[Sequence[str]], special: Mapping[str, int]
     ) -> None:
-        self._ids = {token: number for token, number in ids.items() if token not in special}
+        self._ids = ids
         self._merges = merges
         self._special = dict(special)
         longest_first = sorted(special, key=len, reverse=True)
@@ -55,10 +62,12 @@ class ByteBpe:
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         if not _is_plain_byte_bpe(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
-        ids = spec["model"]["vocab"]
-        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        if len(ids.keys() - special.keys()) != 256 + len(merges):
+        listed = spec["model"]["vocab"].items()
+        ids = {token.translate(_BYTE_OF): n for token, n in listed if token not in special}
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+        merges = [(left.translate(_BYTE_OF), right.translate(_BYTE_OF)) for left, right in pairs]
+        if len(ids) != 256 + len(merges):
             raise ValueError(f"in {path}, not every token is a byte or the result of one merge")
         return cls(ids, merges, special)
 
@@ -84,20 +93,29 @@ class ByteBpe:
         texts = arrays.from_bytes(data, token_offsets[offsets])
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
-    def _encode_each(self, parts: list[str]) -> list[list[int]]:
-        split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
-
-        def words_of(part: str) -> list[str]:
-            if part in self._special:
-                return [part]
-            if self._special_pattern.search(part):
-                return [word for run in self._special_pattern.split(part) for word in words_of(run)]
-            return [word for word, _ in split_words(part)]
-
-        words = list(map(words_of, parts))
-        encodings = self._encoder.encode(set(chain.from_iterable(words)) - self._special.keys())
-        encodings.update((token, [number]) for token, number in self._special.items())
-        return [[token for word in part for token in encodings[word]] for part in words]
+    def _encode_each(self, parts: pa.Array) -> pa.Array:
+        """Most segments are one Latin word, and need not be shown to the pre-tokeniser."""
+        is_word = pc.match_substring_regex(parts, _LATIN_WORD)
+        for token in self._special:
+            is_word = pc.and_not(is_word, pc.match_substring(parts, token))
+        plain = [part.encode().decode("latin-1") for part in segments.strings(parts.filter(is_word))]
+        mixed = list(map(self._words_of, segments.strings(parts.filter(pc.invert(is_word)))))
+        words = {*plain, *chain.from_iterable(mixed)} - set(self._special.values())
+        encodings = self._encoder.encode(words) | {n: (n,) for n in self._special.values()}
+        encoded = [encodings[word] for word in plain]
+        encoded += [[token for word in part for token in encodings[word]] for part in mixed]
+        plain_first = pc.array_sort_indices(is_word, order="descending")
+        return pa.array(encoded, pa.list_(pa.int32())).take(pc.sort_indices(plain_first))
+
+    def _words_of(self, part: str) -> list[str | int]:
+        """The bytes of a segment's words as Latin-1 text, with ids for the special tokens."""
+        words = []
+        for run in self._special_pattern.split(part):
+            if run in self._special:
+                words.append(self._special[run])
+            else:
+                words += [word.translate(_BYTE_OF) for word, _ in _SPLITTER.pre_tokenize_str(run)]
+        return words
 
     @cached_property
     def _encoder(self) -> TrieEncoder:
@@ -121,9 +139,7 @@ class ByteBpe:
     @cached_property
     def _spellings(self) -> pa.Array:
         """The bytes of each id, followed by an empty entry for unknown ids."""
-        stand_ins = count(256)
-        byte_of = {chr(b if b in _PRINTABLE_BYTES else next(stand_ins)): b for b in range(256)}
-        known = {number: bytes(map(byte_of.get, token)) for token, number in self._ids.items()}
+        known = {number: token.encode("latin-1") for token, number in self._ids.items()}
         known |= {number: token.encode() for token, number in self._special.items()}
         return pa.array([known.get(n, b"") for n in range(max(known) + 2)], pa.large_binary())
 

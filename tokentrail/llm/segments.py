@@ -41,6 +41,11 @@ def cut(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray) -> tuple[pa.Ar
     return arrays.from_bytes(data, edges), np.searchsorted(edges, offsets)
 
 
+def strings(segments: pa.Array) -> list[str]:
+    """The segments as Python strings, several times faster than ``to_pylist`` gives them."""
+    return segments.to_numpy(zero_copy_only=False).tolist()
+
+
 class SegmentCache:
     """The results of a function of segments, in a bounded amount of memory."""
 
@@ -49,7 +54,7 @@ class SegmentCache:
         self._results = pa.array([], result_type)
         self._max_bytes = max_bytes
 
-    def lookup(self, segments: pa.Array, compute: Callable[[list[str]], list]) -> pa.Array:
+    def lookup(self, segments: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """Each segment's result. ``compute`` is given only the distinct unknown segments."""
         distinct, codes = arrays.factorize(segments)
         matches = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()
@@ -60,8 +65,7 @@ class SegmentCache:
         slots[missing] = len(self._segments) + np.arange(len(missing))
 
         new = distinct.take(missing)
-        strings = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        computed = pa.array(compute(strings), self._results.type)
+        computed = compute(new.cast(pa.large_string()))
         self._segments = pa.concat_arrays([self._segments, new])
         self._results = pa.concat_arrays([self._results, computed])
         results = self._results.take(slots).take(codes)

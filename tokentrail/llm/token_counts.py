@@ -56,8 +56,10 @@ class PieceCounter:
         parts, offsets = segments.cut(data, offsets, self._apart[segments.byte_pairs(data)])
         return arrays.run_sums(self._cache.lookup(parts, self._count_each).to_numpy(), offsets)
 
-    def _count_each(self, parts: list[str]) -> list[int]:
-        return [self._initial_symbols(part) - count_merges(part, self._ranks) for part in parts]
+    def _count_each(self, parts: pa.Array) -> pa.Array:
+        words = segments.strings(parts)
+        counts = [self._initial_symbols(word) - count_merges(word, self._ranks) for word in words]
+        return pa.array(counts, pa.int32())
 
     def _initial_symbols(self, part: str) -> int:
         """One for each character, or for each of its bytes if the vocabulary lacks it."""
