@@ -87,10 +87,18 @@ def test_odd_long_and_hostile_turns_read_back(make):
 
 
 def test_sections_ties_repeats_and_null_keys(make):
-    numbered = [(0, "b"), (0, "a"), (0, "a"), (1, "c"), (2, "d"), (None, "e")]
+    numbered = [(0, "b"), (0, "a"), (0, "a"), (1, "c"), (2000, "d"), (None, "e")]
     rows = [(1, number, "assistant", words) for number, words in numbered]
     turns = chat.with_text_parts(make.frame(PLAIN, [*rows, (None, 0, "user", "f")]))
     sections = read_back(chat.format_conversations(turns, turns_per_row=2)).collect()
-    expected = [(1, 0, 4, "aabc"), (1, 1, 1, "d"), (1, None, 1, "e"), (None, 0, 1, "")]
+    expected = [(1, 0, 2, "aa"), (1, 1, 2, "bc"), (1, 2, 2, "de"), (None, 0, 1, "")]
     assert_same_rows([(i, n, len(said), loss) for i, n, said, loss in sections], expected)
     assert chat.format_conversations(turns.limit(0)).collect() == []
+
+
+def test_a_huge_conversation_of_repeated_turns_is_cut_into_bounded_rows(make, tiny_slices):
+    rows = [(1, 5, "assistant", "x")] * 900 + [(1, 4, "assistant", "a"), (2, 0, "assistant", "b")]
+    turns = chat.with_text_parts(make.frame(PLAIN, rows))
+    sections = sorted(read_back(chat.format_conversations(turns, turns_per_row=100)).collect())
+    assert [len(said) for _, _, said, _ in sections] == [100] * 9 + [1, 1]
+    assert "".join(loss for *_, loss in sections) == "a" + "x" * 900 + "b"

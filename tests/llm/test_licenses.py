@@ -77,7 +77,8 @@ def test_the_query_finds_the_notices_without_python(spark, small_dir, sample_tex
     notices = dict(rows_of(found, "doc_id", "notices"))
     for doc_id, text in sample_texts.items():
         lines = [" ".join(line.lower().split()) for line in text.split("\n")]
-        assert {name for name, line in wordings.items() if line.lower() in lines} <= {*notices[doc_id]}
+        declared = {name for name, line in wordings.items() if line.lower() in lines}
+        assert declared <= set(notices[doc_id])
         assert not notices[doc_id] or "licens" in text.lower() or "reserved" in text.lower()
     assert any(notices.values())
     assert not any(node in executed_plan(found) for node in ("Python", "Pandas", "InArrow"))

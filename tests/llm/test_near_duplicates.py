@@ -90,7 +90,8 @@ def test_half_keys_agree_as_often_as_theory_says():
 
 
 def test_one_row_of_each_group_stays_even_with_odd_ids(corpus):
-    rows = [(5, "a"), (3, "A"), (3, "A"), (7, "c"), (7, "b"), (9, "c"), (None, "a"), (1, None), (2, "")]
+    rows = [(5, "a"), (3, "A"), (3, "A"), (7, "c"), (7, "b"), (9, "c")]
+    rows += [(None, "a"), (1, None), (2, "")]
     documents = corpus([text for _, text in rows], [doc_id for doc_id, _ in rows])
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

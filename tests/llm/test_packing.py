@@ -66,7 +66,9 @@ def test_odd_long_and_repeated_documents_end_up_whole(corpus, vocabulary, librar
     ids = [n % 20 or None for n in range(len(texts))]
     placed = place_pieces(cut_documents(corpus(texts, ids), vocabulary, 0, 64), 64)
     expected = [
-        (i, *piece) for i, text in zip(ids, texts) for piece in pieces_of([*library_ids(text), 0], 64)
+        (i, *piece)
+        for i, text in zip(ids, texts)
+        for piece in pieces_of([*library_ids(text), 0], 64)
     ]
     assert_same_rows(placed["doc_id", "piece", "start", "length", "ids"], expected)
     checked_sizes(placed, 64)

@@ -18,7 +18,8 @@ def example(rng):
     """Toxic through one word, a phrase, or two words with one between; else their parts alone."""
     toxic = rng.random() < 0.3
     insults = ["Nitwit!", "get lost", f"you w{rng.randrange(10**6)} clod"]
-    insert = rng.choice(insults if toxic else ["lost get", "clod you", "you", "get", "lost", "clod"])
+    harmless = ["lost get", "clod you", "you", "get", "lost", "clod"]
+    insert = rng.choice(insults if toxic else harmless)
     return f"{prose(rng, rng.randrange(40))} {insert} {prose(rng, rng.randrange(40))}", int(toxic)
 
 

@@ -98,7 +98,8 @@ class ByteBpe:
         is_word = pc.match_substring_regex(parts, _LATIN_WORD)
         for token in self._special:
             is_word = pc.and_not(is_word, pc.match_substring(parts, token))
-        plain = [part.encode().decode("latin-1") for part in segments.strings(parts.filter(is_word))]
+        latin_words = segments.strings(parts.filter(is_word))
+        plain = [word.encode().decode("latin-1") for word in latin_words]
         mixed = list(map(self._words_of, segments.strings(parts.filter(pc.invert(is_word)))))
         words = {*plain, *chain.from_iterable(mixed)} - set(self._special.values())
         encodings = self._encoder.encode(words) | {n: (n,) for n in self._special.values()}

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentrail.functions.columns import once
+from tokentrail.operators.ordered import number_rows
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 TRAINED_ROLE = "assistant"
@@ -158,20 +159,26 @@ def format_conversations(
     0 and ``length`` in code points, one for each assistant content), its ``attachments`` in the
     order of their placeholders, and ``attachment_tokens``, the sum of their expanded sizes.
 
-    A section holds ``turns_per_row`` consecutive turn numbers, so a long conversation is spread
-    over rows and tasks. Turns without a number are in the null section, which comes last. Equal
-    numbers are ordered by role and content. Repeated rows each count, rows without ``conv_id``
-    form one conversation, and other columns are ignored.
+    A conversation of more than ``turns_per_row`` turns goes on in further sections, so no row
+    or task grows with it. Turns are ordered by ``turn``, null last; ties go by role, opening
+    words and a hash. Repeated rows each count, rows without ``conv_id`` form one conversation,
+    and other columns are ignored.
     """
-    rows = format_turns(turns, flattener).withColumns(
+    order = {
+        "unnumbered": F.col("turn").isNull(),
+        "turn": F.col("turn"),
+        "opening": F.left(F.concat_ws("\n", "role", "content"), F.lit(80)),
+        "fingerprint": F.xxhash64("role", "content", "attachments"),
+    }
+    rows = format_turns(turns, flattener).withColumns(order)
+    rows = number_rows(rows, ["conv_id"], list(order), "position").withColumns(
         {
-            "section": F.floor(F.col("turn") / turns_per_row),
+            "section": F.floor((F.col("position") - 1) / turns_per_row),
             "header": F.concat(F.lit(TURN), "role", F.lit(SAYS)),
             "length": F.length("content").cast("long"),
         }
     )
-    order = ["turn", "role", "content", "attachments"]
-    so_far = Window.partitionBy("conv_id", "section").orderBy(*order)
+    so_far = Window.partitionBy("conv_id", "section").orderBy("position")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.length("header") + F.col("length") + len(END)).over(so_far) - len(END)
     turn = F.struct(
@@ -206,8 +213,8 @@ def parse_turns(formatted: Column) -> Column:
 
 def loss_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, unescaped and in order, with nothing between."""
-    masked = F.transform(spans, lambda s: unescape(F.substr(formatted, s["start"] + 1, s["length"])))
-    return F.array_join(masked, "")
+    masked = F.transform(spans, lambda span: F.substr(formatted, span["start"] + 1, span["length"]))
+    return F.array_join(F.transform(masked, unescape), "")
 
 
 def _units(size: Column) -> Column:

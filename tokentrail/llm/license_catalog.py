@@ -137,7 +137,8 @@ def builtin_catalog(spark: SparkSession) -> DataFrame:
         titles = ["", *(article + name for name in NAMES[license_id] for article in ("", "The "))]
         rows += [(license_id, f"{title}\n{text}") for title in titles]
     for license_id, names in NAMES.items():
-        rows += [(license_id, form.format(n)) for n in (license_id, *names) for form in NOTICE_FORMS]
+        for name in (license_id, *names):
+            rows += [(license_id, form.format(name)) for form in NOTICE_FORMS]
     return small_frame(spark, rows, "license_id string, text string")
 
 

@@ -59,7 +59,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 
 def set_digests(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Sixteen bytes per set, equal for equal sets."""
-    sums = [arrays.run_sums(values, offsets, np.uint64) for values in (shingles, arrays.mix(shingles))]
+    sums = [arrays.run_sums(x, offsets, np.uint64) for x in (shingles, arrays.mix(shingles))]
     return arrays.from_bytes(np.column_stack(sums).tobytes(), 16 * np.arange(len(offsets)))
 
 

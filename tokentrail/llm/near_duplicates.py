@@ -44,7 +44,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
         sketches = work.materialize(_sketches(texts, similarity))
         usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         firsts = usable.groupBy("digest").agg(F.min("doc_id").alias("b"))
-        equal = join_summary(usable.select("digest", F.col("doc_id").alias("a")), firsts, ["digest"])
+        equal = join_summary(usable.withColumnRenamed("doc_id", "a"), firsts, ["digest"])
 
         members = _bucket_members(usable, work)
         bucketed = work.materialize(members.select("doc_id").distinct())
@@ -206,7 +206,8 @@ def _settle(
             F.max(F.struct("count", "component"))["component"].alias("largest"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
-        contested = work.materialize(join_summary(placed, lists.where("outsiders > 0"), ["shingle"]))
+        contested = join_summary(placed, lists.where("outsiders > 0"), ["shingle"])
+        contested = work.materialize(contested)
         is_outsider = F.col("component") != F.col("largest")
         seeks = is_outsider & (_lot() * F.col("outsiders") < seekers_per_list)
         pairs = _partners(contested.where(seeks), contested)

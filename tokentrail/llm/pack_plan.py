@@ -93,7 +93,7 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Put each piece, longest first, where it leaves the least room; equal sequences move as one."""
+    """Put each piece, longest first, where it leaves the least room. Equal sequences go as one."""
     by_room: list[tuple[int, Pattern]] = [(capacity, Pattern((), sum(histogram.values())))]
     for length, left in sorted(histogram.items(), reverse=True):
         while left:

@@ -94,7 +94,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids`` joined, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its ``ids`` joined, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.dropna(subset="sequence_id").groupBy("sequence_id")
     return sequences.agg(in_order.alias("pieces")).select(

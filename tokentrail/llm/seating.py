@@ -72,7 +72,7 @@ class PitmanYor:
         # for its log-odds.
         odds = np.zeros(len(others))
         for step in 32 / 2 ** np.arange(48):
-            implied = np.log(rates) + (1 - discount) * np.logaddexp(0, odds) - np.logaddexp(0, -odds)
+            implied = np.log(rates) + odds - discount * np.logaddexp(0, odds)
             odds += np.where(implied < np.log(others), step, -step)
         mean = -rates * np.expm1(-discount * np.logaddexp(0, odds)) / discount
         shortfall = others / (1 + (1 - discount) * np.exp(odds))

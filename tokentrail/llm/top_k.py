@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokentrail.llm import arrays, tasks
+from tokentrail.llm import tasks
 from tokentrail.sources.scratch import Workspace, materialize
 
 # Below this squared norm, the difference of any two scores fits into 64 bits.
@@ -94,7 +94,7 @@ class _Grid:
     def of(cls, queries: DataFrame, candidates: DataFrame, block_rows: int) -> _Grid:
         blocks, bound = [], 1.0
         for side in (queries, candidates):
-            rows, squared_norm = side.agg(F.count("*"), F.max(_squared_norm(F.col("vector")))).first()
+            rows, squared_norm = side.agg(F.count("*"), F.max(_squared_norm(side.vector))).first()
             blocks.append(max(1, math.ceil(rows / block_rows)))
             bound *= math.sqrt(squared_norm or 0)
         return cls(queries, candidates, *blocks, math.ceil(bound * 1.001) + 1)
@@ -130,7 +130,7 @@ class _Grid:
 
 
 def _narrowed(grid: _Grid, ranges: DataFrame, shift: int, bins: int) -> DataFrame:
-    """Per query, the ``low`` end of the bin with its k-th score, and the rows ``needed`` from it."""
+    """Per query, the ``low`` end of its k-th score's bin, and the rows ``needed`` from it."""
 
     def histograms(queries: pa.Table, scores: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, ...]:
         low, needed = queries["low"].to_numpy(), queries["needed"].to_numpy()
@@ -147,9 +147,10 @@ def _narrowed(grid: _Grid, ranges: DataFrame, shift: int, bins: int) -> DataFram
 
     counts = grid.scan(ranges, histograms, "query_id", "needed", "low", "rows")
     totals = counts.groupBy("query_id", "needed", "low").agg(F.sum("rows").alias("rows"))
-    above = F.sum("rows").over(Window.partitionBy("query_id").orderBy(F.desc("low"))) - F.col("rows")
+    highest_first = Window.partitionBy("query_id").orderBy(F.desc("low"))
+    above = F.sum("rows").over(highest_first) - F.col("rows")
     reached = totals.withColumn("needed", F.col("needed") - above).where("needed > 0")
-    return reached.groupBy("query_id").agg(F.min("low").alias("low"), F.min("needed").alias("needed"))
+    return reached.groupBy("query_id").agg(*[F.min(name).alias(name) for name in ("low", "needed")])
 
 
 def _survivors(queries: pa.Table, scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
