@@ -11,6 +11,7 @@ the context of its first token.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tokentrail.llm import arrays, tasks
@@ -33,43 +34,54 @@ MAX_SPREAD_WORDS = 1 << 16
 MAX_CROWDED_BLOCKS = 1 << 16
 
 _SPREAD_WORDS_PER_ROW = 16
-_BUFFERED_TOKENS = 2_500_000
+
+# A waiting token takes 16 bytes. The arrays of one part take as much as some tokens more.
+_BUFFERED_TOKENS = 6_500_000
+_PART_OVERHEAD_TOKENS = 50
 
 
 class Tokens(NamedTuple):
-    """Tokens with their contexts. ``owner`` points into the columns of ``documents``.
+    """Tokens with their contexts, followed by one entry for each document that they are from.
 
-    Its three rows are a document's id, the hash of its text, and whether to learn from it.
+    A document has ``sizes`` consecutive tokens, and is known by its ``key`` and ``digest``.
     """
 
     context: np.ndarray
     word: np.ndarray
-    owner: np.ndarray
-    documents: np.ndarray
+    sizes: np.ndarray
+    key: np.ndarray
+    digest: np.ndarray
+    learn: np.ndarray
+
+    def divided(self, targets: np.ndarray) -> Iterator[tuple[int, Tokens]]:
+        """Each distinct target with its tokens, still in order."""
+        order = np.argsort(targets.astype(np.min_scalar_type(targets.max())), kind="stable")
+        targets, owners = targets[order], arrays.owners(arrays.offsets_of(self.sizes))[order]
+        starts, runs = arrays.run_starts(targets), arrays.run_starts(targets, owners)
+        per_token = self.context[order], self.word[order]
+        per_run = np.diff(runs, append=len(order)), *(column[owners[runs]] for column in self[3:])
+        parts = zip(
+            *(np.split(column, starts[1:]) for column in per_token),
+            *(np.split(column, np.searchsorted(runs, starts[1:])) for column in per_run),
+        )
+        return zip(targets[starts].tolist(), map(Tokens._make, parts))
 
     def packed(self) -> bytes:
         """All tokens in order, with each distinct word spelled out once."""
-        firsts = arrays.run_starts(self.owner)
-        return pack(
-            *arrays.factorize(self.context),
-            *arrays.factorize(self.word),
-            np.diff(firsts, append=len(self.owner)),
-            *self.documents[:, self.owner[firsts]],
-        )
+        return pack(*_by_frequency(self.context), *_by_frequency(self.word), *self[2:])
 
     @classmethod
     def unpacked(cls, message: bytes) -> Tokens:
         """The inverse of :meth:`packed`."""
-        contexts, context, words, word, sizes, *documents = unpack(message)
-        owner = arrays.owners(arrays.offsets_of(sizes)).astype(np.int32)
-        return cls(contexts[context], words[word], owner, np.array(documents))
+        contexts, context, words, word, *documents = unpack(message)
+        return cls(contexts[context], words[word], *documents)
 
     def counted(self) -> bytes:
         """The distinct pairs to learn from with their counts, and the words of all other pairs."""
-        (contexts, context), (words, word) = map(arrays.factorize, (self.context, self.word))
-        learnt = self.documents[2, self.owner] > 0
+        (contexts, context), (words, word) = map(_by_frequency, (self.context, self.word))
+        learnt = np.repeat(self.learn > 0, self.sizes)
         keys, counts = np.unique((context * len(words) + word)[learnt], return_counts=True)
-        return Pairs(contexts, words, *np.divmod(keys, len(words)), counts).packed()
+        return Pairs.of(contexts, words, keys, counts).packed()
 
 
 class Pairs(NamedTuple):
@@ -81,40 +93,56 @@ class Pairs(NamedTuple):
     word: np.ndarray
     customers: np.ndarray
 
+    @classmethod
+    def of(
+        cls, contexts: np.ndarray, words: np.ndarray, keys: np.ndarray, counts: np.ndarray
+    ) -> Pairs:
+        """The pairs that have these :meth:`keys`."""
+        context, word = (keys // len(words)).astype(np.int32), (keys % len(words)).astype(np.int32)
+        return cls(contexts, words, context, word, counts)
+
+    def keys(self) -> np.ndarray:
+        """Each pair as one number."""
+        return self.context * np.int64(len(self.words)) + self.word
+
     def packed(self) -> bytes:
         """The pairs as one binary value."""
-        return pack(*self._replace(context=np.diff(self.context, prepend=0)))
+        return pack(*self._replace(context=np.diff(self.context, prepend=np.int32(0))))
 
     @classmethod
     def unpacked(cls, message: bytes) -> Pairs:
         """The inverse of :meth:`packed`."""
-        steps = cls(*unpack(message))
-        return steps._replace(context=steps.context.cumsum())
+        contexts, words, steps, word, counts = unpack(message)
+        return cls(contexts, words, steps.cumsum(dtype=np.int32), word.astype(np.int32), counts)
 
     @classmethod
     def merged(cls, messages: pa.ChunkedArray) -> Pairs:
         """The sum of packed pairs. Its ``contexts`` and ``words`` are sorted."""
-        listed = zip(*(cls.unpacked(message.as_py())[:2] for message in messages))
-        contexts, words = (arrays.sorted_distinct(np.concatenate(lists)) for lists in listed)
-        keys, counts = [], []
+        contexts, words = (
+            arrays.sorted_distinct(np.concatenate(lists))
+            for lists in zip(*(unpack(message.as_py())[:2] for message in messages))
+        )
+        keys, repeated = [], []
         for part in (cls.unpacked(message.as_py()) for message in messages):
             context = np.searchsorted(contexts, part.contexts)[part.context]
             keys.append(context * len(words) + np.searchsorted(words, part.words)[part.word])
-            counts.append(part.customers.astype(np.int32))
-        keys, counts = np.concatenate(keys), np.concatenate(counts)
-        counts = counts[np.argsort(keys)]
+            repeated.append((keys[-1][part.customers > 1], part.customers[part.customers > 1]))
+        # Most counts are 1, so the keys are sorted alone and the other counts added afterwards.
+        keys = np.concatenate(keys)
         keys.sort()
         firsts = arrays.run_starts(keys)
-        counts = arrays.run_sums(counts, np.append(firsts, len(keys)))
-        return cls(contexts, words, *np.divmod(keys[firsts], len(words)), counts)
+        counts, keys = np.diff(firsts, append=len(keys)), keys[firsts]
+        for some_keys, their_counts in repeated:
+            counts[np.searchsorted(keys, some_keys)] += their_counts - 1
+        return cls.of(contexts, words, keys, counts)
 
 
 @dataclass(frozen=True)
 class Grid:
     """A square of blocks, fitted to the ``key``, ``digest``, ``learn`` and ``text`` of a corpus.
 
-    The tokens of a ``crowded`` block are divided by document among as many ``replicas`` of it.
-    Replica ``r`` of block ``b`` has the number ``b + r * side ** 2``.
+    The tokens of a ``crowded`` block are divided by document among as many ``replicas`` of it,
+    which are numbered on from the last block.
     """
 
     side: int
@@ -160,7 +188,13 @@ class Grid:
             )
 
         messages = self.deal(texts, Tokens.counted)
-        return messages.groupBy("block").applyInArrow(merge, messages.schema)
+        return self.by_block(messages).applyInArrow(merge, messages.schema)
+
+    def by_block(self, rows: DataFrame, name: str = "block") -> GroupedData:
+        """Group rows by block. Blocks are few and large, so they are dealt out in turn."""
+        most = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = self.side**2 + int(self.replicas.sum())
+        return rows.repartitionById(min(blocks, most), name).groupBy(name)
 
     def deal(self, texts: DataFrame, encode: Callable[[Tokens], bytes]) -> DataFrame:
         """Rows of ``block``, ``tokens`` and the ``message`` that ``encode`` makes of them.
@@ -168,19 +202,12 @@ class Grid:
         With very many blocks a task has too few tokens for each to be worth a message. They
         then travel to their row first, and from there to their block.
         """
-        columns = "block long, tokens long, message binary"
+        columns = "block int, tokens long, message binary"
 
         def send(stream: Iterable[Tokens], write: Callable, blocks_at_once: int) -> Iterator[dict]:
-            for tokens, blocks in _buffered(stream, self._blocks_of):
-                blocks //= blocks_at_once
-                order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max())), kind="stable")
-                for chosen in np.split(order, arrays.run_starts(blocks[order])[1:]):
-                    part = Tokens(*(column[chosen] for column in tokens[:3]), tokens.documents)
-                    yield {
-                        "block": blocks[chosen[:1]],
-                        "tokens": [len(chosen)],
-                        "message": [write(part)],
-                    }
+            divided = (part.divided(self._blocks_of(part) // blocks_at_once) for part in stream)
+            for block, tokens in _gathered(divided):
+                yield {"block": [block], "tokens": [len(tokens.word)], "message": [write(tokens)]}
 
         if self.side**2 <= self.max_fan_out:
             return tasks.map_batches(texts, lambda rows: send(_tokenize(rows), encode, 1), columns)
@@ -198,13 +225,15 @@ class Grid:
         return replace(self, crowded=crowded, replicas=tokens // block_tokens)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Address a copy of each row to every replica of its ``block``."""
-        listed = list(zip(self.crowded.tolist(), self.replicas.tolist()))
-        replicas = small_frame(rows.sparkSession, listed, "block long, replicas long")
-        last = F.col("block") + (F.coalesce("replicas", F.lit(1)) - 1) * self.side**2
-        every = F.explode(F.sequence("block", last, F.lit(self.side**2)))
+        """Copy each row for every ``replica`` of its block. An uncrowded block is its own."""
+        listed = np.column_stack([self.crowded, self._first_replicas(), self.replicas]).tolist()
+        replicas = small_frame(rows.sparkSession, listed, "block int, first int, count int")
+        every = F.expr("explode(coalesce(sequence(first, first + count - 1), array(block)))")
         joined = rows.join(F.broadcast(replicas), "block", "left")
-        return joined.withColumn("block", every).drop("replicas")
+        return joined.select(*rows.columns, every.alias("replica"))
+
+    def _first_replicas(self) -> np.ndarray:
+        return self.side**2 + arrays.offsets_of(self.replicas)[:-1]
 
     def _blocks_of(self, tokens: Tokens) -> np.ndarray:
         lots = arrays.mix(arrays.mix(tokens.context) + tokens.word.view(np.uint64)).view(np.int64)
@@ -214,8 +243,8 @@ class Grid:
             deciding = np.where(is_spread.to_numpy(zero_copy_only=False), lot, words)
             blocks = blocks * self.side + self.shard_of(deciding) // self.side
         moved, slots = arrays.find(self.crowded, blocks)
-        document_lots = (tokens.documents[0] ^ tokens.documents[1])[tokens.owner[moved]]
-        blocks[moved] += document_lots % self.replicas[slots] * self.side**2
+        document_lots = np.repeat(tokens.key ^ tokens.digest, tokens.sizes)[moved]
+        blocks[moved] = self._first_replicas()[slots] + document_lots % self.replicas[slots]
         return blocks
 
 
@@ -223,31 +252,37 @@ def _tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
     for rows in tasks.text_slices(batches):
         words = Words.of(pc.ascii_lower(rows["text"]))
         tokens = np.insert(words.hashes().view(np.int64), words.offsets[1:], END)
-        owner = arrays.owners(words.offsets + np.arange(len(words.offsets))).astype(np.int32)
-        documents = np.array([rows[name].to_numpy() for name in ("key", "digest", "learn")])
-        yield Tokens(np.roll(tokens, 1), tokens, owner, documents)
+        documents = (rows[name].to_numpy() for name in ("key", "digest", "learn"))
+        yield Tokens(np.roll(tokens, 1), tokens, np.diff(words.offsets) + 1, *documents)
 
 
 def _received(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
     return (Tokens.unpacked(message.as_py()) for rows in batches for message in rows["message"])
 
 
-def _buffered(
-    stream: Iterable[Tokens], blocks_of: Callable[[Tokens], np.ndarray]
-) -> Iterator[tuple[Tokens, np.ndarray]]:
-    """Join slices of tokens until there are enough for large messages; also give their blocks."""
-    stream = iter(stream)
-    while True:
-        columns, size, documents = [[], [], [], [], []], 0, 0
-        for part in stream:
-            renumbered = part._replace(owner=part.owner + documents)
-            for column, values in zip(columns, (*renumbered, blocks_of(part))):
-                column.append(values)
-            size, documents = size + len(part.word), documents + part.documents.shape[1]
-            if size >= _BUFFERED_TOKENS:
-                break
-        if not size:
-            return
-        for number in range(len(columns)):
-            columns[number] = np.concatenate(columns[number], axis=-1)
-        yield Tokens(*columns[:4]), columns[4]
+def _gathered(stream: Iterable[Iterable[tuple[int, Tokens]]]) -> Iterator[tuple[int, Tokens]]:
+    """Hold divided slices back until there are enough tokens for large messages."""
+    waiting, size = defaultdict(list), 0
+
+    def flush() -> Iterator[tuple[int, Tokens]]:
+        while waiting:
+            target, parts = waiting.popitem()
+            yield target, Tokens(*map(np.concatenate, zip(*parts)))
+
+    for divided in stream:
+        for target, part in divided:
+            waiting[target].append(part)
+            size += len(part.word) + 2 * len(part.sizes) + _PART_OVERHEAD_TOKENS
+        if size >= _BUFFERED_TOKENS:
+            yield from flush()
+            size = 0
+    yield from flush()
+
+
+def _by_frequency(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and each value's position there. Frequent ones get small positions."""
+    distinct, positions = arrays.factorize(values)
+    order = np.argsort(~np.minimum(np.bincount(positions), 255).astype(np.uint8), kind="stable")
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    return distinct.to_numpy()[order], ranks[positions]

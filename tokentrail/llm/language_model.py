@@ -34,7 +34,7 @@ from tokentrail.sources.scratch import Workspace, materialize
 # What a row addressed to a block is about: its contexts, its words, or its pairs.
 _CONTEXTS, _WORDS, _PAIRS = range(3)
 
-_ADDRESSED = "block long, sweep long, topic long, shard long, message binary"
+_ADDRESSED = "block int, sweep long, topic long, shard long, message binary"
 _SUMS = "key long, digest long, copies long, n_tokens long, n_known long, base double, log double"
 
 
@@ -114,9 +114,9 @@ def score_documents(
             blocks = blocks.union(state.select(blocks.columns))
 
         grid = grid.with_replicas(counted, model.block_tokens)
-        tokens = grid.deal(texts, Tokens.packed).groupBy("block")
+        tokens = grid.by_block(grid.deal(texts, Tokens.packed))
         parts = tasks.map_cogroups(
-            tokens.cogroup(grid.replicate(blocks).groupBy("block")),
+            tokens.cogroup(grid.by_block(grid.replicate(blocks), "replica")),
             lambda messages, known: _score_block(messages, known, model, grid, totals),
             _SUMS,
         )
@@ -137,7 +137,7 @@ class _Sweep:
 
     def run(self, known: DataFrame) -> DataFrame:
         """From the blocks' pairs and last word states to their next ones, with the totals."""
-        reports = tasks.map_groups(known.groupBy("block"), self._report, _ADDRESSED)
+        reports = tasks.map_groups(self.grid.by_block(known), self._report, _ADDRESSED)
         columns = ", ".join([_ADDRESSED, *(f"{name} long" for name in _Totals._fields)])
         return tasks.map_groups(reports.groupBy("topic", "shard"), self._answer, columns)
 
@@ -147,9 +147,11 @@ class _Sweep:
             return np.rint(pairs.customers**self.model.contexts.discount).astype(np.int64)
         contexts, words = _word_states(known, self.number - 1)
         in_parent = words.weight / (self.model.parent.strength + self.before.customers)
-        rates = contexts.weight[pairs.context] * in_parent[pairs.word]
-        block = known["block"][0].as_py() % self.grid.side**2
-        return self.model.contexts.draw_tables(pairs.customers, rates, self._rng(_PAIRS, block))
+        repeated, tables = pairs.customers > 1, np.ones_like(pairs.customers)
+        rates = contexts.weight[pairs.context[repeated]] * in_parent[pairs.word[repeated]]
+        rng = self._rng(_PAIRS, known["block"][0].as_py())
+        tables[repeated] = self.model.contexts.draw_tables(pairs.customers[repeated], rates, rng)
+        return tables
 
     def _report(self, known: pa.Table) -> Iterator[dict]:
         """Reseat a block, and tell each shard what its words have in the block."""
@@ -239,7 +241,7 @@ def _score_block(
         backoffs.append((to_parent, seated + unseated))
     unigram = (words.customers + 0.5) / (total.tokens + 0.5 * (total.vocabulary + 1))
     base = arrays.summable(np.log10(unigram))
-    pair_keys = pairs.context * len(pairs.words) + pairs.word
+    pair_keys = pairs.keys()
 
     for message in messages["message"]:
         some_contexts, context, some_words, word, sizes, keys, digests, _ = unpack(message.as_py())

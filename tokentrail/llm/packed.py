@@ -12,28 +12,24 @@ def pack(*columns: np.ndarray) -> bytes:
     The first bytes of all values are stored together, then the second, and so on. Small numbers
     therefore take little more room than the information in them.
     """
-    columns = [np.ascontiguousarray(column, "<u8") for column in columns]
-    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    planes = [np.array([len(columns), *map(len, columns), *widths], "<i8")]
-    for column, width in zip(columns, widths):
-        planes.extend(column.view(np.uint8).reshape(-1, 8).T[:width])
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    blocks = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    ]
+    stream, blocks = zstandard.ZstdCompressor(level=1).compressobj(), []
+    for column in columns:
+        values = np.ascontiguousarray(column, "<u8")
+        width = (int(values.max(initial=0)).bit_length() + 7) // 8
+        header = np.array([len(values), width], "<i8")
+        for part in (header, *values.view(np.uint8).reshape(-1, 8).T[:width]):
+            blocks.append(stream.compress(np.ascontiguousarray(part)))
+            blocks.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The arrays given to :func:`pack`, as signed 64-bit integers with the same bits."""
-    data = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(packed), np.uint8)
-    position = 8 + 16 * int(data[:8].view("<i8")[0])
-    columns = []
-    for length, width in data[8:position].view("<i8").reshape(2, -1).T.tolist():
+    stream, columns = zstandard.ZstdDecompressor().stream_reader(packed), []
+    while header := stream.read(16):
+        length, width = np.frombuffer(header, "<i8").tolist()
         values = np.zeros((length, 8), np.uint8)
         for plane in range(width):
-            values[:, plane] = data[position : position + length]
-            position += length
+            values[:, plane] = np.frombuffer(stream.read(length), np.uint8)
         columns.append(values.view("<i8").ravel())
     return columns
