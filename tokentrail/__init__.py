@@ -7,6 +7,7 @@
 ``forecast``   token regression: features, training, saved models, scoring
 ``streaming``  Structured Streaming jobs over log files and the live feed
 ``plans``      ready-made runs of all the above over a folder of tables
+``llm``        optional: filtering, de-duplicating, tokenising and packing training data
 """
 
 __version__ = "0.1.0"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokentrail.functions.numbers import lenient_long, or_zero
 from tokentrail.operators.ordered import number_rows
 from tokentrail.operators.selections import having
-from tokentrail.sources.scratch import materialize, small_frame
+from tokentrail.sources.scratch import materialize, small_frame, staged
 
 FEATURES = ("prompt_length", "model_code")
 LABEL = "total_tokens"
@@ -57,8 +57,9 @@ def model_codes(rows: DataFrame) -> DataFrame:
     if len(listed) <= MAX_LISTED_MODELS:
         pairs = [(name, code) for code, name in enumerate(listed)]
         return small_frame(rows.sparkSession, pairs, CODES_SCHEMA)
-    numbered = number_rows(materialize(names), [], ["model"], "position")
-    return materialize(numbered.select("model", (F.col("position") - 1).alias("model_code")))
+    with staged(names) as copy:
+        numbered = number_rows(copy, [], ["model"], "position")
+        return materialize(numbered.select("model", (F.col("position") - 1).alias("model_code")))
 
 
 def featurize(rows: DataFrame, codes: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokentrail.forecast.features import FEATURES, LABEL, TrainingSet
 from tokentrail.functions.numbers import or_zero
 from tokentrail.operators.arrange import fixed_arrangement
-from tokentrail.sources.scratch import materialize
+from tokentrail.sources.scratch import staged
 
 # Each tree resamples cells, not rows. A pair's rows are dealt at random into this many cells,
 # so that no tree can lose a common pair altogether.
@@ -41,16 +41,15 @@ class ForestForecast:
 
 
 def fit_forest(
-    training: TrainingSet, trees: int = 50, seed: int = 42, max_depth: int = 7, max_bins: int = 64
+    training: TrainingSet, trees: int = 50, seed: int = 42, max_depth: int = 7, max_bins: int = 256
 ) -> ForestForecast:
-    """Fit a regression forest that treats both features as numbers."""
+    """Fit a regression forest that treats both features as numbers.
+
+    On held-out rows, trees deeper than the default gained next to nothing, while fewer bins lost
+    accuracy.
+    """
     cell = F.pmod(F.xxhash64(training.key), F.lit(CELLS_PER_PAIR)).alias("cell")
     by_cell = training.rows.groupBy(*FEATURES, cell)
-    cells = materialize(by_cell.agg(F.count("*").alias("weight"), F.avg(LABEL).alias("label")))
-    cell_count = cells.count()
-    if cell_count == 0:
-        raise ValueError("there are no labelled rows to train on")
-    cells = fixed_arrangement(cells, [*FEATURES, "cell"], cell_count)
     regressor = RandomForestRegressor(
         weightCol="weight",
         numTrees=trees,
@@ -59,7 +58,13 @@ def fit_forest(
         maxBins=max_bins,
         featureSubsetStrategy="all",
     )
-    return ForestForecast(regressor.fit(cells.withColumn("features", _vector())), training.codes)
+    with staged(by_cell.agg(F.count("*").alias("weight"), F.avg(LABEL).alias("label"))) as cells:
+        cell_count = cells.count()
+        if cell_count == 0:
+            raise ValueError("there are no labelled rows to train on")
+        arranged = fixed_arrangement(cells, [*FEATURES, "cell"], cell_count)
+        forest = regressor.fit(arranged.withColumn("features", _vector()))
+    return ForestForecast(forest, training.codes)
 
 
 def _vector() -> Column:

@@ -13,7 +13,7 @@ from tokentrail.functions.times import day_of, elapsed, epoch_us, from_epoch_us
 from tokentrail.operators.ordered import Ordering, group_sum, min_from_here, sum_so_far
 from tokentrail.operators.selections import having, is_kind, without_copies
 from tokentrail.operators.sessions import in_session_order
-from tokentrail.sources.scratch import materialize
+from tokentrail.sources.scratch import materialize, staged
 
 RATE_LIMITED_STATUS = "429"
 
@@ -112,11 +112,16 @@ def peak_concurrent_requests(events: DataFrame) -> DataFrame:
     number in flight is a running sum of starts and ends, so requests are never paired up.
     """
     requests = having(events, "ts").where(is_kind(schemas.REQUEST) & (F.col("duration_ms") > 0))
-    instants = materialize(
+    changes = (
         _starts_and_ends(without_copies(requests, "ts", "duration_ms"))
         .groupBy("instant")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
     )
+    with staged(changes) as instants:
+        return materialize(_daily_peaks(instants))
+
+
+def _daily_peaks(instants: DataFrame) -> DataFrame:
     ordering = Ordering.of(instants, within=[], by=["instant"])
     starts = (
         ordering.running(instants, in_flight=sum_so_far(F.col("change")))

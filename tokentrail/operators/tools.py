@@ -13,7 +13,7 @@ from tokentrail import schemas
 from tokentrail.operators.joins import join_summary
 from tokentrail.operators.selections import having, is_kind, without_copies
 from tokentrail.operators.sessions import in_session_order
-from tokentrail.sources.scratch import materialize
+from tokentrail.sources.scratch import Workspace, materialize
 
 
 def tool_scorecard(events: DataFrame) -> DataFrame:
@@ -70,7 +70,11 @@ def frequent_tool_sets(
     sessions' baskets, which keeps a basket small whatever its session did.
     """
     uses = having(_tool_calls(events), "session_id").select("session_id", "tool_name").distinct()
-    uses = materialize(uses)
+    with Workspace() as work:
+        return materialize(_mine(work.materialize(uses), min_support, min_sessions, work))
+
+
+def _mine(uses: DataFrame, min_support: float, min_sessions: int, work: Workspace) -> DataFrame:
     sessions = uses.select("session_id").distinct().count()
     needed = max(min_sessions, math.ceil(Fraction(str(min_support)) * sessions), 1)
     if sessions < needed:
@@ -84,7 +88,7 @@ def frequent_tool_sets(
         )
         # Half a session below the bar, so that floating-point error cannot move it.
         miner = FPGrowth(minSupport=(needed - 0.5) / sessions)
-        found = miner.fit(materialize(baskets.select("items"))).freqItemsets
+        found = miner.fit(work.materialize(baskets.select("items"))).freqItemsets
     return found.select(
         F.array_join(F.sort_array("items"), ",").alias("tools"),
         F.size("items").alias("size"),

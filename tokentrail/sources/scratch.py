@@ -73,15 +73,18 @@ class Workspace:
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`, for a copy that belongs to this workspace."""
         folder = new_folder(rows.sparkSession, "staged")
-        copy = _written_copy(rows, folder)
+        try:
+            copy = _written_copy(rows, folder)
+        except BaseException:
+            _remove(rows.sparkSession, folder)
+            raise
         self._folders[copy] = folder
         return copy
 
     def release(self, *copies: DataFrame) -> None:
         """Remove copies of this workspace that nothing will read again."""
         for copy in copies:
-            system, location = files.resolve(copy.sparkSession, self._folders.pop(copy))
-            system.delete(location, True)
+            _remove(copy.sparkSession, self._folders.pop(copy))
 
 
 @contextmanager
@@ -102,3 +105,8 @@ def _written_copy(rows: DataFrame, folder: str) -> DataFrame:
     with defaults(rows.sparkSession, _COPY_SETTINGS):
         rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.resolve(spark, own_folder)
+    system.delete(location, True)
