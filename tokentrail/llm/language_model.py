@@ -14,7 +14,7 @@ predictive probabilities under the last few seatings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -37,6 +37,9 @@ _CONTEXTS, _WORDS, _PAIRS = range(3)
 _ADDRESSED = "block int, sweep long, topic long, shard long, message binary"
 _SUMS = "key long, digest long, copies long, n_tokens long, n_known long, base double, log double"
 
+# Log probabilities are added as whole multiples of this, so their sums do not depend on order.
+_LOG_UNIT = -(2.0**-32)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -115,11 +118,13 @@ def score_documents(
 
         grid = grid.with_replicas(counted, model.block_tokens)
         tokens = grid.by_block(grid.deal(texts, Tokens.packed))
-        parts = tasks.map_cogroups(
+        sent = tasks.map_cogroups(
             tokens.cogroup(grid.by_block(grid.replicate(blocks), "replica")),
-            lambda messages, known: _score_block(messages, known, model, grid, totals),
-            _SUMS,
+            lambda messages, known: _send(_score_block(messages, known, model, grid, totals), grid),
+            "target int, message binary",
         )
+        received = sent.hint("rebalance", "target").sortWithinPartitions("target")
+        parts = tasks.map_batches(received, _added_up, _SUMS)
         return materialize(_per_document(texts, parts, totals[-1].tokens))
 
 
@@ -224,8 +229,8 @@ def _word_states(known: pa.Table, sweep: int) -> Iterator[_WordState]:
 
 def _score_block(
     messages: pa.Table, known: pa.Table, model: LanguageModel, grid: Grid, totals: Sequence[_Totals]
-) -> Iterator[dict]:
-    """Per document, the sums over those of its tokens that fall into one block.
+) -> Iterator[list[np.ndarray]]:
+    """Per document, the columns of ``_SUMS`` for those of its tokens that fall into one block.
 
     The kept seatings are drawn again from their seeds, which is cheaper than storing them.
     """
@@ -240,7 +245,7 @@ def _score_block(
         to_parent = model.contexts.parent_share(contexts.customers, contexts.tables)
         backoffs.append((to_parent, seated + unseated))
     unigram = (words.customers + 0.5) / (total.tokens + 0.5 * (total.vocabulary + 1))
-    base = arrays.summable(np.log10(unigram))
+    base = _log_units(unigram)
     pair_keys = pairs.keys()
 
     for message in messages["message"]:
@@ -250,16 +255,39 @@ def _score_block(
         chances = sum(to_parent[context] * in_parent[word] for to_parent, in_parent in backoffs)
         seen, slots = arrays.find(pair_keys, context * len(pairs.words) + word)
         chances[seen] += own[slots]
-        offsets, logs = arrays.offsets_of(sizes), np.log10(chances / model.samples)
-        yield {
-            "key": keys,
-            "digest": digests,
-            "copies": arrays.run_sums(pairs.words[word] == END, offsets),
-            "n_tokens": sizes,
-            "n_known": arrays.run_sums(words.customers[word] > 0, offsets),
-            "base": arrays.run_sums(base[word], offsets, float),
-            "log": arrays.run_sums(arrays.summable(logs), offsets, float),
-        }
+        is_end, is_known = pairs.words[word] == END, words.customers[word] > 0
+        copies, *others = (
+            arrays.run_sums(values, arrays.offsets_of(sizes))
+            for values in (is_end, is_known, base[word], _log_units(chances / model.samples))
+        )
+        yield [keys, digests, copies, sizes, *others]
+
+
+def _log_units(chances: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(chances) / _LOG_UNIT).astype(np.int64)
+
+
+def _send(parts: Iterable[list[np.ndarray]], grid: Grid) -> Iterator[dict]:
+    """Pack a block's sums so that each document's meet those from the other blocks."""
+    sums = np.concatenate(list(parts), axis=1)
+    targets = (sums[0] ^ sums[1]) % min(grid.side**2, grid.max_fan_out)
+    order = np.argsort(targets, kind="stable")
+    for chosen in np.split(order, arrays.run_starts(targets[order])[1:]):
+        yield {"target": targets[chosen[:1]], "message": [pack(*sums[:, chosen])]}
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row for each document in a batch of packed sums."""
+    for batch in batches:
+        sums = np.concatenate([unpack(message.as_py()) for message in batch["message"]], axis=1)
+        sums = sums[:, np.lexsort(sums[:2])]
+        firsts = arrays.run_starts(*sums[:2])
+        columns = [
+            *sums[:2, firsts],
+            *np.add.reduceat(sums[2:5], firsts, axis=1),
+            *np.add.reduceat(sums[5:] * _LOG_UNIT, firsts, axis=1),
+        ]
+        yield dict(zip(_SUMS.split()[::2], columns, strict=True))
 
 
 def _per_document(texts: DataFrame, parts: DataFrame, train_tokens: int) -> DataFrame:
