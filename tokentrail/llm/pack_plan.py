@@ -18,7 +18,7 @@ from tokentrail.llm import arrays
 
 # Exact patterns are made of the most frequent lengths. Any others are packed with the residue.
 MAX_PATTERN_LENGTHS = 2048
-SOLVER_ROUNDS = 60
+SOLVER_SWEEPS = 60
 
 
 class Pattern(NamedTuple):
@@ -65,7 +65,7 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
     A length's error is divided by its count, so that one huge group of copies does not decide
     the whole fit. The solver is coordinate descent on an active set, which admits only the
-    steepest pattern of each longest length per round. That keeps the solution sparse enough
+    steepest pattern of each longest length per sweep. That keeps the solution sparse enough
     to survive rounding.
     """
     weights = np.where(counts > 0, 1 / np.maximum(counts, 1), 0)
@@ -75,7 +75,7 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     group_of, columns = arrays.owners(groups), patterns.T.copy()
     repeats, weight_of = np.zeros(len(patterns)), weights.tolist()
     errors = (weights * counts).tolist()
-    for _ in range(SOLVER_ROUNDS if len(patterns) else 0):
+    for _ in range(SOLVER_SWEEPS if len(patterns) else 0):
         gains = np.array(errors)[columns].sum(axis=0) / np.sqrt(curvatures)
         steepest = np.flatnonzero(gains == np.maximum.reduceat(gains, groups[:-1])[group_of])
         steepest = steepest[arrays.run_starts(group_of[steepest])]
