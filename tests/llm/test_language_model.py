@@ -83,6 +83,13 @@ def test_base_scores_are_exact_for_odd_rows_in_crowded_blocks(corpus):
     assert_same_rows(two_hops, rows_of(scores))
 
 
+def test_one_text_may_crowd_a_block_and_leave_its_other_replicas_empty(corpus):
+    rows = [(0, "spam " * 5000)]
+    model = replace(SHORT_CHAIN, block_tokens=1000)
+    scores = score_documents(corpus([text for _, text in rows]), F.lit(True), model)
+    assert_same_rows(scores.select(*BASE), base_rows(rows, lambda _: True))
+
+
 def test_scores_match_the_formula_where_only_one_seating_is_possible(corpus):
     model = replace(SHORT_CHAIN, contexts=PitmanYor(0.5, 1), parent=PitmanYor(0.25, 2))
     scores = score_documents(corpus(["a b", "b", "c"]), F.col("doc_id") == 0, model)

@@ -37,7 +37,7 @@ _CONTEXTS, _WORDS, _PAIRS = range(3)
 _ADDRESSED = "block int, sweep long, topic long, shard long, message binary"
 _SUMS = "key long, digest long, copies long, n_tokens long, n_known long, base double, log double"
 
-# Log probabilities are added as whole multiples of this, so their sums do not depend on order.
+# The model's log probabilities travel as whole multiples of this, which pack well and add exactly.
 _LOG_UNIT = -(2.0**-32)
 
 
@@ -245,7 +245,7 @@ def _score_block(
         to_parent = model.contexts.parent_share(contexts.customers, contexts.tables)
         backoffs.append((to_parent, seated + unseated))
     unigram = (words.customers + 0.5) / (total.tokens + 0.5 * (total.vocabulary + 1))
-    base = _log_units(unigram)
+    base = np.log10(unigram)
     pair_keys = pairs.keys()
 
     for message in messages["message"]:
@@ -255,21 +255,23 @@ def _score_block(
         chances = sum(to_parent[context] * in_parent[word] for to_parent, in_parent in backoffs)
         seen, slots = arrays.find(pair_keys, context * len(pairs.words) + word)
         chances[seen] += own[slots]
-        is_end, is_known = pairs.words[word] == END, words.customers[word] > 0
-        copies, *others = (
-            arrays.run_sums(values, arrays.offsets_of(sizes))
-            for values in (is_end, is_known, base[word], _log_units(chances / model.samples))
-        )
-        yield [keys, digests, copies, sizes, *others]
-
-
-def _log_units(chances: np.ndarray) -> np.ndarray:
-    return np.rint(np.log10(chances) / _LOG_UNIT).astype(np.int64)
+        offsets, logs = arrays.offsets_of(sizes), np.log10(chances / model.samples)
+        yield [
+            keys,
+            digests,
+            arrays.run_sums(pairs.words[word] == END, offsets),
+            sizes,
+            arrays.run_sums(words.customers[word] > 0, offsets),
+            arrays.run_sums(base[word], offsets, float).view(np.int64),
+            arrays.run_sums(np.rint(logs / _LOG_UNIT).astype(np.int64), offsets),
+        ]
 
 
 def _send(parts: Iterable[list[np.ndarray]], grid: Grid) -> Iterator[dict]:
     """Pack a block's sums so that each document's meet those from the other blocks."""
-    sums = np.concatenate(list(parts), axis=1)
+    if not (parts := list(parts)):
+        return
+    sums = np.concatenate(parts, axis=1)
     targets = (sums[0] ^ sums[1]) % min(grid.side**2, grid.max_fan_out)
     order = np.argsort(targets, kind="stable")
     for chosen in np.split(order, arrays.run_starts(targets[order])[1:]):
@@ -285,7 +287,8 @@ def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         columns = [
             *sums[:2, firsts],
             *np.add.reduceat(sums[2:5], firsts, axis=1),
-            *np.add.reduceat(sums[5:] * _LOG_UNIT, firsts, axis=1),
+            np.add.reduceat(sums[5].view(float), firsts),
+            np.add.reduceat(sums[6] * _LOG_UNIT, firsts),
         ]
         yield dict(zip(_SUMS.split()[::2], columns, strict=True))
 
