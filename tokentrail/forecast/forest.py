@@ -8,6 +8,8 @@ rows, so every row counts while the table itself is read only once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -24,6 +26,11 @@ from tokentrail.sources.scratch import staged
 # so that no tree can lose a common pair altogether.
 CELLS_PER_PAIR = 32
 
+# The histograms that one task holds at a time; several forests may be growing beside it.
+_HISTOGRAM_MB = 48
+
+_PARAMETERS = {"trees": "numTrees", "seed": "seed", "max_depth": "maxDepth", "max_bins": "maxBins"}
+
 
 @dataclass(frozen=True)
 class ForestForecast:
@@ -32,6 +39,11 @@ class ForestForecast:
     forest: RandomForestRegressionModel
     codes: DataFrame
 
+    @property
+    def settings(self) -> dict[str, int]:
+        """The arguments with which :func:`fit_forest` makes this forest."""
+        return {name: self.forest.getOrDefault(param) for name, param in _PARAMETERS.items()}
+
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``prediction``, which is null where a feature is. Works on streams."""
         scored = self.forest.transform(features.withColumn("features", _vector()))
@@ -48,23 +60,37 @@ def fit_forest(
     On held-out rows, trees deeper than the default gained next to nothing, while fewer bins lost
     accuracy.
     """
+    with training_cells(training) as cells:
+        forest = grow_forest(cells, trees=trees, seed=seed, max_depth=max_depth, max_bins=max_bins)
+    return ForestForecast(forest, training.codes)
+
+
+@contextmanager
+def training_cells(training: TrainingSet) -> Iterator[DataFrame]:
+    """The rows as weighted cells, from which any number of forests can be grown."""
     cell = F.pmod(F.xxhash64(training.key), F.lit(CELLS_PER_PAIR)).alias("cell")
     by_cell = training.rows.groupBy(*FEATURES, cell)
-    regressor = RandomForestRegressor(
-        weightCol="weight",
-        numTrees=trees,
-        seed=seed,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        featureSubsetStrategy="all",
-    )
     with staged(by_cell.agg(F.count("*").alias("weight"), F.avg(LABEL).alias("label"))) as cells:
         cell_count = cells.count()
         if cell_count == 0:
             raise ValueError("there are no labelled rows to train on")
-        arranged = fixed_arrangement(cells, [*FEATURES, "cell"], cell_count)
-        forest = regressor.fit(arranged.withColumn("features", _vector()))
-    return ForestForecast(forest, training.codes)
+        # Every partition shuffles a histogram for every node, however few cells it holds.
+        arranged = fixed_arrangement(cells, [*FEATURES, "cell"], cell_count, min_partitions=1)
+        yield arranged.withColumn("features", _vector())
+
+
+def grow_forest(cells: DataFrame, **settings: int) -> RandomForestRegressionModel:
+    """Grow a forest from :func:`training_cells`, with the settings of :func:`fit_forest`."""
+    parameters = {_PARAMETERS[name]: value for name, value in settings.items()}
+    # With each cell's node remembered, the trees so far need not be sent out for every level.
+    regressor = RandomForestRegressor(
+        weightCol="weight",
+        featureSubsetStrategy="all",
+        cacheNodeIds=True,
+        maxMemoryInMB=_HISTOGRAM_MB,
+        **parameters,
+    )
+    return regressor.fit(cells)
 
 
 def _vector() -> Column:

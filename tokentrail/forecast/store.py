@@ -36,9 +36,10 @@ def train_model(
 
 def save_model(model: Forecast, path: str) -> None:
     """Make this the model at ``path``. An older one serves until this one is complete."""
-    description = {"kind": "forest"}
     if isinstance(model, LinearForecast):
         description = dict(kind="linear", line=asdict(model.line), training=asdict(model.training))
+    else:
+        description = dict(kind="forest", settings=model.settings)
     with generations.replacing(model.codes.sparkSession, path, description) as folder:
         model.codes.write.parquet(f"{folder}/codes")
         if isinstance(model, ForestForecast):

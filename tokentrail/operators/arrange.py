@@ -11,11 +11,13 @@ ROWS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 4
 
 
-def fixed_arrangement(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+def fixed_arrangement(
+    rows: DataFrame, keys: Sequence[str], row_count: int, min_partitions: int = MIN_PARTITIONS
+) -> DataFrame:
     """The rows in partitions and an order that depend only on their unique ``keys``.
 
     Spark's learners draw random numbers by row position, so a seed gives the same model on
     every run and every cluster only if the rows are arranged alike.
     """
-    partitions = max(MIN_PARTITIONS, math.ceil(row_count / ROWS_PER_PARTITION))
+    partitions = max(min_partitions, math.ceil(row_count / ROWS_PER_PARTITION))
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)

@@ -7,7 +7,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokentrail.forecast import evaluation, features, linear, scoring
+from tokentrail.forecast import evaluation, features, linear, scoring, tuning
 from tokentrail.forecast.store import Forecast, train_model
 from tokentrail.plans import inputs
 from tokentrail.plans.activity import PROMPT_TURN_USAGE_SQL
@@ -202,6 +202,13 @@ FROM checked
 """
 
 
+def choose_forest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six forests' errors on every fifth live event, which none learnt from; the best is saved."""
+    is_test = F.col("arrival_no") % 5 == 0
+    training = _feed_training(spark, data_dir)
+    return tuning.choose_forest(training, is_test, new_folder(spark, "model"))
+
+
 def score_requests_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast request, validated and scored by the saved forest."""
     return _score_requests(spark, data_dir, "forest")
