@@ -54,6 +54,9 @@ ROLE_COLUMN = ColumnRule(
     ("role", "title"),
 )
 
+# The column that says whether a record's own file has both an email and a role column.
+BOTH_DETECTED = "detected_both"
+
 # Reports compare these columns as text, so they stay text even if every value is a number.
 _TEXT_COLUMNS = {*schemas.EMPLOYEES.names, *EMAIL_COLUMN.names, *ROLE_COLUMN.names}
 
@@ -76,6 +79,13 @@ def with_role(employees: DataFrame) -> DataFrame:
     return employees.withColumn("role", _found(employees, ROLE_COLUMN))
 
 
+def assigns_roles(employees: DataFrame) -> bool:
+    """Whether the directory has an email and a role column, and in the same file at least once."""
+    if BOTH_DETECTED in employees.columns:
+        return not employees.where(BOTH_DETECTED).isEmpty()
+    return all(rule.find(employees.columns) for rule in (EMAIL_COLUMN, ROLE_COLUMN))
+
+
 def standard_columns(employees: DataFrame) -> DataFrame:
     """Just ``email``, ``full_name``, ``practice``, ``level`` and ``location``, null if absent.
 
@@ -133,12 +143,14 @@ def detect_directory_columns(lines: DataFrame) -> DataFrame:
 def directory_table(split: DataFrame, files: DataFrame) -> DataFrame:
     """The records of all readable files: ``file_name`` and a typed column for each header name.
 
-    If any file has an email or a role, ``detected_email`` and ``detected_role`` follow.
+    If any file has an email or a role, ``detected_email`` and ``detected_role`` follow. If both
+    do, ``detected_both`` tells the records whose own file has the two.
     """
     lines = _readable_lines(split, _with_detected_names(files))
     types = _column_types(lines)
     rules = {"email_column": EMAIL_COLUMN, "role_column": ROLE_COLUMN}
-    names = unique_names(types, taken=["file_name", *(rule.detected for rule in rules.values())])
+    own_columns = ["file_name", BOTH_DETECTED, *(rule.detected for rule in rules.values())]
+    names = unique_names(types, taken=own_columns)
     columns = [
         _field(F.lit(source)).cast(data_type).alias(name, metadata={SOURCE_NAME: source})
         for name, (source, data_type) in zip(names, types.items(), strict=True)
@@ -146,6 +158,9 @@ def directory_table(split: DataFrame, files: DataFrame) -> DataFrame:
     detected = [
         _field(F.col(name)).alias(rule.detected) for name, rule in rules.items() if rule.find(types)
     ]
+    if len(detected) == len(rules):
+        has_both = F.col("email_column").isNotNull() & F.col("role_column").isNotNull()
+        detected.append(has_both.alias(BOTH_DETECTED))
     return lines.where("is_record").select("file_name", *columns, *detected)
 
 

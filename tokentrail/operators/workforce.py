@@ -19,8 +19,7 @@ from tokentrail.functions.numbers import finite, or_zero
 from tokentrail.functions.text import folded
 from tokentrail.functions.times import month_of
 from tokentrail.operators.directory import (
-    EMAIL_COLUMN,
-    ROLE_COLUMN,
+    assigns_roles,
     standard_columns,
     with_email_key,
     with_role,
@@ -47,8 +46,8 @@ def join_employees(events: DataFrame, employees: DataFrame) -> DataFrame:
 def enrich_with_role(events: DataFrame, employees: DataFrame) -> DataFrame:
     """Add ``matched`` and ``role`` to each event, once for every directory row of its user.
 
-    Events without an employee are kept, with a null role. If the directory has no email or no
-    role column, every event takes the practice that its client reported instead. When the
+    Events without an employee are kept, with a null role. If no directory file has both an email
+    and a role column, every event takes the practice that its client reported instead. When the
     directory is too large to broadcast, adaptive execution splits busy users among tasks.
     """
     listed = with_role(with_email_key(employees)).select("email_key", "role")
@@ -73,29 +72,30 @@ def tokens_by_level(events: DataFrame, employees: DataFrame) -> DataFrame:
     return matched.groupBy("level").agg(F.sum(F.col("tokens") * F.col("listings")).alias("tokens"))
 
 
-def tokens_by_role(events: DataFrame, employees: DataFrame) -> DataFrame:
-    """Output tokens per role as :func:`enrich_with_role` assigns it, highest first.
+def usage_by_role(events: DataFrame, employees: DataFrame) -> DataFrame:
+    """Events and output tokens per role as :func:`enrich_with_role` assigns it, most tokens first.
 
     Events without a role are dropped, and an empty directory gives no rows.
     """
+    figures = F.count("*").alias("events"), F.sum("output_tokens").alias("output_tokens")
     if _lists_roles(events, employees):
-        users = events.groupBy(_first_of(events, _USER_COLUMNS).alias("user_email")).agg(
-            F.sum("output_tokens").alias("tokens")
-        )
+        users = events.groupBy(_first_of(events, _USER_COLUMNS).alias("user_email")).agg(*figures)
         roles = listings(with_role(with_email_key(employees)), "email_key", "role")
-        with_roles = users.join(roles, "user_email").withColumn(
-            "output_tokens", F.col("tokens") * F.col("listings")
+        with_roles = users.join(roles, "user_email").withColumns(
+            {name: F.col(name) * F.col("listings") for name in ("events", "output_tokens")}
         )
     else:
-        users = events.groupBy(
-            _first_of(events, _USER_COLUMNS).alias("user_email"),
-            _first_of(events, _OWN_ROLE_COLUMNS).alias("user_practice"),
-        ).agg(F.sum("output_tokens").alias("output_tokens"))
-        with_roles = enrich_with_role(users, employees).where(F.lit(not employees.isEmpty()))
-    totals = having(with_roles, "role").groupBy("role")
-    return order_result(
-        totals.agg(sum_or_zero("output_tokens").alias("output_tokens")), "-output_tokens", "role"
+        reported = events.groupBy(_first_of(events, _OWN_ROLE_COLUMNS).alias("role"))
+        with_roles = reported.agg(*figures).where(F.lit(not employees.isEmpty()))
+    totals = having(with_roles, "role").groupBy("role").agg(
+        *[sum_or_zero(name).alias(name) for name in ("events", "output_tokens")]
     )
+    return order_result(totals, "-output_tokens", "role")
+
+
+def tokens_by_role(events: DataFrame, employees: DataFrame) -> DataFrame:
+    """Just the output tokens of :func:`usage_by_role`."""
+    return usage_by_role(events, employees).drop("events")
 
 
 def cost_by_practice_and_level(events: DataFrame, employees: DataFrame) -> DataFrame:
@@ -198,4 +198,4 @@ def _first_of(events: DataFrame, names: tuple[str, ...]) -> Column:
 def _lists_roles(events: DataFrame, employees: DataFrame) -> bool:
     """Whether both tables have the columns needed to look an event's role up in the directory."""
     has_user = any(name in events.columns for name in _USER_COLUMNS)
-    return has_user and all(rule.find(employees.columns) for rule in (EMAIL_COLUMN, ROLE_COLUMN))
+    return has_user and assigns_roles(employees)

@@ -320,9 +320,7 @@ FROM records
 
 def role_tokens_from_directory_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load directory exports whose headers all differ, then sum output tokens per role."""
-    warehouse = inputs.new_warehouse(spark)
-    load_employees(inputs.employee_files(spark, data_dir), warehouse)
-    return workforce.tokens_by_role(inputs.events(spark, data_dir), warehouse.employees())
+    return role_report_from_directory_files(spark, data_dir).drop("events")
 
 
 ROLE_TOKENS_FROM_DIRECTORY_FILES_SQL = f"""
@@ -333,6 +331,28 @@ GROUP BY role
 """
 
 
+def role_report_from_directory_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load directory exports whose headers all differ, then count events and tokens per role."""
+    warehouse = inputs.new_warehouse(spark)
+    load_employees(inputs.employee_files(spark, data_dir), warehouse)
+    return workforce.usage_by_role(inputs.events(spark, data_dir), warehouse.employees())
+
+
+ROLE_REPORT_FROM_DIRECTORY_FILES_SQL = f"""
+WITH listed AS ({DETECT_DIRECTORY_COLUMNS_SQL}),
+counted AS (
+    SELECT role, output_tokens FROM telemetry_events JOIN listed ON user_email = email
+    UNION ALL
+    SELECT user_practice, output_tokens FROM telemetry_events
+    WHERE (SELECT bool_and(email_column IS NULL OR role_column IS NULL) FROM listed)
+)
+SELECT role, count(*) AS events, {total("output_tokens")} AS output_tokens
+FROM counted
+WHERE role IS NOT NULL
+GROUP BY role
+"""
+
+
 def _decoded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = flatten.carry_envelope(inputs.log_batches(spark, data_dir))
     return flatten.decode_message(flatten.explode_events(batches))
