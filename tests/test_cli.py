@@ -40,6 +40,7 @@ def test_from_files_to_answers(run, tmp_path):
     run("export", "logs", "--to", tmp_path / "exported", "--compression", "gzip", *there)
     assert run("append", "--logs", tmp_path / "exported", *there)[0]["appended"] == 2
     assert run("run", "usage_metrics", *there) == [{"events": 4, "users": 1, "total_tokens": 14}]
+    assert run("usage", *there)[-1] == {"panel": "model", "label": "m", "events": 4, "tokens": 14}
     text = "SELECT DISTINCT id FROM telemetry_events WHERE attr_output_tokens = ?"
     assert run("sql", text, "--parameters", '["4"]', *there) == [{"id": "b"}]
 
@@ -71,6 +72,13 @@ def test_train_and_score(run, tiny_dir, tmp_path):
     assert run("predict", 120, "--model-name", "unheard of", *model)[0]["error"] == "unknown_model"
 
 
+def test_a_tuned_forest_scores_requests(run, tiny_dir, tmp_path):
+    table = ("--table", f"{tiny_dir}/realtime_events.parquet", "--key", "arrival_no")
+    report = run("tune", *table, "--model", tmp_path, "--trees", 2, "--max-depth", 1, 4)
+    assert [(row["max_depth"], row["chosen"]) for row in report] == [(1, False), (4, True)]
+    assert run("predict", 120, "--model-code", 0, "--model", tmp_path)[0]["prediction"] > 0
+
+
 def test_the_forest_takes_its_settings(spark, run, tiny_dir, tmp_path):
     table = ("--table", f"{tiny_dir}/realtime_events.parquet", "--key", "arrival_no")
     settings = ("--trees", 3, "--max-depth", 2, "--max-bins", 8, "--seed", 7)

@@ -13,8 +13,10 @@ from dataclasses import asdict
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tokentrail.forecast.features import is_test_row, training_set
 from tokentrail.forecast.scoring import score_texts
 from tokentrail.forecast.store import TRAINERS, load_model, train_model
+from tokentrail.forecast.tuning import choose_forest
 from tokentrail.jobs import event_table, ingest, summaries
 from tokentrail.operators import reports, usage
 from tokentrail.operators.adhoc import select_sql
@@ -103,7 +105,9 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 def _append(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Append every event of new log files to the event table."""
     warehouse = Warehouse(spark, args.warehouse)
-    added, quarantined = ingest.append_logs(args.logs, warehouse, args.evolve, args.keys)
+    added, quarantined = ingest.append_logs(
+        args.logs, warehouse, args.evolve, args.keys, args.load_name
+    )
     return {"appended": added, "quarantined_lines": quarantined}
 
 
@@ -133,6 +137,11 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return reports.run_report(args.report, warehouse.events(), warehouse.employees())
 
 
+def _usage(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Show events and tokens by day, hour and model, from the summaries alone."""
+    return summaries.stored_usage_panels(Warehouse(spark, args.warehouse)).orderBy("panel", "label")
+
+
 def _list(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """List the newest events, any whole events, or the top users."""
     listing = LISTINGS[args.what]
@@ -187,6 +196,13 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return {"kind": args.kind, "models": model.codes.count()}
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Try forests of several sizes and depths on held-out rows, and save the best."""
+    training = training_set(read_table(spark, args.table), args.key)
+    settings = _given(args, choose_forest, *FOREST_SETTINGS)
+    return choose_forest(training, is_test_row(args.key, args.test_share), args.model, **settings)
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Score a table of requests with a saved forecast."""
     return score_texts(load_model(spark, args.model), read_table(spark, args.requests))
@@ -251,10 +267,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail on bad lines, keep the tables")
     append = add(_append, "--logs", "--warehouse")
     append.add_argument("--evolve", action="store_true", help="add columns for new bag keys")
+    append.add_argument("--load-name", help="a load counts once; by default its files name it")
     add(_merge, "--logs", "--warehouse")
     add(_validate, "--logs", "--quarantine")
     add(_tables, "--warehouse")
     add(_dashboard, "--warehouse").add_argument("--report", help=", ".join(reports.REPORTS))
+    add(_usage, "--warehouse")
     listing = add(_list, "--warehouse")
     listing.add_argument("what", choices=list(LISTINGS))
     listing.add_argument("--limit", type=int, help="the number of rows")
@@ -272,9 +290,14 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--compression", help="a Spark codec, such as gzip")
     train = add(_train, "--table", "--model")
     train.add_argument("--kind", choices=list(TRAINERS), default="forest")
-    train.add_argument("--key", default="id", help="the column that identifies a row")
+    tune = add(_tune, "--table", "--model")
+    tune.add_argument("--test-share", type=float, default=0.2, help="the share of rows held out")
+    for command in (train, tune):
+        command.add_argument("--key", default="id", help="the column that identifies a row")
     for setting in FOREST_SETTINGS:
         train.add_argument(_flag(setting), type=int, help="for a forest")
+        is_searched = setting in ("trees", "max_depth")
+        tune.add_argument(_flag(setting), type=int, nargs="+" if is_searched else None)
     add(_score, "--model", "--requests")
     predict = add(_predict, "--model")
     predict.add_argument("prompt_length")

@@ -41,9 +41,10 @@ def dashboard_panels(events: DataFrame, employees: DataFrame, daily_usage: DataF
     ``daily_usage`` is the events' daily rollup, which the daily series is taken from.
     """
     figures = usage.overview(events, employees)
+    dated = daily_usage.dropna(subset="period_start")
     panels = {
         "overview": figures.unpivot([], figures.columns, "label", "value"),
-        "events_per_day": daily_usage.groupBy(day_of("period_start")).sum("events"),
+        "events_per_day": dated.groupBy(day_of("period_start")).sum("events"),
         "tokens_by_role": workforce.tokens_by_role(events, employees),
         "top_users": usage.top_users_by_events(events).drop("place"),
     }

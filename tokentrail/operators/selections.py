@@ -44,10 +44,14 @@ def whole_rows_once(events: DataFrame) -> DataFrame:
 
 def with_model_norm(events: DataFrame) -> DataFrame:
     """The rows that name a model anywhere, with its canonical spelling as ``model_norm``."""
+    return having(events.withColumn("model_norm", any_model(events)), "model_norm")
+
+
+def any_model(events: DataFrame) -> Column:
+    """The canonical spelling of a row's model, wherever the row names it; else null."""
     candidates: list[ColumnOrName] = [name for name in MODEL_COLUMNS if name in events.columns]
     if "raw_attributes" in events.columns:
         # The bag tells model.name from model_name, which share one widened column.
         after_model = int("model" in events.columns)
         candidates[after_model:after_model] = [F.col("raw_attributes")[key] for key in MODEL_KEYS]
-    name = canonical_name(*candidates) if candidates else F.lit(None).cast("string")
-    return having(events.withColumn("model_norm", name), "model_norm")
+    return canonical_name(*candidates) if candidates else F.lit(None).cast("string")

@@ -115,3 +115,12 @@ elements AS (
         {digits("json_extract_string(line, '$.day')")} AS record_day
     FROM listed
 ), {_DECODED}"""
+
+
+def merged_into(table: str) -> str:
+    """The waiting events that a merge adds to a table: each new id, from its first delivery."""
+    return f"""
+WITH {LOADED_FROM_BATCHES}
+SELECT * FROM loaded ANTI JOIN {table} USING (id)
+WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id, position) = 1"""

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokentrail.jobs import summaries
+from tokentrail.jobs import ingest, summaries
 from tokentrail.operators import sketches
 from tokentrail.operators.flatten import usage_events
+from tokentrail.operators.selections import MODEL_KEYS
 from tokentrail.plans import inputs
-from tokentrail.plans.sql_parts import LOADED_FROM_BATCHES, MODEL_NAME, total
+from tokentrail.plans.sql_parts import (
+    LOADED_FROM_BATCHES,
+    LOADED_FROM_LINES,
+    MODEL_NAME,
+    merged_into,
+    total,
+)
 
 
 def usage_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +57,42 @@ GROUP BY 1, 2
 """
 
 
+def summaries_follow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage by day, hour and model from the rollups alone, after a load, an append and a merge."""
+    warehouse = inputs.new_warehouse(spark)
+    ingest.store_events(inputs.events(spark, data_dir), warehouse)
+    ingest.append_logs(inputs.log_files(spark, data_dir), warehouse)
+    ingest.merge_envelopes(inputs.log_batches(spark, data_dir), warehouse)
+    return summaries.stored_usage_panels(warehouse)
+
+
+_MODEL_PATHS = [f'$.attributes."{key}"' for key in MODEL_KEYS]
+_NEW_EVENT = f"id, ts, total_tokens, json_extract_string(doc, {_MODEL_PATHS})"
+
+SUMMARIES_FOLLOW_LOADS_SQL = f"""
+WITH stored AS (
+    SELECT id, ts, total_tokens,
+        [model] || [raw_attributes[k] FOR k IN {list(MODEL_KEYS)}] AS models
+    FROM telemetry_events
+    UNION ALL
+    (WITH {LOADED_FROM_LINES} SELECT {_NEW_EVENT} FROM loaded)
+),
+labelled AS (
+    SELECT total_tokens, unnest(['day', 'hour', 'model']) AS panel,
+        unnest([
+            strftime(ts, '%Y-%m-%d'),
+            strftime(ts, '%H'),
+            [lower(trim(m, ' ')) FOR m IN models IF trim(m, ' ') <> ''][1]
+        ]) AS label
+    FROM (SELECT * FROM stored UNION ALL SELECT {_NEW_EVENT} FROM ({merged_into("stored")}))
+)
+SELECT panel, label, count(*) AS events, {total("total_tokens")} AS tokens
+FROM labelled
+WHERE panel <> 'model' OR label IS NOT NULL
+GROUP BY panel, label
+"""
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches, and estimate users and sessions by day, month and overall from them."""
     events = inputs.events(spark, data_dir)

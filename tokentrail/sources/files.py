@@ -66,6 +66,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file a new, unused path on the same file system."""
+    (system, location), (_, destination) = resolve(spark, path), resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def read_or_create_text(spark: SparkSession, path: str, text: str) -> str:
     """The content of a small file, which is created with this text if there is none."""
     if not exists(spark, path):

@@ -10,16 +10,17 @@ which Spark's file sink commits its deliveries, and readers see the rows of all
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import posixpath
 import re
 import secrets
 import time
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 _STREAM_FOLDER = "stream-{}"
 _DELIVERED_AT = "_delivered_at"
+_SECTION = "section"
 
 logger = logging.getLogger(__name__)
 
@@ -113,26 +115,62 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_table(
-    rows: DataFrame, path: str, layout: Layout = Layout(), clustered: bool = False, **notes: object
+    rows: DataFrame, path: str, layout: Layout = Layout(), clustered: bool = False
 ) -> int:
     """Make the rows the table's whole content, and return their number.
 
     That also replaces what streams have delivered so far; their later deliveries are added.
-    Set ``clustered`` if the rows are already partitioned the way their files should be. Any
-    ``notes`` become part of the new generation's description.
+    Set ``clustered`` if the rows are already partitioned the way their files should be.
     """
-    description = _description(rows.schema, layout) | notes
+    description = _description(rows.schema, layout)
     description["replaced_at"] = time.time_ns() // 1_000_000
     with generations.replacing(rows.sparkSession, path, description) as folder:
         return _write(rows if clustered else _gather(rows, layout), folder, layout)
 
 
-def append_rows(rows: DataFrame, path: str, layout: Layout = Layout(), evolve: bool = False) -> int:
+def replace_sections(
+    rows: DataFrame, path: str, section: Column, keep: Collection[str] = (), **notes: object
+) -> None:
+    """Replace all of a table but the sections named in ``keep``, whose files are not touched.
+
+    ``section`` gives each row's section as a plain name, such as a date. Readers see the change
+    all at once. Any ``notes`` become part of the table's description.
+    """
+    spark, description = rows.sparkSession, _description(rows.schema, Layout()) | notes
+    divided = rows.withColumn(_SECTION, section)
+    divided = divided.repartition(spark.sparkContext.defaultParallelism, _SECTION)
+
+    def write(folder: str) -> dict[str, str]:
+        revision = f"revision-{secrets.token_hex(8)}"
+        _write(divided, f"{folder}/{revision}", Layout(partition_by=(_SECTION,)))
+        names = map(posixpath.basename, files.find(spark, folder, f"{revision}/{_SECTION}=*"))
+        return {name.removeprefix(f"{_SECTION}="): f"{revision}/{name}" for name in names}
+
+    if keep:
+        stored = generations.current(spark, path)
+        kept = {name: at for name, at in stored.description["sections"].items() if name in keep}
+        description["sections"] = kept | write(stored.folder)
+        generations.describe(spark, stored.folder, description)
+    else:
+        with generations.replacing(spark, path, description) as folder:
+            description["sections"] = write(folder)
+
+
+def append_rows(
+    rows: DataFrame,
+    path: str,
+    layout: Layout = Layout(),
+    evolve: bool = False,
+    load_name: str | None = None,
+) -> int:
     """Add rows to a table without rewriting any, and return their number.
 
     Columns are matched by name. Those the rows lack become null; those the table lacks are
     dropped, or added to it if ``evolve`` is set. A missing table is created with ``layout``;
     an existing one keeps its own.
+
+    Rows with a ``load_name`` are added once: a second call under that name finishes the first
+    if it was stopped, and otherwise adds nothing.
     """
     spark = rows.sparkSession
     generation = generations.current(spark, path) or _create(spark, path, rows.schema, layout)
@@ -141,7 +179,10 @@ def append_rows(rows: DataFrame, path: str, layout: Layout = Layout(), evolve: b
         schema = grown
         description = generation.description | _description(schema, layout)
         generations.describe(spark, generation.folder, description)
-    return _write(_gather(align(rows, schema), layout), generation.folder, layout)
+    rows = _gather(align(rows, schema), layout)
+    if load_name is None:
+        return _write(rows, generation.folder, layout)
+    return _write_once(rows, generation.folder, layout, load_name)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -149,8 +190,10 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _read(spark: SparkSession, part: generations.Generation) -> DataFrame:
-    schema = schema_of(part)
-    rows = spark.read.schema(schema).parquet(part.folder)
+    schema, sections = schema_of(part), part.description.get("sections")
+    below = [""] if sections is None else sections.values()
+    folders = [posixpath.join(part.folder, name) for name in below]
+    rows = spark.read.schema(schema).parquet(*folders) if folders else _no_rows(spark, schema)
     return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
 
@@ -173,6 +216,21 @@ def _gather(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.hint("rebalance", *layout.partition_by) if layout.partition_by else rows
 
 
+def _write_once(rows: DataFrame, folder: str, layout: Layout, load_name: str) -> int:
+    """Write the rows where readers do not look, record that, and then move their files in."""
+    spark = rows.sparkSession
+    waiting = f"{folder}/_load-{hashlib.sha256(load_name.encode()).hexdigest()}"
+    if generations.current(spark, waiting) is None:
+        receipt = {"load_name": load_name}
+        with generations.replacing(spark, waiting, receipt) as draft:
+            receipt["rows"] = _write(rows, draft, layout)
+    written = generations.current(spark, waiting)
+    pending = files.find(spark, written.folder, "*/" * len(layout.partition_by) + "part-*")
+    for file in pending:
+        files.move(spark, file, folder + file.removeprefix(written.folder))
+    return written.description["rows"] if pending else 0
+
+
 def _write(rows: DataFrame, folder: str, layout: Layout) -> int:
     written = Observation()
     rows = rows.observe(written, F.count("*").alias("rows"))
