@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, prose, words_of
 from tokentrail.llm import queries
+from tokentrail.llm.bigram_grid import Pairs, RepeatedPairs
 from tokentrail.llm.language_model import LanguageModel, score_documents
 from tokentrail.llm.seating import PitmanYor, log_stirling
 
@@ -69,6 +70,17 @@ def test_the_chain_reaches_the_posterior_of_a_small_restaurant():
     assert tables.mean(axis=0) == pytest.approx(np.average(counts, 0, weights), abs=0.02)
 
 
+@pytest.mark.parametrize("counts", [[], [1, 1, 1], [2, 3], [5, 1, 1, 2**40, 2, 1]])
+def test_a_block_is_whole_again_after_its_single_pairs_were_set_aside(counts):
+    keys, counts = 2 * np.arange(len(counts)), np.array(counts, np.int64)
+    pairs = Pairs.of(np.array([-9, 0, 4]), np.array([-7, 0, 3, 8]), keys, counts)
+    repeated, single = RepeatedPairs.split(pairs)
+    block = RepeatedPairs.unpacked(repeated)
+    assert block.pairs.customers.tolist() == counts[counts > 1].tolist()
+    assert block.context_singles.sum() == block.word_singles.sum() == (counts == 1).sum()
+    assert all(map(np.array_equal, block.with_singles(single), pairs))
+
+
 def test_base_scores_are_exact_for_odd_rows_in_crowded_blocks(corpus):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, prose(rng, 120_000), *(prose(rng, 20) + " spam" * 600 for _ in range(100))]

@@ -137,6 +137,44 @@ class Pairs(NamedTuple):
         return cls.of(contexts, words, keys, counts)
 
 
+class RepeatedPairs(NamedTuple):
+    """A block's ``pairs`` that occur twice or more, which are all that a sweep can reseat.
+
+    Of the other pairs it knows only how many each context and each word has.
+    """
+
+    pairs: Pairs
+    context_singles: np.ndarray
+    word_singles: np.ndarray
+
+    @staticmethod
+    def split(pairs: Pairs) -> tuple[bytes, bytes]:
+        """A block as two binary values: its repeated pairs, and its single ones."""
+        single, keys = pairs.customers == 1, pairs.keys()
+        repeated = pack(
+            pairs.contexts,
+            pairs.words,
+            np.diff(keys[~single], prepend=0),
+            pairs.customers[~single],
+            np.bincount(pairs.context[single], minlength=len(pairs.contexts)),
+            np.bincount(pairs.word[single], minlength=len(pairs.words)),
+        )
+        return repeated, pack(np.diff(keys[single], prepend=0))
+
+    @classmethod
+    def unpacked(cls, message: bytes) -> RepeatedPairs:
+        """Read the first value of :meth:`split`."""
+        contexts, words, steps, counts, *singles = unpack(message)
+        return cls(Pairs.of(contexts, words, steps.cumsum(), counts), *singles)
+
+    def with_singles(self, message: bytes) -> Pairs:
+        """The whole block again, given the second value of :meth:`split`."""
+        singles, repeated = unpack(message)[0].cumsum(), self.pairs.keys()
+        places = np.searchsorted(singles, repeated)
+        counts = np.insert(np.ones_like(singles), places, self.pairs.customers)
+        return Pairs.of(*self.pairs[:2], np.insert(singles, places, repeated), counts)
+
+
 @dataclass(frozen=True)
 class Grid:
     """A square of blocks, fitted to the ``key``, ``digest``, ``learn`` and ``text`` of a corpus.
@@ -176,19 +214,20 @@ class Grid:
         return (((words >> 32) + 2**31) * self.side**2) >> 32
 
     def count_pairs(self, texts: DataFrame) -> DataFrame:
-        """Per ``block``: its number of ``tokens``, and its :class:`Pairs` as ``message``."""
-
-        def merge(messages: pa.Table) -> pa.Table:
-            return pa.table(
-                {
-                    "block": messages["block"][:1],
-                    "tokens": [pc.sum(messages["tokens"]).as_py()],
-                    "message": [Pairs.merged(messages["message"]).packed()],
-                }
-            )
-
-        messages = self.deal(texts, Tokens.counted)
-        return self.by_block(messages).applyInArrow(merge, messages.schema)
+        """Per ``block``: its number of ``tokens``, and its ``repeated`` and ``single`` pairs."""
+
+        def merge(messages: pa.Table) -> Iterator[dict]:
+            repeated, single = RepeatedPairs.split(Pairs.merged(messages["message"]))
+            yield {
+                "block": [messages["block"][0].as_py()],
+                "tokens": [pc.sum(messages["tokens"]).as_py()],
+                "repeated": [repeated],
+                "single": [single],
+            }
+
+        blocks = self.by_block(self.deal(texts, Tokens.counted))
+        columns = "block int, tokens long, repeated binary, single binary"
+        return tasks.map_groups(blocks, merge, columns)
 
     def by_block(self, rows: DataFrame, name: str = "block") -> GroupedData:
         """Group rows by block. Blocks are few and large, so they are dealt out in turn."""

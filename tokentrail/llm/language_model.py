@@ -10,6 +10,9 @@ nothing is pruned. A Gibbs sweep has two steps. The blocks reseat their pairs, g
 per word. Then the shards of the vocabulary add up the tables, reseat the parent and draw new
 weights. Only four totals per sweep are collected. A token's probability is the mean of its
 predictive probabilities under the last few seatings.
+
+Most pairs occur once and so have one table in every seating. They take no part in the sweeps,
+and are read again only for scoring.
 """
 
 from __future__ import annotations
@@ -25,14 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail.llm import arrays, tasks
-from tokentrail.llm.bigram_grid import END, Grid, Pairs, Tokens
+from tokentrail.llm.bigram_grid import END, Grid, Pairs, RepeatedPairs, Tokens
 from tokentrail.llm.packed import pack, unpack
 from tokentrail.llm.seating import PitmanYor
 from tokentrail.operators.joins import join_summary
 from tokentrail.sources.scratch import Workspace, materialize
 
-# What a row addressed to a block is about: its contexts, its words, or its pairs.
-_CONTEXTS, _WORDS, _PAIRS = range(3)
+# What a row addressed to a block is about: its contexts, words, repeated pairs or single pairs.
+_CONTEXTS, _WORDS, _PAIRS, _SINGLES = range(4)
 
 _ADDRESSED = "block int, sweep long, topic long, shard long, message binary"
 _SUMS = "key long, digest long, copies long, n_tokens long, n_known long, base double, log double"
@@ -102,9 +105,7 @@ def score_documents(
     grid = Grid.of(texts, model.block_tokens, model.max_fan_out)
     with Workspace() as work:
         counted = work.materialize(grid.count_pairs(texts))
-        blocks = counted.selectExpr(
-            "block", "0L AS sweep", f"{_PAIRS}L AS topic", "0L AS shard", "message"
-        )
+        blocks = _addressed(counted, _PAIRS, "repeated")
         states, totals = [], []
         for sweep in range(1 + model.burn_in + model.samples):
             known = blocks.union(states[-1].select(blocks.columns)) if states else blocks
@@ -113,6 +114,7 @@ def score_documents(
             totals.append(_Totals(*(value or 0 for value in sums)))
             if len(states) > model.samples + 1:
                 work.release(states.pop(0))
+        blocks = blocks.union(_addressed(counted, _SINGLES, "single"))
         for state in states:
             blocks = blocks.union(state.select(blocks.columns))
 
@@ -160,11 +162,18 @@ class _Sweep:
 
     def _report(self, known: pa.Table) -> Iterator[dict]:
         """Reseat a block, and tell each shard what its words have in the block."""
-        pairs = _pairs(known)
-        measures = (pairs.customers, self.seat(pairs, known), pairs.customers > 1)
-        sides = {_CONTEXTS: (pairs.contexts, pairs.context), _WORDS: (pairs.words, pairs.word)}
-        for topic, (words, position) in sides.items():
-            sums = [np.bincount(position, values, len(words)) for values in measures]
+        pairs, context_singles, word_singles = RepeatedPairs.unpacked(_message(known, _PAIRS))
+        tables = self.seat(pairs, known)
+        sides = {
+            _CONTEXTS: (pairs.contexts, pairs.context, context_singles),
+            _WORDS: (pairs.words, pairs.word, word_singles),
+        }
+        for topic, (words, position, singles) in sides.items():
+            sums = (
+                np.bincount(position, pairs.customers, len(words)) + singles,
+                np.bincount(position, tables, len(words)) + singles,
+                np.bincount(position, minlength=len(words)) > 0,
+            )
             shards = self.grid.shard_of(words)
             starts = arrays.run_starts(shards)
             parts = zip(*(np.split(column, starts[1:]) for column in (words, *sums)))
@@ -214,8 +223,14 @@ class _Sweep:
         return np.random.default_rng([self.model.seed, self.number, len(place), *place])
 
 
-def _pairs(known: pa.Table) -> Pairs:
-    return Pairs.unpacked(known["message"][pc.index(known["topic"], _PAIRS).as_py()].as_py())
+def _addressed(counted: DataFrame, topic: int, column: str) -> DataFrame:
+    return counted.selectExpr(
+        "block", "0L AS sweep", f"{topic}L AS topic", "0L AS shard", f"{column} AS message"
+    )
+
+
+def _message(known: pa.Table, topic: int) -> bytes:
+    return known["message"][pc.index(known["topic"], topic).as_py()].as_py()
 
 
 def _word_states(known: pa.Table, sweep: int) -> Iterator[_WordState]:
@@ -234,7 +249,7 @@ def _score_block(
 
     The kept seatings are drawn again from their seeds, which is cheaper than storing them.
     """
-    pairs = _pairs(known)
+    pairs = RepeatedPairs.unpacked(_message(known, _PAIRS)).with_singles(_message(known, _SINGLES))
     own, backoffs = np.zeros(len(pairs.customers)), []
     for sweep in range(model.burn_in + 1, len(totals)):
         tables = _Sweep(model, grid, sweep, totals[sweep - 1]).seat(pairs, known)
