@@ -18,6 +18,9 @@ from tokentrail.sources.lines import read_lines
 from tokentrail.sources.scratch import new_folder
 from tokentrail.sources.tables import read_table
 
+# JSON spells out every key in every event, so as plain text it is many times the table's size.
+_COMPRESSION = "gzip"
+
 
 def export_log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all events as log files that the load can read, and return the files' manifest."""
@@ -42,8 +45,9 @@ GROUP BY hour_start, batch_no
 
 
 def export_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every event as strict JSON, and return the records with a few of their values."""
-    folder = export_json(inputs.events(spark, data_dir), new_folder(spark, "json-export"))
+    """Write every event as gzipped strict JSON; return the records with a few of their values."""
+    events = inputs.events(spark, data_dir)
+    folder = export_json(events, new_folder(spark, "json-export"), _COMPRESSION)
     shown = (
         "id string, ts string, user_email string, cost_usd double, total_tokens bigint, "
         "raw_attributes map<string, string>"

@@ -19,6 +19,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A compressed file is read by a single task, so none gets more lines than this.
+LINES_PER_COMPRESSED_FILE = 100_000
+
 
 def to_json_records(rows: DataFrame) -> DataFrame:
     """Any result as one column, ``record``, of strict JSON objects with their nulls written out."""
@@ -28,8 +31,11 @@ def to_json_records(rows: DataFrame) -> DataFrame:
 
 def export_lines(lines: DataFrame, path: str, compression: str | None = None) -> str:
     """Write a single text column as UTF-8 lines, and return the folder that holds the files."""
+    writer = lines.write
+    if compression:
+        writer = writer.option("maxRecordsPerFile", LINES_PER_COMPRESSED_FILE)
     with generations.replacing(lines.sparkSession, path, {"format": "jsonl"}) as folder:
-        lines.write.text(folder, compression)
+        writer.text(folder, compression)
     return folder
 
 
