@@ -5,10 +5,12 @@ import random
 
 import pytest
 
-from tests.builders import at, ms
+from tests.builders import at, log_event, ms
 from tests.compare import assert_matches_sql
-from tokentrail.plans import activity, people, quality, usage
+from tests.plan_text import shuffled_bytes
+from tokentrail.plans import activity, loading, people, quality, usage
 from tokentrail.plans.catalog import runs
+from tokentrail.sources.tables import replace_table
 
 RUNS = {name: run for name, run in runs().items() if run.sql}
 _REPORT_MODULES = {module.__name__ for module in (activity, people, quality, usage)}
@@ -127,3 +129,21 @@ def test_on_odd_and_skewed_rows(spark, awkward_dir, tiny_slices, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
+
+
+def test_the_table_to_merge_into_is_not_shuffled_whole(spark, make, tmp_path, monkeypatch):
+    rows = [{"id": str(n), "body": "x" * 1000} for n in range(300)]
+    data_dir = write_tables(
+        tmp_path,
+        telemetry_events=make.events(*rows, *rows[:3]),
+        log_batches=make.batches([log_event("0"), log_event("299"), log_event("new")]),
+    )
+    shuffled = []
+
+    def measure_and_write(stored, path):
+        shuffled.append(shuffled_bytes(stored))
+        return replace_table(stored, path)
+
+    monkeypatch.setattr(loading, "replace_table", measure_and_write)
+    check(spark, "merge_new_events", data_dir)
+    assert 0 < sum(shuffled) < 30_000
