@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tokentrail.functions.times import from_iso_ms, hour_start, to_iso_ms
 from tokentrail.operators.ordered import number_rows
+from tokentrail.operators.sizing import sort_partitions
 
 _ENVELOPE_OUTLINE = (
     "batchNo bigint, firstTime string, year bigint, month bigint, day bigint, "
@@ -47,7 +48,7 @@ def to_log_batches(events: DataFrame, batch_size: int = 10) -> DataFrame:
         message.alias("message"),
         origin.alias("origin"),
     )
-    numbered = number_rows(hourly, ["hour"], ["ts", "id"], "position")
+    numbered = number_rows(hourly, ["hour"], ["ts", "id"], "position", sort_partitions(events))
     event = F.struct("id", "timestamp", F.to_json("message").alias("message"))
     member = F.struct("position", event.alias("event"), "origin")
     batch_no = F.call_function("div", F.col("position") - 1, F.lit(batch_size))

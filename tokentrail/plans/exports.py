@@ -23,9 +23,9 @@ _COMPRESSION = "gzip"
 
 
 def export_log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all events as log files that the load can read, and return the files' manifest."""
+    """Write all events as gzipped log files that the load can read, and return their manifest."""
     lines = pack.to_log_batches(inputs.events(spark, data_dir))
-    folder = export_lines(lines, new_folder(spark, "log-export"))
+    folder = export_lines(lines, new_folder(spark, "log-export"), _COMPRESSION)
     return pack.describe_log_batches(read_lines(spark, folder))
 
 
