@@ -69,3 +69,12 @@ def test_ids_that_share_a_bit_are_not_taken_for_copies(make, monkeypatch):
     rows = [{"id": name, "raw_attributes": {"k": name}} for name in (None, *map(str, range(200)))]
     once = selections.whole_rows_once(make.events(*rows, *rows[:40]))
     assert_same_rows(once, rows_of(make.events(*rows)))
+
+
+def test_a_bitmap_with_an_id_for_every_word_marks_few_other_ids(spark, monkeypatch):
+    monkeypatch.setattr(selections, "_BITMAP_WORDS", 1000)
+    ids = spark.range(21_000).select(F.col("id").cast("string"))
+    bitmap = selections.id_bitmap(ids.where("id < 1000"))
+    unmarked, marked = selections.split_by_bitmap(ids, bitmap)
+    assert unmarked.where("id < 1000").isEmpty()
+    assert 1000 <= marked.count() < 1020
