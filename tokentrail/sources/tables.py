stream_ingest_logs: read and parse each log line once

Symptom: The log stream read and parsed every arriving file twice, once for the events and once more to find the few bad lines.
Evidence: For 38,709 lines in four deliveries, the quarantine's own query made four more scans of 226 MB of text in all to keep 1,097 lines.
Fix: Bad lines are committed with the events in the same pass, hidden from the table's readers, and the quarantine copies them from the undated files alone. Both outputs keep Spark's exactly-once file sink. Drain a running stream before upgrading; its checkpoint then resumes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 569 -> 533 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 2.51 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 1712 -> 1514 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.48 -> 15.02 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 529 -> 501 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 2.51 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -22,7 +22,8 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tokentrail.functions.columns import quoted
 from tokentrail.sources import files, generations
@@ -31,6 +32,9 @@ from tokentrail.sources.align import align, grow_schema, union_aligned
 # What Spark calls the folder of the rows whose partition column is null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# A stream's rows with a value in this column are committed with it, but are no part of the table.
+REJECTED = "_rejected"
+
 _STREAM_FOLDER = "stream-{}"
 _DELIVERED_AT = "_delivered_at"
 _SECTION = "section"
@@ -78,18 +82,40 @@ def streams(spark: SparkSession, path: str) -> Iterator[generations.Generation]:
 def attach_stream(stream: DataFrame, path: str, name: str, layout: Layout) -> tuple[DataFrame, str]:
     """Make a stream part of a table; return the rows to write and the folder to write them to.
 
-    A missing table is created with ``layout``.
+    A missing table is created with ``layout``. ``REJECTED`` rows get no time of delivery and their
+    column is not recorded, so the table's readers see neither.
     """
     spark, folder_name = stream.sparkSession, _STREAM_FOLDER.format(name)
     if generations.current(spark, path) is None:
-        _create(spark, path, stream.schema, layout)
+        _create(spark, path, stream.drop(REJECTED).schema, layout)
     # On a stream this is the time of the delivery, which stays the same if that is repeated.
-    stamped = stream.withColumn(_DELIVERED_AT, F.unix_millis(F.current_timestamp()))
-    known = generations.published(spark, path, folder_name)
-    schema = grow_schema(schema_of(known), stamped.schema) if known else stamped.schema
+    delivered_at = F.unix_millis(F.current_timestamp())
+    if hidden := [field for field in stream.schema if field.name == REJECTED]:
+        delivered_at = F.when(F.col(REJECTED).isNull(), delivered_at)
+    stamped = stream.withColumn(_DELIVERED_AT, delivered_at)
+    known, shown = generations.published(spark, path, folder_name), stamped.drop(REJECTED).schema
+    schema = grow_schema(schema_of(known), shown) if known else shown
     if known is None or len(schema) > len(schema_of(known)):
         generations.describe(spark, f"{path}/{folder_name}", _description(schema, layout))
-    return align(stamped, schema), f"{path}/{folder_name}"
+    return align(stamped, StructType([*schema, *hidden])), f"{path}/{folder_name}"
+
+
+def follow_delivered(reader: DataStreamReader, folder: str, schema: StructType) -> DataFrame:
+    """The rows that the stream with this folder adds to its table, as a stream of their own."""
+    stamped = StructType([*schema, StructField(_DELIVERED_AT, LongType())])
+    rows = reader.schema(stamped).parquet(folder)
+    return rows.where(F.col(_DELIVERED_AT).isNotNull()).drop(_DELIVERED_AT)
+
+
+def follow_rejected(stream: DataFrame, path: str, name: str) -> DataFrame:
+    """The ``REJECTED`` records that an attached stream has committed, as a stream of their own.
+
+    Such rows must have a null partition column, as only that folder's files are opened.
+    """
+    reader = stream.sparkSession.readStream.schema(stream.select(REJECTED).schema)
+    rows = reader.parquet(f"{path}/{_STREAM_FOLDER.format(name)}", recursiveFileLookup=True)
+    in_null_folder = F.col("_metadata.file_path").contains(f"={_NULL_FOLDER}/")
+    return rows.where(in_null_folder & F.col(REJECTED).isNotNull()).select(f"{REJECTED}.*")
 
 
 def schema_of(part: generations.Generation) -> StructType:
